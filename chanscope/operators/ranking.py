@@ -43,3 +43,24 @@ def with_page_rank(page: DataFrame, order: Sequence[Column], offset: int, name:
     """Rank rows of an already limited page (at most a page of rows) from ``offset + 1``."""
     w = Window.orderBy(*order)
     return page.withColumn(name, (F.row_number().over(w) + F.lit(offset)).cast("long"))
+
+
+def with_running_totals(df: DataFrame, order: Sequence[Column], columns: Sequence[str],
+                        prefix: str = "cum_") -> DataFrame:
+    """Add ``cum_<c>`` = sum of ``c`` over all rows up to and including this one
+    in ``order``, computed per range partition plus partition offsets (no
+    single-task window over the whole table)."""
+    tagged = (
+        df.orderBy(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_mono", F.monotonically_increasing_id())
+    ).checkpoint(eager=True)
+    totals = tagged.groupBy("_part").agg(*[F.sum(c).alias(f"_t_{c}") for c in columns])
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}")
+                                       for c in columns])
+    within = Window.partitionBy("_part").orderBy("_mono").rowsBetween(Window.unboundedPreceding, 0)
+    out = tagged.join(F.broadcast(offsets), "_part")
+    for c in columns:
+        out = out.withColumn(f"{prefix}{c}", F.col(f"_o_{c}") + F.sum(c).over(within))
+    return out.drop("_part", "_mono", *[f"_o_{c}" for c in columns])
