@@ -1,8 +1,10 @@
 """File sinks of message tables.
 
 Timestamps without zone are written as wall-clock text with microseconds, so a
-round trip is exact. CSV doubles quotes and keeps line breaks inside quoted
-values; NULL and the empty string stay distinct.
+round trip is exact. CSV doubles quotes, keeps line breaks inside quoted
+values and keeps surrounding white space. NULL is written as the marker
+``\\N`` and the empty string as ``""``, so both stay distinct when read back
+(a text value of exactly ``\\N`` reads back as NULL).
 """
 
 from __future__ import annotations
@@ -25,7 +27,9 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "encoding": "UTF-8",
     "timestampNTZFormat": TIMESTAMP_TEXT,
-    "emptyValue": '""',
+    "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 JSON_OPTIONS = {"timestampNTZFormat": TIMESTAMP_TEXT, "ignoreNullFields": "false", "encoding": "UTF-8"}
 
