@@ -19,6 +19,7 @@ from chanscope.operators.search import (
     sort_order,
 )
 from chanscope.sources.tables import read_table
+from chanscope.plans.expected_sql import STORED_VIEW as _V, TIES as _T, number as _num
 
 
 
@@ -220,3 +221,43 @@ def messages_api(spark: SparkSession, root: str) -> DataFrame:
         F.col("channel").alias("title"), "views", "average_views",
         finite_number("label").alias("label"),
     )
+
+
+# Expected results as DuckDB SQL over the same tables (default parameters).
+
+TOP_BY_SCORE_SQL = (f"SELECT archive_row, message_id, username, score_value AS score, "
+                    f"row_number() OVER (ORDER BY score_value DESC NULLS LAST, {_T}) AS rank FROM {_V}")
+TOP_BY_VIEWS_SQL = (f"SELECT archive_row, message_id, username, views, "
+                    f"row_number() OVER (ORDER BY views DESC NULLS LAST, {_T}) AS rank FROM {_V}")
+SORT_BY_DATE_SQL = (f"SELECT archive_row, message_id, username, date, "
+                    f"row_number() OVER (ORDER BY date DESC NULLS LAST, {_T}) AS rank FROM {_V}")
+SORT_BY_CHANNEL_SQL = (f"SELECT archive_row, message_id, username, channel, "
+                       f"row_number() OVER (ORDER BY channel ASC, {_T}) AS rank FROM {_V}")
+_CARDS = (f"(SELECT row_number() OVER (ORDER BY score_value DESC NULLS LAST, {_T}) AS rank, archive_row, "
+          f"message_id, username, score_value AS score, url, embed, label FROM {_V})")
+LANDING_PAGE_SQL = f"SELECT * FROM {_CARDS} WHERE rank <= 48"
+LOAD_MORE_SQL = (f"SELECT rank, archive_row, message_id, username, score, url, label FROM {_CARDS} "
+                 f"WHERE rank > 48 AND rank <= 72")
+SEARCH_MESSAGES_SQL = (f"SELECT *, (SELECT count(*) FROM message_archive) AS total FROM {_CARDS} "
+                       f"WHERE rank <= 24")
+FILTERED_TOTAL_SQL = "SELECT count(*) AS total FROM message_archive"
+PAGE_INFO_SQL = ("SELECT total, 1 AS page, 24 AS per_page, CASE WHEN total = 0 THEN 0 ELSE ceil(total / 24) END "
+                 "AS pages, CASE WHEN total >= 1 THEN 1 END AS first, CASE WHEN total >= 1 THEN least(24, total) "
+                 "END AS last, 24 < total AS has_more FROM (SELECT count(*) AS total FROM message_archive)")
+PAGE_INDEX_SQL = (f"SELECT archive_row, message_id, username, rank, CAST(ceil(rank / 24) AS BIGINT) AS page, "
+                  f"CAST(rank - (ceil(rank / 24) - 1) * 24 AS INTEGER) AS position FROM "
+                  f"(SELECT *, row_number() OVER (ORDER BY score_value DESC NULLS LAST, {_T}) AS rank FROM {_V})")
+KEYSET_PAGE_SQL = (f"SELECT archive_row, message_id, username, score, rank FROM {_CARDS} WHERE rank <= 24")
+CHANNELS_SQL = "SELECT row_number() OVER (ORDER BY channel) AS n, channel FROM (SELECT DISTINCT channel FROM " + _V + ")"
+CHANNELS_PREVIEW_SQL = ("SELECT n, channel, greatest((SELECT count(DISTINCT channel) FROM " + _V + ") - 10, 0) AS more "
+                        "FROM (" + CHANNELS_SQL + ") WHERE n <= 10")
+DATE_BOUNDS_SQL = (f"SELECT strftime(min(date), '%Y-%m-%d') AS first_day, strftime(max(date), '%Y-%m-%d') AS last_day "
+                   f"FROM {_V}")
+MESSAGE_STATS_SQL = (f"SELECT count(*) AS total_messages, count(*) FILTER (WHERE label_value = 1) AS relevant_messages, "
+                     f"avg(score_value) AS average_score FROM {_V}")
+MESSAGES_API_SQL = (f"SELECT archive_row, message_id, coalesce(message_text, '') AS message_text, channel AS title, "
+                    f"views, average_views, {_num('label')} AS label FROM {_V}")
+FILTER_DATE_RANGE_SQL = f"SELECT archive_row, message_id, username, date FROM {_V}"
+FILTER_CHANNELS_IN_SQL = f"SELECT archive_row, message_id, username, channel FROM {_V}"
+FILTER_SCORE_RANGE_SQL = f"SELECT archive_row, message_id, username, score_value AS score FROM {_V}"
+FILTER_MEDIA_TYPE_SQL = f"SELECT archive_row, message_id, username, media_type FROM {_V}"
