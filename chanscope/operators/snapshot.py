@@ -35,12 +35,18 @@ def pick_one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column
     return rows.withColumn("_pick", F.row_number().over(w)).filter("_pick = 1").drop("_pick")
 
 
-def latest_messages(fetched: DataFrame, with_date_only: bool = True) -> DataFrame:
-    """One row per message: its newest fetch. Rows without a sending date are
-    dropped first when ``with_date_only`` (the filter reaches the Parquet scan)."""
+def latest_messages(fetched: DataFrame, with_date_only: bool = True, tie_break: Sequence[Column] = ()) -> DataFrame:
+    """One row per message: its newest fetch (``tie_break`` orders rows that tie).
+    Rows without a sending date are dropped first when ``with_date_only`` (the
+    filter reaches the Parquet scan)."""
     if with_date_only:
         fetched = fetched.filter(F.col("date_sent").isNotNull())
-    return pick_one_per_key(fetched, MESSAGE_KEY, newest_first())
+    return pick_one_per_key(fetched, MESSAGE_KEY, [*newest_first(), *tie_break])
+
+
+def media_first() -> list[Column]:
+    """Tie-break between otherwise equal fetches: a fetch with its media object first."""
+    return [F.col("media").isNull().asc()]
 
 
 def latest_snapshot(fetched: DataFrame) -> DataFrame:

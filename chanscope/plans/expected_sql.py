@@ -28,22 +28,31 @@ def channel(title: str) -> str:
 STORED_VIEW = (f"(SELECT *, {channel('title')} AS channel, {wall_clock('date_sent')} AS date, "
                f"{number('score')} AS score_value, {label('label')} AS label_value FROM message_archive)")
 TIES = "message_id ASC, username ASC NULLS FIRST, archive_row ASC"
-LATEST_DATED = ("(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY channel_id, message_id "
-                "ORDER BY fetch_run_id DESC, fetched_at DESC, views DESC NULLS LAST) AS rn FROM fetched_messages "
-                "WHERE date_sent IS NOT NULL) WHERE rn = 1)")
-SCORED = (f"(SELECT m.*, CAST(m.date_sent AS DATE) AS day, a.average_views, "
-          f"CASE WHEN a.average_views > 0 THEN coalesce(m.views, 0) / a.average_views ELSE 0 END AS score, "
-          f"CASE WHEN a.average_views > 0 THEN coalesce(m.views, 0) - a.average_views ELSE 0 END AS average_difference "
-          f"FROM {LATEST_DATED} m JOIN (SELECT channel_id, CAST(date_sent AS DATE) AS day, "
-          f"coalesce(avg(views), 0) AS average_views FROM {LATEST_DATED} GROUP BY ALL) a "
-          f"ON m.channel_id = a.channel_id AND CAST(m.date_sent AS DATE) = a.day)")
+def latest_dated(tie_break: str = "") -> str:
+    return ("(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY channel_id, message_id "
+            f"ORDER BY fetch_run_id DESC, fetched_at DESC, views DESC NULLS LAST{tie_break}) AS rn "
+            "FROM fetched_messages WHERE date_sent IS NOT NULL) WHERE rn = 1)")
+
+
+def scored(tie_break: str = "") -> str:
+    latest = latest_dated(tie_break)
+    return (f"(SELECT m.*, CAST(m.date_sent AS DATE) AS day, a.average_views, "
+            f"CASE WHEN a.average_views > 0 THEN coalesce(m.views, 0) / a.average_views ELSE 0 END AS score, "
+            f"CASE WHEN a.average_views > 0 THEN coalesce(m.views, 0) - a.average_views ELSE 0 END "
+            f"AS average_difference FROM {latest} m JOIN (SELECT channel_id, CAST(date_sent AS DATE) AS day, "
+            f"coalesce(avg(views), 0) AS average_views FROM {latest} GROUP BY ALL) a "
+            f"ON m.channel_id = a.channel_id AND CAST(m.date_sent AS DATE) = a.day)")
+
+
+LATEST_DATED = latest_dated()
+SCORED = scored()
 LATEST_RUN = "(SELECT max(fetch_run_id) FROM fetched_messages)"
 FIRST_STORED = ("(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY username, message_id "
                 "ORDER BY archive_row) AS rn FROM message_archive) WHERE rn = 1)")
 CLEANED = (r"trim(regexp_replace(regexp_replace(lower(regexp_replace(regexp_replace(regexp_replace("
            r"coalesce(message_text, ''), '(http|www)\S+', '', 'g'), '[@#][\p{L}\p{N}_]+', '', 'g'), "
            r"'[^\p{L}\p{N}_]', ' ', 'g')), '\p{Nd}+', '', 'g'), '\s+', ' ', 'g'))")
-TOKENS = f"list_filter(string_split({CLEANED}, ' '), t -> t <> '')"
+TOKENS = f"list_filter(string_split({CLEANED}, ' '), lambda t: t <> '')"
 ARCHIVE_PAIRS = (f"(SELECT {label('label')} AS y_true, coalesce({number('score')}, 0) AS score, "
                  f"CAST(coalesce({number('score')}, 0) >= 1.0 AS INTEGER) AS y_pred FROM message_archive "
                  f"WHERE {label('label')} IS NOT NULL)")

@@ -12,7 +12,9 @@ from chanscope.functions.links import embed_snippet, message_url
 from chanscope.functions.media import media_type as media_type_of
 from chanscope.functions.values import channel_title
 from chanscope.operators.scoring import daily_average, score_against_daily_average, with_day
-from chanscope.operators.snapshot import latest_messages, latest_snapshot as snapshot_of, pick_one_per_key
+from chanscope.operators.snapshot import latest_messages, latest_snapshot as snapshot_of, media_first, pick_one_per_key
+from chanscope.plans.expected_sql import LATEST_DATED as _LATEST, SCORED as _SCORED, channel as _channel, scored as _scored
+_SCORED_MEDIA = _scored(", media IS NULL")
 from chanscope.sources.tables import read_table
 
 
@@ -26,9 +28,9 @@ def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
         "channel_id", "message_id", "fetch_run_id", "date_sent", "views", "fetch_count", "first_fetched_at")
 
 
-def scored_messages(spark: SparkSession, root: str) -> DataFrame:
+def scored_messages(spark: SparkSession, root: str, tie_break=()) -> DataFrame:
     """Newest fetch of every dated message scored against its channel-day average."""
-    return score_against_daily_average(with_day(latest_messages(fetched(spark, root))))
+    return score_against_daily_average(with_day(latest_messages(fetched(spark, root), tie_break=tie_break)))
 
 
 def daily_average_views(spark: SparkSession, root: str) -> DataFrame:
@@ -62,7 +64,8 @@ def channel_activity_report(spark: SparkSession, root: str) -> DataFrame:
 def media_type(spark: SparkSession, root: str) -> DataFrame:
     """Simplified media type, size and caption of every message (newest fetch)."""
     rows = pick_one_per_key(fetched(spark, root), ("channel_id", "message_id"),
-                            [F.col("fetch_run_id").desc(), F.col("fetched_at").desc()])
+                            [F.col("fetch_run_id").desc(), F.col("fetched_at").desc(), F.col("views").desc_nulls_last(),
+                             *media_first()])
     return rows.select(
         "channel_id", "message_id", media_type_of("media").alias("media_type"),
         F.col("media.size").alias("media_size"), F.col("media.caption").alias("media_caption"))
@@ -70,7 +73,7 @@ def media_type(spark: SparkSession, root: str) -> DataFrame:
 
 def media_mix_by_channel(spark: SparkSession, root: str) -> DataFrame:
     """Per channel and media type: message count and mean score."""
-    scored = scored_messages(spark, root).withColumn("media_type", media_type_of("media"))
+    scored = scored_messages(spark, root, tie_break=media_first()).withColumn("media_type", media_type_of("media"))
     return scored.groupBy("channel_id", "media_type").agg(
         F.count(F.lit(1)).alias("messages"), F.avg("score").alias("average_score"))
 
@@ -131,3 +134,56 @@ def recent_per_channel(spark: SparkSession, root: str, cutoff=dt.datetime(2025,
     w = Window.partitionBy("channel_id").orderBy(F.col("date_sent").desc(), F.col("message_id").desc())
     return messages.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= limit).select(
         "channel_id", "message_id", "date_sent", "views", "rank")
+
+
+# Expected results as DuckDB SQL over the same tables (default parameters).
+LATEST_SNAPSHOT_SQL = (
+    "SELECT channel_id, message_id, fetch_run_id, date_sent, views, fetch_count, first_fetched_at FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY channel_id, message_id ORDER BY fetch_run_id DESC, fetched_at DESC, "
+    "views DESC NULLS LAST) AS rn, count(DISTINCT fetch_run_id) OVER (PARTITION BY channel_id, message_id) AS "
+    "fetch_count, min(fetched_at) OVER (PARTITION BY channel_id, message_id) AS first_fetched_at "
+    "FROM fetched_messages) WHERE rn = 1")
+DAILY_AVERAGE_VIEWS_SQL = (
+    f"SELECT channel_id, CAST(date_sent AS DATE) AS day, coalesce(avg(views), 0) AS average_views, "
+    f"count(*) AS messages, count(views) AS with_views FROM {_LATEST} GROUP BY ALL")
+SCORE_MESSAGES_SQL = (f"SELECT channel_id, message_id, day, views, average_views, average_difference, score "
+                      f"FROM {_SCORED}")
+CHANNEL_ACTIVITY_REPORT_SQL = (
+    f"SELECT s.channel_id, s.day, {_channel('d.title')} AS title, count(*) AS messages, "
+    f"any_value(s.average_views) AS average_views, max(s.score) AS max_score, "
+    f"arg_max(s.message_id, [s.score, -s.message_id]) AS best_message_id "
+    f"FROM {_SCORED} s LEFT JOIN channel_directory d ON s.channel_id = d.channel_id GROUP BY s.channel_id, s.day, d.title")
+_MEDIA_FLAT = ("CASE WHEN media IS NULL THEN '' WHEN media.class = 'Document' THEN coalesce(CASE "
+               "list_filter(media.attributes, lambda a: a.kind IN ('video', 'audio', 'sticker', 'gif'))[1].kind "
+               "WHEN 'video' THEN 'Video' WHEN 'audio' THEN CASE WHEN coalesce(list_filter(media.attributes, "
+               "lambda a: a.kind IN ('video', 'audio', 'sticker', 'gif'))[1].voice, false) THEN 'Voice' ELSE 'Audio' END "
+               "WHEN 'sticker' THEN 'Sticker' WHEN 'gif' THEN 'GIF' END, 'Document') "
+               "WHEN media.class = 'WebPage' THEN 'Webpage' ELSE media.class END")
+MEDIA_TYPE_SQL = (
+    f"SELECT channel_id, message_id, {_MEDIA_FLAT} AS media_type, media.size AS media_size, "
+    f"media.caption AS media_caption FROM (SELECT *, row_number() OVER (PARTITION BY channel_id, message_id "
+    f"ORDER BY fetch_run_id DESC, fetched_at DESC, views DESC NULLS LAST, media IS NULL) AS rn "
+    f"FROM fetched_messages) WHERE rn = 1")
+MEDIA_MIX_BY_CHANNEL_SQL = (f"SELECT channel_id, {_MEDIA_FLAT} AS media_type, count(*) AS messages, "
+                            f"avg(score) AS average_score FROM {_SCORED_MEDIA} GROUP BY ALL")
+MESSAGE_URLS_SQL = (
+    "SELECT channel_id, channel_username, message_id, "
+    "'https://channels.example/s/' || h || '/' || message_id AS url, "
+    "'<script async src=\"https://widgets.example/post.js?22\" data-channel-post=\"' || h || '/' || message_id "
+    "|| '\" data-width=\"100%\"></script>' AS embed FROM (SELECT DISTINCT channel_id, channel_username, message_id, "
+    "CASE WHEN channel_username IS NULL OR channel_username = '' THEN CAST(channel_id AS VARCHAR) "
+    "ELSE channel_username END AS h FROM fetched_messages)")
+CHANNEL_ENRICH_SQL = (
+    "SELECT f.message_id, f.channel_id, f.fetch_run_id, f.fetched_at, d.username, d.title, "
+    "coalesce(d.description, 'N/A') AS description, d.creation_date, coalesce(d.verified, false) AS verified, "
+    "coalesce(d.restricted, false) AS restricted, coalesce(d.members_count, 0) AS members_count "
+    "FROM fetched_messages f LEFT JOIN channel_directory d ON f.channel_id = d.channel_id")
+MESSAGE_RECORDS_SQL = (
+    "SELECT message_id, channel_id, fetch_run_id, coalesce(message_text, '') AS message_text, date_sent, "
+    "coalesce(views, 0) AS views, forwarded_from, reply_to, mentioned, edit_date, sender_id FROM fetched_messages")
+RECENT_PER_CHANNEL_SQL = (
+    "SELECT channel_id, message_id, date_sent, views, rank FROM (SELECT *, row_number() OVER (PARTITION BY "
+    "channel_id ORDER BY date_sent DESC, message_id DESC) AS rank FROM (SELECT * EXCLUDE (rn) FROM (SELECT *, "
+    "row_number() OVER (PARTITION BY channel_id, message_id ORDER BY fetch_run_id DESC, fetched_at DESC, views DESC "
+    "NULLS LAST) AS rn FROM fetched_messages WHERE date_sent >= TIMESTAMP '2025-03-25 00:00:00' AND date_sent < "
+    "TIMESTAMP '2025-04-01 00:00:00') WHERE rn = 1)) WHERE rank <= 500")
