@@ -49,9 +49,10 @@ SCORED = scored()
 LATEST_RUN = "(SELECT max(fetch_run_id) FROM fetched_messages)"
 FIRST_STORED = ("(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY username, message_id "
                 "ORDER BY archive_row) AS rn FROM message_archive) WHERE rn = 1)")
-CLEANED = (r"trim(regexp_replace(regexp_replace(lower(regexp_replace(regexp_replace(regexp_replace("
+# Lower-casing: U+0130 becomes 'i' plus a combining dot in Java and Python, plain 'i' in DuckDB.
+CLEANED = (r"trim(regexp_replace(regexp_replace(lower(replace(regexp_replace(regexp_replace(regexp_replace("
            r"coalesce(message_text, ''), '(http|www)\S+', '', 'g'), '[@#][\p{L}\p{N}_]+', '', 'g'), "
-           r"'[^\p{L}\p{N}_]', ' ', 'g')), '\p{Nd}+', '', 'g'), '\s+', ' ', 'g'))")
+           r"'[^\p{L}\p{N}_]', ' ', 'g'), chr(304), 'i' || chr(775))), '\p{Nd}+', '', 'g'), '\s+', ' ', 'g'))")
 TOKENS = f"list_filter(string_split({CLEANED}, ' '), lambda t: t <> '')"
 ARCHIVE_PAIRS = (f"(SELECT {label('label')} AS y_true, coalesce({number('score')}, 0) AS score, "
                  f"CAST(coalesce({number('score')}, 0) >= 1.0 AS INTEGER) AS y_pred FROM message_archive "

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chanscope.functions.values import channel_title, label_value
 from chanscope.operators import labels as lb
+from chanscope.plans import expected_sql as _sql
 from chanscope.session import scratch_dir
 from chanscope.sinks.files import new_version_path, write_parquet
 from chanscope.sinks.targets import write_all
@@ -130,3 +131,39 @@ def write_all_targets(spark: SparkSession, root: str, targets: list[str] | None
     statuses = write_all(rows, targets, "csv")
     data = [(s.target, s.format, s.ok, s.error) for s in statuses]
     return spark.createDataFrame(data, "target string, format string, ok boolean, error string")
+
+
+# Expected results as DuckDB SQL over the same tables.
+_VALID = "(SELECT * FROM label_events WHERE label IN (0, 1))"
+LATEST_LABEL_SQL = (
+    f"SELECT username, message_id, label, labelled_at, event_id, events, conflicting FROM (SELECT *, "
+    f"row_number() OVER (PARTITION BY username, message_id ORDER BY labelled_at DESC, event_id DESC) AS rn, "
+    f"count(*) OVER (PARTITION BY username, message_id) AS events, min(label) OVER (PARTITION BY username, "
+    f"message_id) <> max(label) OVER (PARTITION BY username, message_id) AS conflicting FROM {_VALID}) WHERE rn = 1")
+LABEL_MESSAGES_SQL = (
+    f"SELECT m.archive_row, m.message_id, m.username, CAST(coalesce(e.label, {_sql.label('m.label')}) AS INTEGER) "
+    f"AS label, e.labelled_at FROM message_archive m LEFT JOIN LATERAL (SELECT label, labelled_at FROM {_VALID} v "
+    f"WHERE v.message_id = m.message_id AND (v.username IS NULL OR v.username = m.username) "
+    f"ORDER BY labelled_at DESC, event_id DESC LIMIT 1) e ON true")
+APPLY_LABELS_BY_ID_SQL = (
+    f"SELECT m.archive_row, m.message_id, m.username, CAST(coalesce(e.label, {_sql.label('m.label')}) AS INTEGER) "
+    f"AS label FROM message_archive m LEFT JOIN LATERAL (SELECT label FROM {_VALID} v WHERE v.message_id = "
+    f"m.message_id ORDER BY labelled_at DESC, event_id DESC LIMIT 1) e ON true")
+LABEL_REQUESTS_MATCHED_SQL = (
+    "SELECT e.event_id, e.message_id, e.username, e.label, count(*) AS matched_rows FROM label_events e "
+    "JOIN message_archive m ON m.message_id = e.message_id AND (e.username IS NULL OR e.username = m.username) "
+    "GROUP BY e.event_id, e.message_id, e.username, e.label")
+LABELLED_SPLIT_SQL = (f"SELECT archive_row, {_sql.label('label')} AS label, CASE WHEN {_sql.label('label')} IS NOT "
+                      f"NULL THEN 'labelled' ELSE 'unlabelled' END AS part FROM message_archive")
+LABEL_DISTRIBUTION_SQL = (
+    f"SELECT relevant, total_labelled - relevant AS not_relevant, total_labelled, unlabelled, CASE WHEN "
+    f"total_labelled > 0 THEN relevant / total_labelled END AS p_relevant, CASE WHEN total_labelled > 0 THEN "
+    f"1 - relevant / total_labelled END AS p_not_relevant FROM (SELECT count(*) FILTER (WHERE l = 1) AS relevant, "
+    f"count(l) AS total_labelled, count(*) FILTER (WHERE l IS NULL) AS unlabelled FROM (SELECT "
+    f"{_sql.label('label')} AS l FROM message_archive))")
+RELEVANT_BY_CHANNEL_SQL = (
+    f"SELECT channel, count(*) AS messages, count(l) AS labelled, count(*) FILTER (WHERE l = 1) AS relevant, "
+    f"CASE WHEN count(l) > 0 THEN count(*) FILTER (WHERE l = 1) / count(l) END AS relevant_share FROM (SELECT "
+    f"{_sql.channel('title')} AS channel, {_sql.label('label')} AS l FROM message_archive) GROUP BY channel")
+EXPORT_RELEVANTS_SQL = (f"SELECT archive_row, message_id, username, channel_id, title, message_text, date_sent, "
+                        f"views, score, url, label FROM message_archive WHERE {_sql.number('label')} = 1")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from chanscope.functions.links import post_ref
 from chanscope.functions.values import channel_title, display_score as shown_score, finite_number, wall_clock
+from chanscope.plans import expected_sql as _sql
 from chanscope.sources.tables import read_table
 
 
@@ -54,3 +55,19 @@ def embed_post_ref(spark: SparkSession, root: str, attribute: str = "data-channe
     post_id = F.when(tail.rlike(r"^[+-]?\d{1,18}$"), tail.try_cast("long"))
     return _archive(spark, root).select("archive_row", ref.alias("post_ref"), handle.alias("handle"),
                                         post_id.alias("post_id"))
+
+
+# Expected results as DuckDB SQL over the same tables.
+CLEAN_TITLE_SQL = f"SELECT archive_row, title, {_sql.channel('title')} AS channel FROM message_archive"
+PARSE_DATES_SQL = (f"SELECT archive_row, date_sent, {_sql.wall_clock('date_sent')} AS date, date_sent IS NOT NULL "
+                   f"AND {_sql.wall_clock('date_sent')} IS NULL AS failed FROM message_archive")
+COERCE_NUMERIC_SQL = (f"SELECT archive_row, score, {_sql.number('score')} AS score_num, {_sql.number('label')} "
+                      f"AS label_num FROM message_archive")
+DISPLAY_SCORE_SQL = (f"SELECT archive_row, {_sql.number('score')} AS score, CASE WHEN {_sql.number('score')} IS NULL "
+                     f"THEN 'N/A' ELSE printf('%.2fx', {_sql.number('score')}) END AS shown FROM message_archive")
+_REF = "(CASE WHEN regexp_matches(embed, 'data-channel-post=\"[^\"]*\"') THEN regexp_extract(embed, 'data-channel-post=\"([^\"]*)\"', 1) END)"
+EMBED_POST_REF_SQL = (
+    f"SELECT archive_row, r AS post_ref, CASE WHEN contains(r, '/') THEN regexp_extract(r, '^(.*)/[^/]*$', 1) END "
+    f"AS handle, CASE WHEN regexp_matches(regexp_extract(r, '/([^/]*)$', 1), '^[+-]?[0-9]{{1,18}}$') THEN "
+    f"CAST(regexp_extract(r, '/([^/]*)$', 1) AS BIGINT) END AS post_id FROM (SELECT archive_row, {_REF} AS r "
+    f"FROM message_archive)")
