@@ -47,3 +47,18 @@ def file_catalog_pick(spark: SparkSession, root: str, prefix: str = EXPORT_PREFI
 def channel_list(spark: SparkSession, root: str) -> DataFrame:
     """Channel names of the watch list, in line order."""
     return channel_entries(read_table(spark, root, "channel_watchlist")).select("line_no", "channel")
+
+
+# Expected results as DuckDB SQL over the same tables.
+_ROUNDTRIP = ("SELECT message_id, channel_id, channel_username, fetch_run_id, fetched_at, date_sent, message_text, views "
+              "FROM fetched_messages")
+CSV_ROUNDTRIP_SQL = _ROUNDTRIP
+JSON_ROUNDTRIP_SQL = _ROUNDTRIP
+PARQUET_ROUNDTRIP_SQL = ("SELECT message_id, channel_id, fetch_run_id, date_sent, views, message_text, "
+                         "CAST(date_sent AS DATE) AS day FROM fetched_messages")
+FILE_CATALOG_PICK_SQL = (
+    "SELECT object_key, size_bytes, last_modified FROM object_listing WHERE contains(lower(object_key), "
+    "'channel_messages') AND (suffix(object_key, '.json') OR suffix(object_key, '.csv')) ORDER BY "
+    "CASE WHEN suffix(object_key, '.json') THEN 0 ELSE 1 END, object_key LIMIT 1")
+CHANNEL_LIST_SQL = (r"SELECT line_no, c AS channel FROM (SELECT line_no, regexp_replace(entry, '^\s+|\s+$', '', 'g') "
+                    r"AS c FROM channel_watchlist) WHERE c <> '' AND NOT starts_with(c, '#')")

@@ -13,6 +13,7 @@ from chanscope.functions.values import label_value
 from chanscope.operators import metrics as mt
 from chanscope.operators.labels import fill_random_labels
 from chanscope.operators.model import TextFeatures, predict, split_part, train
+from chanscope.plans import expected_sql as _sql
 from chanscope.session import scratch_dir
 from chanscope.sinks.files import new_version_path, write_csv, write_parquet
 from chanscope.sources.tables import read_table
@@ -156,3 +157,10 @@ def random_label_baseline_run(spark: SparkSession, root: str, seed: int = 42) ->
                           F.col("label_predicted").alias("y_pred"))
     write_csv(_report(pairs), f"{version}-report")
     return table.select("archive_row", "label", "filled")
+
+
+# Expected result as DuckDB SQL over the same tables.
+TRAIN_VAL_SPLIT_SQL = (
+    f"SELECT archive_row, {_sql.label('label')} AS label, CASE WHEN substr(md5(CAST(archive_row AS VARCHAR) || "
+    f"':42'), 1, 2) < '33' THEN 'validation' ELSE 'train' END AS part FROM message_archive "
+    f"WHERE {_sql.label('label')} IS NOT NULL")
