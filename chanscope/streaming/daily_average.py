@@ -11,30 +11,47 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from chanscope.streaming.dedupe import KEY, SEEN_STATE, first_sighting
 from chanscope.streaming.sources import as_instant, fetched_stream, instant_day
 
+KEY = ("channel_username", "message_id")
+SEEN_STATE = "seen boolean"
 DEFAULT_DELAY = "2 days"
 KEPT_SCHEMA = "channel_id long, event_time timestamp, views long"
 
 
+def first_sighting(rows: pd.DataFrame) -> pd.DataFrame:
+    """The preferred row of a key among its rows of one run: the latest fetch, then
+    larger views (missing views last)."""
+    if len(rows) == 1:
+        return rows
+    views = rows["views"].to_numpy(dtype="float64", na_value=np.nan)
+    order = np.lexsort((np.isnan(views), -np.nan_to_num(views), -rows["fetched_at"].to_numpy().astype("int64"),
+                        rows["fetch_run_id"].to_numpy()))
+    return rows.iloc[order[:1]]
+
+
+def _all_rows(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    first = next(batches)
+    rest = list(batches)
+    return pd.concat([first, *rest], ignore_index=True) if rest else first
+
+
 def _first_in_time(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     if state.exists:
         return
-    best = first_sighting(pd.concat(list(batches), ignore_index=True))
     state.update((True,))
+    best = first_sighting(_all_rows(batches))
     watermark_ms = state.getCurrentWatermarkMs()
     event_ms = pd.Timestamp(best["event_time"].iloc[0]).value // 1_000_000
     if watermark_ms > 0 and event_ms < watermark_ms:
         return
-    out = best[["channel_id", "event_time", "views"]].copy()
-    out["views"] = out["views"].astype("Int64")
-    yield out
+    yield best[["channel_id", "event_time", "views"]]
 
 
 def daily_average_stream(stream: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:

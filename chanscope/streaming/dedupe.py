@@ -1,61 +1,65 @@
 """Continuous de-duplication of fetched rows by message key.
 
-State per key (``channel_username``, ``message_id``; NULL usernames are one
-key) remembers that the key was emitted. The first micro-batch holding a key
-emits its row of the earliest run (within it the latest fetch, then larger
-views); later sightings, however late, emit nothing. The state lives in the
-checkpointed state store, so a restarted query never emits a key twice.
+Each micro-batch (one or more whole fetch runs, in run order) is reduced to
+the first sighting of every key it holds: the earliest run, within it the
+latest fetch, then larger views. Keys already emitted by earlier batches are
+removed with an anti join against the output (NULL usernames are one key),
+and the rest is written to the batch's own folder. A batch replayed after a
+failure rewrites only its folder and only sees the output of earlier batches,
+so a restarted query never emits a key twice and never loses one.
+
+All work stays in the JVM; the micro-batch is an ordinary DataFrame.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from chanscope.streaming.sources import fetched_stream
+from chanscope.operators.snapshot import earliest_run_first, pick_one_per_key
+from chanscope.streaming.sources import fetched_stream, path_exists
 
 KEY = ("channel_username", "message_id")
-OUTPUT_SCHEMA = ("channel_username string, message_id long, channel_id long, fetch_run_id long, "
-                 "date_sent timestamp_ntz, views long")
-SEEN_STATE = "seen boolean"
+OUTPUT_COLUMNS = ("channel_username", "message_id", "channel_id", "fetch_run_id", "date_sent", "views")
 
 
-def first_sighting(rows: pd.DataFrame) -> pd.DataFrame:
-    """The preferred row of a key among rows of one or more runs: earliest run,
-    then latest fetch, then larger views (missing views last)."""
-    ordered = rows.sort_values(["fetch_run_id", "fetched_at", "views"], ascending=[True, False, False],
-                               na_position="last", kind="mergesort")
-    return ordered.head(1)
+def first_sightings(batch: DataFrame) -> DataFrame:
+    """Per key of a batch, its preferred dated row."""
+    dated = batch.filter(F.col("date_sent").isNotNull())
+    return pick_one_per_key(dated, KEY, earliest_run_first()).select(*OUTPUT_COLUMNS)
 
 
-def _emit_once(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        return
-    best = first_sighting(pd.concat(list(batches), ignore_index=True))
-    state.update((True,))
-    out = best[["channel_username", "message_id", "channel_id", "fetch_run_id", "date_sent", "views"]].copy()
-    out["views"] = out["views"].astype("Int64")
-    yield out
+def emitted_before(spark: SparkSession, output: str, batch_id: int) -> DataFrame | None:
+    """Keys written by batches before ``batch_id`` (None before the first write)."""
+    if not path_exists(spark, output):
+        return None
+    done = spark.read.parquet(output).filter(F.col("batch_id") < batch_id)
+    return done.select(F.col("channel_username").alias("_k_user"), F.col("message_id").alias("_k_id"))
 
 
-def dedupe_stream(stream: DataFrame) -> DataFrame:
-    """Each key once, from the first micro-batch that holds it (rows without a
-    sending date are dropped)."""
-    dated = stream.filter(F.col("date_sent").isNotNull()).select(
-        "channel_username", "message_id", "channel_id", "fetch_run_id", "fetched_at", "date_sent", "views")
-    return dated.groupBy(*KEY).applyInPandasWithState(
-        _emit_once, OUTPUT_SCHEMA, SEEN_STATE, "append", GroupStateTimeout.NoTimeout)
+def unseen(rows: DataFrame, known: DataFrame | None) -> DataFrame:
+    if known is None:
+        return rows
+    cond = (rows["message_id"] == F.col("_k_id")) & rows["channel_username"].eqNullSafe(F.col("_k_user"))
+    return rows.join(known, cond, "left_anti")
 
 
 def run_dedupe(spark: SparkSession, source: str, output: str, checkpoint: str, files_per_batch: int = 1) -> str:
-    """Process every landed file not processed yet, then stop; the Parquet sink
-    and the checkpoint make the output exactly-once across restarts."""
-    query = (dedupe_stream(fetched_stream(spark, source, files_per_batch)).writeStream
-             .format("parquet").option("path", output).option("checkpointLocation", checkpoint)
-             .outputMode("append").trigger(availableNow=True).start())
+    """Process every landed file not processed yet, then stop."""
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        fresh = unseen(first_sightings(batch), emitted_before(spark, output, batch_id))
+        fresh.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+
+    query = (fetched_stream(spark, source, files_per_batch).writeStream.foreachBatch(on_batch)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return output
+
+
+def deduplicated(spark: SparkSession, output: str) -> DataFrame:
+    """Every key emitted so far, once."""
+    if not path_exists(spark, output):
+        return spark.createDataFrame([], "channel_username string, message_id long, channel_id long, "
+                                         "fetch_run_id long, date_sent timestamp_ntz, views long")
+    return spark.read.parquet(output).select(*OUTPUT_COLUMNS)
