@@ -167,3 +167,6 @@ RELEVANT_BY_CHANNEL_SQL = (
     f"{_sql.channel('title')} AS channel, {_sql.label('label')} AS l FROM message_archive) GROUP BY channel")
 EXPORT_RELEVANTS_SQL = (f"SELECT archive_row, message_id, username, channel_id, title, message_text, date_sent, "
                         f"views, score, url, label FROM message_archive WHERE {_sql.number('label')} = 1")
+UNMATCHED_LABEL_EVENTS_SQL = (
+    "SELECT * FROM label_events e WHERE NOT EXISTS (SELECT 1 FROM message_archive m WHERE m.message_id = "
+    "e.message_id AND (e.username IS NULL OR e.username = m.username))")

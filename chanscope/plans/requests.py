@@ -44,3 +44,4 @@ SEARCH_REQUEST_VALIDATION_SQL = (
     "1), 100) ELSE 24 END AS per_page FROM (SELECT *, CASE WHEN (ds <> '' AND sd IS NULL) OR (de <> '' AND "
     "ed IS NULL) THEN 'bad_date' WHEN (smin <> '' AND lo IS NULL) OR (smax <> '' AND hi IS NULL) THEN 'bad_score' "
     f"WHEN sd > ed THEN 'date_order' WHEN lo > hi THEN 'score_order' END AS reason FROM {_PARSED})")
+QUARANTINED_REQUESTS_SQL = f"SELECT * FROM ({SEARCH_REQUEST_VALIDATION_SQL}) WHERE NOT valid"
