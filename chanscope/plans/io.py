@@ -32,7 +32,8 @@ def json_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 def parquet_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Fetched rows stored as Parquet partitioned by day of sending and read back."""
     rows = read_table(spark, root, "fetched_messages").withColumn("day", F.to_date("date_sent"))
-    path = write_parquet(rows, scratch_dir(spark, "parquet"), partition_by=["day"])
+    path = write_parquet(rows, scratch_dir(spark, "parquet"), partition_by=["day"],
+                         cluster_by=["channel_id", "message_id", "fetch_run_id"])
     schema = FETCHED.add("day", "date")
     return spark.read.schema(schema).parquet(path).select(
         "message_id", "channel_id", "fetch_run_id", "date_sent", "views", "message_text", "day")

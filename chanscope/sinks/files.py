@@ -51,7 +51,18 @@ def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> s
     return path
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=None) -> str:
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=None,
+                  cluster_by=()) -> str:
+    """Parquet, optionally partitioned into folders by ``partition_by``.
+
+    With partition columns the rows are first range-partitioned by them plus
+    ``cluster_by``: each task then writes few folders, and a large partition
+    value is split across tasks by the trailing columns, instead of every task
+    writing a small file into every folder.
+    """
+    if partition_by:
+        order = [*partition_by, *cluster_by]
+        df = df.repartitionByRange(*order).sortWithinPartitions(*order)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
