@@ -123,13 +123,23 @@ def message_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recent_per_channel(spark: SparkSession, root: str, cutoff=dt.datetime(2025, 4, 1),
-                       days: int = 7, limit: int = 500) -> DataFrame:
-    """Per channel the newest messages sent in the ``days`` before ``cutoff``, at most ``limit``."""
+                       days: int = 7, limit: int = 500, mode: str = "since") -> DataFrame:
+    """Per channel the newest messages sent in the ``days`` before ``cutoff``, at most ``limit``.
+
+    ``mode="before"`` instead selects the newest messages sent before ``cutoff - days``
+    (an offset date read as "older than"), at most ``limit`` per channel.
+    """
     cutoff = cutoff if isinstance(cutoff, dt.datetime) else dt.datetime.fromisoformat(str(cutoff))
     since = cutoff - dt.timedelta(days=days)
-    window_rows = fetched(spark, root).filter(
-        (F.col("date_sent") >= F.lit(since.isoformat(sep=" ")).cast("timestamp_ntz"))
-        & (F.col("date_sent") < F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")))
+    since_lit = F.lit(since.isoformat(sep=" ")).cast("timestamp_ntz")
+    cutoff_lit = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
+    if mode == "since":
+        in_range = (F.col("date_sent") >= since_lit) & (F.col("date_sent") < cutoff_lit)
+    elif mode == "before":
+        in_range = F.col("date_sent") < since_lit
+    else:
+        raise ValueError(f"mode must be 'since' or 'before', got {mode!r}")
+    window_rows = fetched(spark, root).filter(in_range)
     messages = latest_messages(window_rows)
     w = Window.partitionBy("channel_id").orderBy(F.col("date_sent").desc(), F.col("message_id").desc())
     return messages.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= limit).select(
