@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chanscope.functions.values import UNKNOWN_CHANNEL
 from chanscope.operators.ranking import with_page_rank
 
 DEFAULT_PAGE_SIZE = 24
@@ -160,11 +161,23 @@ def date_predicate(start: dt.date | None, end: dt.date | None, date: Column | No
     return cond
 
 
+def channel_predicate(channels) -> Column:
+    """Channel in ``channels``, stated on the raw ``title`` so that it reaches the
+    Parquet scan: the shown channel equals the title unless the title is NULL or
+    '' (shown as 'Desconocido')."""
+    names = list(channels)
+    title = F.col("title")
+    cond = title.isin(names)
+    if UNKNOWN_CHANNEL in names:
+        cond = cond | title.isNull() | (title == "")
+    return cond
+
+
 def search_predicate(req: SearchRequest) -> Column:
     """All given filters of ``req`` as one predicate over ``stored_view`` columns."""
     cond = date_predicate(req.start, req.end)
     if req.channels:
-        cond = cond & F.col("channel").isin(list(req.channels))
+        cond = cond & channel_predicate(req.channels)
     if req.score_min is not None:
         cond = cond & (F.col("score_value") >= F.lit(req.score_min))
     if req.score_max is not None:

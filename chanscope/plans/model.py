@@ -127,7 +127,9 @@ def run_relevance_model(spark: SparkSession, root: str, out_root: str) -> ModelR
     write_csv(mt.roc_curve(pairs), f"{curves}/roc")
     write_csv(mt.pr_curve(pairs), f"{curves}/pr")
     write_csv(mt.confusion_matrix(pairs), f"{curves}/confusion")
-    return ModelRun(version, curves, _report(pairs))
+    report = _report(pairs)
+    write_csv(report, f"{curves}/report")
+    return ModelRun(version, curves, report)
 
 
 def relevance_model_run(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ from chanscope.operators.search import (
     LANDING_SIZE,
     LOAD_MORE_STEP,
     SearchRequest,
+    channel_predicate,
     normalise_per_page,
     page_of,
     parse_channels,
@@ -103,7 +104,7 @@ def filter_channels_in(spark: SparkSession, root: str, channels=None) -> DataFra
     wanted = parse_channels(channels)
     rows = stored(spark, root)
     if wanted:
-        rows = rows.filter(F.col("channel").isin(list(wanted)))
+        rows = rows.filter(channel_predicate(wanted))
     return rows.select("archive_row", "message_id", "username", "channel")
 
 
