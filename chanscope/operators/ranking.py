@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chanscope.session import ensure_checkpoint_dir
+
 
 def with_global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
     """Add ``name`` = 1..N following ``order`` (which must be a total order).
@@ -22,6 +24,7 @@ def with_global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank")
     that the counts and the rows come from one and the same sort, and the
     lineage is cut before the offsets are joined back.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     tagged = (
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
@@ -50,6 +53,7 @@ def with_running_totals(df: DataFrame, order: Sequence[Column], columns: Sequenc
     """Add ``cum_<c>`` = sum of ``c`` over all rows up to and including this one
     in ``order``, computed per range partition plus partition offsets (no
     single-task window over the whole table)."""
+    ensure_checkpoint_dir(df.sparkSession)
     tagged = (
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
