@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chanscope.operators.snapshot import earliest_run_first, pick_one_per_key
-from chanscope.streaming.sources import fetched_stream, path_exists
+from chanscope.streaming.sources import fetched_stream, read_parquet_if_present
 
 KEY = ("channel_username", "message_id")
 OUTPUT_COLUMNS = ("channel_username", "message_id", "channel_id", "fetch_run_id", "date_sent", "views")
@@ -31,9 +31,10 @@ def first_sightings(batch: DataFrame) -> DataFrame:
 
 def emitted_before(spark: SparkSession, output: str, batch_id: int) -> DataFrame | None:
     """Keys written by batches before ``batch_id`` (None before the first write)."""
-    if not path_exists(spark, output):
+    written = read_parquet_if_present(spark, output)
+    if written is None:
         return None
-    done = spark.read.parquet(output).filter(F.col("batch_id") < batch_id)
+    done = written.filter(F.col("batch_id") < batch_id)
     return done.select(F.col("channel_username").alias("_k_user"), F.col("message_id").alias("_k_id"))
 
 
@@ -59,7 +60,8 @@ def run_dedupe(spark: SparkSession, source: str, output: str, checkpoint: str, f
 
 def deduplicated(spark: SparkSession, output: str) -> DataFrame:
     """Every key emitted so far, once."""
-    if not path_exists(spark, output):
+    written = read_parquet_if_present(spark, output)
+    if written is None:
         return spark.createDataFrame([], "channel_username string, message_id long, channel_id long, "
                                          "fetch_run_id long, date_sent timestamp_ntz, views long")
-    return spark.read.parquet(output).select(*OUTPUT_COLUMNS)
+    return written.select(*OUTPUT_COLUMNS)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from chanscope.operators.archive import first_row_per_key
 from chanscope.operators.scoring import daily_average, score_columns
 from chanscope.operators.snapshot import earliest_run_first, pick_one_per_key
-from chanscope.streaming.sources import fetched_stream, path_exists
+from chanscope.streaming.sources import fetched_stream, read_parquet_if_present
 
 FETCH_KEY = ("channel_username", "message_id")
 APPENDED_COLUMNS = ["username", "message_id", "channel_id", "date_sent", "views", "average_views", "score",
@@ -32,8 +32,9 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, stored: Da
     first = pick_one_per_key(rows.join(averages, ["fetch_run_id", "channel_id", "day"]), FETCH_KEY,
                              earliest_run_first())
     known = stored.select(F.col("username").alias("_k_user"), F.col("message_id").alias("_k_id"))
-    if path_exists(spark, appended):
-        earlier = spark.read.parquet(appended).filter(F.col("batch_id") < batch_id)
+    written = read_parquet_if_present(spark, appended)
+    if written is not None:
+        earlier = written.filter(F.col("batch_id") < batch_id)
         known = known.unionByName(earlier.select(F.col("username").alias("_k_user"),
                                                  F.col("message_id").alias("_k_id")))
     cond = (first["message_id"] == F.col("_k_id")) & first["channel_username"].eqNullSafe(F.col("_k_user"))
@@ -62,8 +63,9 @@ def run_ingest_stream(spark: SparkSession, source: str, archive: DataFrame, appe
 
 def appended_rows(spark: SparkSession, appended: str) -> DataFrame:
     """All rows appended so far (one per new key)."""
-    if not path_exists(spark, appended):
+    written = read_parquet_if_present(spark, appended)
+    if written is None:
         return spark.createDataFrame([], "username string, message_id long, channel_id long, "
                                          "date_sent timestamp_ntz, views long, average_views double, "
                                          "score double, first_run long")
-    return spark.read.parquet(appended).select(*APPENDED_COLUMNS)
+    return written.select(*APPENDED_COLUMNS)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanscope.streaming.sources import label_event_stream, path_exists
+from chanscope.streaming.sources import label_event_stream, read_parquet_if_present
 
 KEY = ("username", "message_id")
 
@@ -38,9 +38,9 @@ def run_label_stream(spark: SparkSession, source: str, updates: str, checkpoint:
 
 def current_labels(spark: SparkSession, updates: str) -> DataFrame:
     """The upserted label table: per key the entry of the latest batch that changed it."""
-    if not path_exists(spark, updates):
+    log = read_parquet_if_present(spark, updates)
+    if log is None:
         return spark.createDataFrame([], "username string, message_id long, label int, "
                                          "labelled_at timestamp_ntz, event_id long")
-    log = spark.read.parquet(updates)
     latest = log.groupBy(*KEY).agg(F.max_by(F.struct("label", "labelled_at", "event_id"), "batch_id").alias("c"))
     return latest.select(*KEY, "c.label", "c.labelled_at", "c.event_id")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from chanscope.schema import FETCHED, LABEL_EVENT
 
@@ -40,10 +41,11 @@ def instant_day(instant: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(instant) / F.lit(86_400_000_000)).cast("int"))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on its file system (local, HDFS, object stores)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+def read_parquet_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet data under ``path``, or None when nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
 
 
