@@ -1,7 +1,6 @@
 """Writers and readers on small hand-made tables in fresh folders."""
 
 import datetime as dt
-import os
 
 import pytest
 from pyspark.sql import functions as F

@@ -1,6 +1,5 @@
 """Search arguments, filters and paging on small hand-made tables."""
 
-import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
