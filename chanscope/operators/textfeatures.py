@@ -64,10 +64,14 @@ def lemmatised(tokens: DataFrame, lemma_forms: DataFrame, id_col: str = "archive
 def term_frequencies(docs: DataFrame, id_col: str = "archive_row", text_col: str = "message_text") -> DataFrame:
     """(id, term, tf) for every term of 2+ characters.
 
-    Documents are hash-partitioned by id once; the per-document count and the
-    later per-document norm both reuse that partitioning.
+    Documents are hash-partitioned by id once, into the configured number of
+    shuffle partitions and before cleaning, so the regex work runs in parallel
+    however the input files are split; the per-document count and the later
+    per-document norm both reuse that partitioning.
     """
-    tokens = docs.select(id_col, split_tokens(clean_text(text_col)).alias("tokens")).repartition(id_col)
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tokens = docs.select(id_col, text_col).repartition(parts, id_col) \
+        .select(id_col, split_tokens(clean_text(text_col)).alias("tokens"))
     terms = tokens.select(id_col, F.explode("tokens").alias("term")).filter(F.length("term") >= MIN_TERM_LENGTH)
     return terms.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf"))
 
