@@ -79,7 +79,7 @@ def merge_run(archive: DataFrame, batch: DataFrame, directory: DataFrame) -> Dat
     repeated verbatim count once.
     """
     batch = batch.filter(F.col("date_sent").isNotNull()).dropDuplicates()
-    merged = stored_part(archive).unionByName(new_part(batch, archive, directory))
+    merged = stored_part(archive).unionByName(new_part(batch, archive, directory), allowMissingColumns=True)
     return normalise_types(merged)
 
 
