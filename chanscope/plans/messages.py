@@ -146,6 +146,22 @@ def recent_per_channel(spark: SparkSession, root: str, cutoff=dt.datetime(2025,
         "channel_id", "message_id", "date_sent", "views", "rank")
 
 
+def channel_outperformers(spark: SparkSession, root: str, factor: float = 2.0) -> DataFrame:
+    """Per channel: messages, how many drew at least ``factor`` times the views expected
+    for their channel-day, their share, and the best and mean score; ranks channels by
+    standout posts rather than by raw views."""
+    scored = scored_messages(spark, root)
+    per_channel = scored.groupBy("channel_id").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("score") >= factor).alias("outperforming"),
+        F.max("score").alias("best_score"),
+        F.avg("score").alias("mean_score"))
+    directory = read_table(spark, root, "channel_directory").select("channel_id", "title")
+    return per_channel.join(directory, "channel_id", "left").select(
+        "channel_id", channel_title("title").alias("title"), "messages", "outperforming",
+        (F.col("outperforming") / F.col("messages")).alias("outperforming_share"), "best_score", "mean_score")
+
+
 # Expected results as DuckDB SQL over the same tables (default parameters).
 LATEST_SNAPSHOT_SQL = (
     "SELECT channel_id, message_id, fetch_run_id, date_sent, views, fetch_count, first_fetched_at FROM ("
@@ -197,3 +213,8 @@ RECENT_PER_CHANNEL_SQL = (
     "row_number() OVER (PARTITION BY channel_id, message_id ORDER BY fetch_run_id DESC, fetched_at DESC, views DESC "
     "NULLS LAST) AS rn FROM fetched_messages WHERE date_sent >= TIMESTAMP '2025-03-25 00:00:00' AND date_sent < "
     "TIMESTAMP '2025-04-01 00:00:00') WHERE rn = 1)) WHERE rank <= 500")
+CHANNEL_OUTPERFORMERS_SQL = (
+    f"SELECT s.channel_id, {_channel('d.title')} AS title, count(*) AS messages, count(*) FILTER (WHERE s.score >= 2.0) "
+    f"AS outperforming, count(*) FILTER (WHERE s.score >= 2.0) / count(*) AS outperforming_share, max(s.score) AS "
+    f"best_score, avg(s.score) AS mean_score FROM {_SCORED} s LEFT JOIN channel_directory d ON s.channel_id = "
+    f"d.channel_id GROUP BY s.channel_id, d.title")

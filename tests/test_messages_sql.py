@@ -10,6 +10,7 @@ CASES = [
     ("daily_average_views", messages.DAILY_AVERAGE_VIEWS_SQL),
     ("score_messages", messages.SCORE_MESSAGES_SQL),
     ("channel_activity_report", messages.CHANNEL_ACTIVITY_REPORT_SQL),
+    ("channel_outperformers", messages.CHANNEL_OUTPERFORMERS_SQL),
     ("media_type", messages.MEDIA_TYPE_SQL),
     ("media_mix_by_channel", messages.MEDIA_MIX_BY_CHANNEL_SQL),
     ("message_urls", messages.MESSAGE_URLS_SQL),
