@@ -69,21 +69,32 @@ def daily_average_stream(stream: DataFrame, delay: str = DEFAULT_DELAY) -> DataF
 
 
 def run_daily_average(spark: SparkSession, source: str, output: str, checkpoint: str,
-                      delay: str = DEFAULT_DELAY) -> str:
+                      delay: str = DEFAULT_DELAY, state_partitions: int | None = None) -> str:
     """Process every landed fetch run (one run per micro-batch) and append the
     closed days to ``output``.
 
     The query has two watermarks (all rows, and kept first sightings); the
     larger one must rule so that a day closes when the latest sending time
     seen passes its end plus the delay, hence the 'max' policy for this query.
+    ``state_partitions`` sets the number of state partitions when the query
+    first starts (small runs are cheaper with few; a restart keeps the number
+    recorded in the checkpoint).
     """
-    previous = spark.conf.get("spark.sql.streaming.multipleWatermarkPolicy", "min")
-    spark.conf.set("spark.sql.streaming.multipleWatermarkPolicy", "max")
+    settings = {"spark.sql.streaming.multipleWatermarkPolicy": "max"}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(int(state_partitions))
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         query = (daily_average_stream(fetched_stream(spark, source, 1), delay).writeStream
                  .format("parquet").option("path", output).option("checkpointLocation", checkpoint)
                  .outputMode("append").trigger(availableNow=True).start())
     finally:
-        spark.conf.set("spark.sql.streaming.multipleWatermarkPolicy", previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     query.awaitTermination()
     return output
