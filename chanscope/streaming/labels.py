@@ -5,7 +5,8 @@ label): the latest label event wins, a late event with an older time never
 replaces a newer one, and a re-sent event changes nothing. Each micro-batch
 appends the keys it changed to an update log (one folder per batch id,
 rewritten whole if the batch is replayed after a failure); the current table
-is the latest entry per key of that log.
+is the latest entry per key of that log, and ``write_current_labels`` compacts
+it into a new table version.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chanscope.sinks.files import new_version_path
 from chanscope.streaming.sources import label_event_stream, read_parquet_if_present
 
 KEY = ("username", "message_id")
@@ -36,6 +38,14 @@ def run_label_stream(spark: SparkSession, source: str, updates: str, checkpoint:
     return updates
 
 
+def write_current_labels(spark: SparkSession, updates: str, table_root: str) -> str:
+    """Compact the update log into a new version of the current-label table and
+    return its path (versions are never written over)."""
+    version = new_version_path(table_root)
+    current_labels(spark, updates).write.parquet(version)
+    return version
+
+
 def current_labels(spark: SparkSession, updates: str) -> DataFrame:
     """The upserted label table: per key the entry of the latest batch that changed it."""
     log = read_parquet_if_present(spark, updates)
