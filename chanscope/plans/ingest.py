@@ -87,6 +87,7 @@ def run_ingest(spark: SparkSession, root: str, out_root: str, run: int | None =
     csv_path = write_csv(merged, f"{version}-export/csv")
     json_path = write_json_lines(merged, f"{version}-export/json")
     counts = mg.ingest_counts(batch.filter(F.col("date_sent").isNotNull()).dropDuplicates(), archive)
+    write_csv(counts, f"{version}-export/counts")
     return IngestResult(version, csv_path, json_path, counts)
 
 

@@ -9,7 +9,7 @@ from chanscope.functions.values import channel_title, label_value
 from chanscope.operators import labels as lb
 from chanscope.plans import expected_sql as _sql
 from chanscope.session import scratch_dir
-from chanscope.sinks.files import new_version_path, write_parquet
+from chanscope.sinks.files import new_version_path, write_csv, write_parquet
 from chanscope.sinks.targets import write_all
 from chanscope.sources.tables import read_table
 
@@ -36,9 +36,11 @@ def labelled_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def label_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Stored rows with label events applied, written as a new table version."""
+    """Stored rows with label events applied, written as a new table version; the
+    events that matched no stored message are written beside it as a report."""
     version = new_version_path(f"{scratch_dir(spark, 'labels')}/messages")
     write_parquet(labelled_table(spark, root), version)
+    write_csv(unmatched_label_events(spark, root), f"{version}-unmatched")
     return spark.read.parquet(version).select("archive_row", "message_id", "username", "label", "labelled_at")
 
 
