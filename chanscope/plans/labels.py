@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from chanscope.sinks.files import new_version_path, write_csv, write_parquet
 from chanscope.sinks.targets import write_all
 from chanscope.sources.tables import read_table
 
+LOG = logging.getLogger(__name__)
+
 ARCHIVE_EXPORT_COLUMNS = ["archive_row", "message_id", "username", "channel_id", "title", "message_text",
                           "date_sent", "views", "score", "url", "label"]
 
@@ -114,6 +118,8 @@ def export_relevants(spark: SparkSession, root: str, targets: list[str] | None =
     rows = relevant_rows(spark, root)
     targets = targets or [scratch_dir(spark, "relevant-export")]
     statuses = write_all(rows, targets, "csv")
+    for status in statuses:
+        LOG.info("relevant export to %s: %s", status.target, "written" if status.ok else status.error)
     failed = [s for s in statuses if not s.ok]
     if len(failed) == len(statuses):
         raise RuntimeError(f"no export target could be written: {failed}")
