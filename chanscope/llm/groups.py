@@ -6,7 +6,7 @@ links that join parts of a group are reported, never all pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -38,13 +38,30 @@ def group_runs(batches: Iterator[pd.DataFrame], keys: Sequence[str]) -> Iterator
         yield {name: rest[name].to_numpy() for name in rest.columns}
 
 
+def frames(parts: Iterator[dict[str, np.ndarray]], rows: int = 50_000) -> Iterator[pd.DataFrame]:
+    """Small results joined to frames of about ``rows`` rows, as each frame costs a transfer."""
+    waiting, count = [], 0
+    for part in parts:
+        waiting.append(part)
+        count += len(next(iter(part.values())))
+        if count >= rows:
+            yield pd.DataFrame({name: np.concatenate([p[name] for p in waiting]) for name in part})
+            waiting, count = [], 0
+    if waiting:
+        yield pd.DataFrame({name: np.concatenate([p[name] for p in waiting]) for name in waiting[0]})
+
+
 def as_matrix(rows: np.ndarray, dtype: str) -> np.ndarray:
     """Binary values of one length as the rows of a matrix."""
     return np.frombuffer(b"".join(rows), dtype=dtype).reshape(len(rows), -1)
 
 
-def spanning_links(left: np.ndarray, right: np.ndarray, strength: np.ndarray) -> np.ndarray:
-    """Positions of the strongest pairs that connect whatever all pairs connect (a maximum spanning forest)."""
+def spanning_links(left: np.ndarray, right: np.ndarray, strength: np.ndarray,
+                   confirm: Callable[[int], bool] = lambda at: True) -> np.ndarray:
+    """Positions of the strongest pairs that connect whatever all pairs connect (a maximum spanning forest).
+
+    ``confirm`` is asked only for pairs that would connect something; those it refuses are no pairs.
+    """
     parent: dict[int, int] = {}
 
     def top(x: int) -> int:
@@ -56,7 +73,7 @@ def spanning_links(left: np.ndarray, right: np.ndarray, strength: np.ndarray) ->
     kept = []
     for at in np.argsort(-strength, kind="stable").tolist():
         a, b = top(int(left[at])), top(int(right[at]))
-        if a != b:
+        if a != b and confirm(at):
             parent[a] = b
             kept.append(at)
     return np.array(kept, dtype=int)

@@ -7,8 +7,8 @@
    ``MISS``. Large candidate groups are dealt into chunks, and first only the most similar pairs that
    hold a chunk together go on.
 3. Those pairs are confirmed on the full shingle sets and give connected components.
-4. What is still apart within a candidate group is compared with the whole group, and every pair that
-   the comparison of signatures leaves is confirmed on the full sets.
+4. What is still apart within a candidate group is compared with the whole group in the same way, now
+   with the full sets at hand, so that every pair that could connect two components is decided.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanscope.llm.groups import (as_matrix, chunk_of, connected_components, group_runs, shared_groups,
+from chanscope.llm.groups import (as_matrix, chunk_of, connected_components, frames, group_runs, shared_groups,
                                   spanning_links, unfinished_pairs)
 from chanscope.llm.tables import saved
 from chanscope.sources.tables import read_table
@@ -124,37 +124,55 @@ def signed_documents(docs: DataFrame, words: int) -> DataFrame:
         signed, "doc_id long, n_shingles long, digest binary, signature binary, bands array<long>")
 
 
-def candidate_links(groups: DataFrame, keys: list[str], similarity: float, connecting: bool) -> DataFrame:
-    """Candidate pairs (a, b) within groups of id, component, signature, asks: all that lead from one component
-    to another or, if ``connecting``, only the most similar ones that hold a group together."""
-    needed = fewest_matches(similarity)
+def reaches(x: bytes, y: bytes, percent: int) -> bool:
+    """Whether two shingle sets have 100 * intersection >= percent * union."""
+    shared = len(np.intersect1d(np.frombuffer(x, "u8"), np.frombuffer(y, "u8"), assume_unique=True))
+    return 100 * shared >= percent * ((len(x) + len(y)) // 8 - shared)
 
-    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def likely_links(groups: DataFrame, keys: list[str], percent: int) -> DataFrame:
+    """Pairs (a, b) of the most similar signatures that hold each group of id, signature together."""
+    needed = fewest_matches(percent / 100)
+
+    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[dict[str, np.ndarray]]:
         for group in group_runs(batches, keys):
+            signatures, ids = as_matrix(group["signature"], "u1"), group["id"]
+            left, right, matches = similar_pairs(signatures, np.ones(len(ids), dtype=bool), needed)
+            kept = spanning_links(left, right, matches)
+            if len(kept):
+                a, b = ids[left[kept]], ids[right[kept]]
+                yield {"a": np.minimum(a, b), "b": np.maximum(a, b)}
+
+    return (groups.repartition(*keys).sortWithinPartitions(*keys).select(*keys, "id", "signature")
+            .mapInPandas(lambda batches: frames(compared(batches)), "a long, b long").distinct())
+
+
+def links_between_components(groups: DataFrame, keys: list[str], percent: int) -> DataFrame:
+    """Links (a, b) that connect components within groups of id, component, asks, signature, shingles.
+
+    Every pair in different components that the signatures leave is confirmed on the full sets here, unless
+    links found before it connect the two already.
+    """
+    needed = fewest_matches(percent / 100)
+
+    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[dict[str, np.ndarray]]:
+        for group in group_runs(batches, keys):
+            component, sets = group["component"], group["shingles"]
             left, right, matches = similar_pairs(as_matrix(group["signature"], "u1"), group["asks"].astype(bool), needed)
-            apart = group["component"][left] != group["component"][right]
-            left, right, matches = left[apart], right[apart], matches[apart]
-            if connecting:
-                kept = spanning_links(left, right, matches)
-                left, right = left[kept], right[kept]
-            if len(left):
-                a, b = group["id"][left], group["id"][right]
-                yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+            kept = spanning_links(component[left], component[right], matches,
+                                  lambda at: reaches(sets[left[at]], sets[right[at]], percent))
+            if len(kept):
+                yield {"a": group["id"][left[kept]], "b": group["id"][right[kept]]}
 
-    return (
-        groups.repartition(*keys).sortWithinPartitions(*keys).select(*keys, "id", "component", "signature", "asks")
-        .mapInPandas(compared, "a long, b long").distinct()
-    )
+    return (groups.repartition(*keys).sortWithinPartitions(*keys)
+            .select(*keys, "id", "component", "asks", "signature", "shingles").mapInPandas(lambda batches: frames(compared(batches)), "a long, b long"))
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose full shingle sets have 100 * intersection >= percent * union."""
+    """Pairs that the full shingle sets confirm."""
     def confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            shared = np.array([len(np.intersect1d(np.frombuffer(x, "u8"), np.frombuffer(y, "u8"), assume_unique=True))
-                               for x, y in zip(batch["x"], batch["y"])], dtype=np.int64)
-            union = (batch["x"].map(len) + batch["y"].map(len)).to_numpy(dtype=np.int64) // 8 - shared
-            yield batch.loc[100 * shared >= percent * union, ["a", "b"]]
+            yield batch.loc[[reaches(x, y, percent) for x, y in zip(batch["x"], batch["y"])], ["a", "b"]]
 
     return (
         pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
@@ -185,13 +203,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sets = saved(docs.select(F.col("doc_id").alias("id"), "text").join(compared, "id", "left_semi")
             .select("id", set_bytes("text").alias("shingles")))
 
-    first = meeting.select("id", "band", chunk_of(F.col("id"), F.col("band"), F.col("members")).alias("chunk"),
-                           F.col("id").alias("component"), F.lit(True).alias("asks")).join(signatures, "id")
-    tried = saved(candidate_links(first, ["band", "chunk"], percent / 100, True))
-    links = saved(confirmed(tried, sets, percent))
-    left = unfinished_pairs(meeting.select("id", "band"), "band", saved(connected_components(links)))
-    more = candidate_links(left.join(signatures, "id"), ["band", "part", "other"], percent / 100, False)
-    links = links.union(confirmed(more.join(tried, ["a", "b"], "left_anti"), sets, percent))
+    chunks = meeting.select("id", "band", chunk_of(F.col("id"), F.col("band"), F.col("members")).alias("chunk"))
+    links = saved(confirmed(likely_links(chunks.join(signatures, "id"), ["band", "chunk"], percent), sets, percent))
+    apart = unfinished_pairs(meeting.select("id", "band"), "band", saved(connected_components(links)))
+    links = links.union(saved(links_between_components(apart.join(signatures, "id").join(sets, "id"),
+                                                       ["band", "part", "other"], percent)))
     components = items.select("digest", "id").join(connected_components(links), "id", "left").select(
         "digest", F.coalesce("component", "id").alias("component_id"))
     return (

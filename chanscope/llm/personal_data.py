@@ -123,16 +123,15 @@ def revealing_words(rows: DataFrame, beside: DataFrame) -> DataFrame:
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """Every row of ``docs`` as struct ``row``, with the arrays ``base`` (protected values) and ``words`` (revealing
+    """Every row of ``docs`` as its text and a struct ``row`` of the other columns, with the arrays ``base`` (protected values) and ``words`` (revealing
     words: start, end, disclosure).
 
     A null text counts as empty. Repeated rows are texts of their own.
     """
-    text = F.coalesce("text", F.lit(""))
     rows = saved(
-        docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), text.alias("text"))
+        docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"), "text")
         .withColumn("_row", F.monotonically_increasing_id())
-        .withColumn("base", protected_values(F.col("text")))
+        .withColumn("base", protected_values(F.coalesce("text", F.lit(""))))
     )
     holding = rows.where(F.size("base") > 0)
     beside = saved(
@@ -177,7 +176,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
         s["start"].alias("start"), s["place"].alias("place"), s["end"].alias("end"), s["kind"].alias("kind"),
         F.concat(F.lit("<"), F.upper(s["kind"]), F.lit(">")).alias("value")))
     spans = F.array_sort(F.concat(named, as_spans(F.col("words"))))
-    clean = F.when(F.size(spans) == 0, F.col("row.text")).otherwise(masked(F.col("text"), spans))
+    clean = F.when(F.size(spans) == 0, F.col("text")).otherwise(masked(F.col("text"), spans))
     return find_personal_data(docs).select(
         *[clean.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
 

@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chanscope.llm.groups import frames
 from chanscope.llm.tables import saved
 from chanscope.sources.tables import read_table
 
@@ -36,14 +37,14 @@ def sentence_starts(text: str) -> list[int]:
 
 def runs(text: str, sentences: int = SENTENCES, words: int = WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(start, end, fingerprint) of the shortest runs with enough sentences and words from each sentence on and
-    up to each sentence; case and white space don't count."""
+    up to each sentence; case and white space around sentences don't count."""
     starts = sentence_starts(text)
     count, total, rolled, powers = [0], 0, [0], [1]
     for start, end in zip(starts, starts[1:]):
-        found = text[start:end].lower().split()
-        total += len(found)
+        sentence = text[start:end].strip().lower()
+        total += sentence.count(" ") + 1
         count.append(total)
-        rolled.append((rolled[-1] * BASE + xxhash.xxh3_64_intdigest(" ".join(found))) & MASK)
+        rolled.append((rolled[-1] * BASE + xxhash.xxh3_64_intdigest(sentence)) & MASK)
         powers.append(powers[-1] * BASE & MASK)
     count, every = np.array(count), np.arange(len(starts))
     last = np.maximum(np.searchsorted(count, count + words), every + sentences)
@@ -56,16 +57,16 @@ def runs(text: str, sentences: int = SENTENCES, words: int = WORDS) -> tuple[np.
 
 def document_runs(docs: DataFrame, sentences: int, words: int) -> DataFrame:
     """fingerprint, doc_id, document, start, end of all runs."""
-    def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def found(batches: Iterator[pd.DataFrame]) -> Iterator[dict[str, np.ndarray]]:
         for batch in batches:
-            for doc_id, document, text in zip(batch["doc_id"], batch["document"], batch["text"]):
+            for row, text in enumerate(batch["text"]):
                 start, end, fingerprint = runs(text, sentences, words)
-                if len(start):
-                    yield pd.DataFrame({"fingerprint": fingerprint, "doc_id": doc_id, "document": document,
-                                        "start": start, "end": end})
+                repeated = np.full(len(start), row)
+                yield {"fingerprint": fingerprint, "doc_id": batch["doc_id"].to_numpy()[repeated],
+                       "document": batch["document"].to_numpy()[repeated], "start": start, "end": end}
 
     return docs.where("text <> ''").mapInPandas(
-        found, "fingerprint long, doc_id long, document long, start int, end int")
+        lambda batches: frames(found(batches)), "fingerprint long, doc_id long, document long, start int, end int")
 
 
 def without(text: str, starts: np.ndarray, ends: np.ndarray) -> str:

@@ -19,8 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanscope.llm.groups import (CHUNK, as_matrix, chunk_of, connected_components, group_runs, shared_groups,
-                                  spanning_links, unfinished_pairs)
+from chanscope.llm.groups import (CHUNK, as_matrix, chunk_of, connected_components, frames, group_runs,
+                                  shared_groups, spanning_links, unfinished_pairs)
 from chanscope.llm.tables import saved
 from chanscope.sources.tables import read_table
 
@@ -97,7 +97,7 @@ def with_cells(items: DataFrame, dimensions: int) -> DataFrame:
 def links_within(groups: DataFrame, keys: list[str], least: float) -> DataFrame:
     """Links (a, b) that connect what cosines of at least ``least`` connect within each group of
     id, unit, asks. Only pairs with an asking item count."""
-    def linked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def linked(batches: Iterator[pd.DataFrame]) -> Iterator[dict[str, np.ndarray]]:
         for group in group_runs(batches, keys):
             units = as_matrix(group["unit"], "f8")
             asks = np.flatnonzero(group["asks"])
@@ -105,10 +105,10 @@ def links_within(groups: DataFrame, keys: list[str], least: float) -> DataFrame:
             a, b = group["id"][asks[row]], group["id"][column]
             kept = spanning_links(a, b, np.zeros(len(a)))
             if len(kept):
-                yield pd.DataFrame({"a": a[kept], "b": b[kept]})
+                yield {"a": a[kept], "b": b[kept]}
 
     return groups.repartition(*keys).sortWithinPartitions(*keys).select(*keys, "id", "unit", "asks").mapInPandas(
-        linked, "a long, b long")
+        lambda batches: frames(linked(batches)), "a long, b long")
 
 
 def links_per_item(items: DataFrame, components: DataFrame, least: float) -> DataFrame:
@@ -122,7 +122,7 @@ def links_per_item(items: DataFrame, components: DataFrame, least: float) -> Dat
     ).withColumn("low", F.least("own", "_with")).withColumn("high", F.greatest("own", "_with"))
     keys = ["component", "low", "high"]
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[dict[str, np.ndarray]]:
         for group in group_runs(batches, keys):
             units, copies, own = as_matrix(group["unit"], "f8"), group["copies"], group["own"]
             near = units @ units.T >= least
@@ -130,11 +130,11 @@ def links_per_item(items: DataFrame, components: DataFrame, least: float) -> Dat
                 near &= own[:, None] != own  # pairs within a chunk are counted where it meets itself
             else:
                 np.fill_diagonal(near, False)
-            yield pd.DataFrame({"id": group["id"], "links": near @ copies})
+            yield {"id": group["id"], "links": near @ copies}
 
     return (
         dealt.repartition(*keys).sortWithinPartitions(*keys).select(*keys, "own", "id", "copies", "unit")
-        .mapInPandas(counted, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
+        .mapInPandas(lambda batches: frames(counted(batches)), "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
     )
 
 

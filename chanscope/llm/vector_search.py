@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chanscope.llm.groups import as_matrix, group_runs
+from chanscope.llm.groups import as_matrix, frames, group_runs
 from chanscope.llm.tables import saved
 from chanscope.llm.vector_duplicates import comparable
 from chanscope.sources.tables import read_table
@@ -121,20 +121,21 @@ def top_matches(vectors: DataFrame, top: int = TOP, every: int = EVERY) -> DataF
     )
     keys = ["left", "right"]
 
-    def searched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def searched(batches: Iterator[pd.DataFrame]) -> Iterator[dict[str, np.ndarray]]:
         for block in group_runs(batches, keys):
             asks = block["asks"].astype(bool)
             if asks.all() or not asks.any():
                 continue
             numbers = as_matrix(block["vector"], "f8")
             for k, ids, scores in search_block(numbers[asks], block["id"][asks], numbers[~asks], block["id"][~asks], top):
-                yield pd.DataFrame({"query_id": block["id"][asks][k], "digest": block["digest"][asks][k], "vec_id": ids,
-                                    "score": [int(s) for s in scores]})
+                query = np.full(len(ids), np.flatnonzero(asks)[k])
+                yield {"query_id": block["id"][query], "digest": block["digest"][query], "vec_id": ids,
+                       "score": scores.astype(np.int64)}
 
     best = Window.partitionBy("query_id", "digest").orderBy(F.desc("score"), "vec_id")
     return (
         blocks.repartition(*keys).sortWithinPartitions(*keys)
-        .mapInPandas(searched, "query_id long, digest long, vec_id long, score long")
+        .mapInPandas(lambda batches: frames(searched(batches)), "query_id long, digest long, vec_id long, score long")
         .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
         .select("query_id", "rank", "vec_id", "score")
     )
