@@ -33,8 +33,10 @@ def embed_snippet(username: Column, channel_id: Column, message_id: Column,
 
 def post_ref(embed: Column, attribute: str = POST_ATTRIBUTE) -> Column:
     """Text between the quotes after the first ``attribute=``, NULL when absent."""
-    tail = F.substring_index(embed, f'{attribute}="', -1)
-    found = F.locate(f'{attribute}="', embed) > 0
+    opening = f'{attribute}="'
+    at = F.locate(opening, embed)
+    found = at > 0
+    tail = F.substr(embed, at + F.lit(len(opening)))
     ref = F.substring_index(tail, '"', 1)
     # The closing quote must exist for a reference to count.
     closed = F.locate('"', tail) > 0

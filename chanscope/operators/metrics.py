@@ -102,15 +102,15 @@ def auc(pairs: DataFrame, score: str = "score") -> Column:
     """
     P, N = _class_totals(pairs)
     steps = score_steps(pairs, score)
-    area = steps.agg(F.sum(F.col("neg") * (2 * F.col("cum_pos") - F.col("pos"))) / 2.0).scalar()
-    return F.when((P > 0) & (N > 0), area / (P * N))
+    area = steps.agg(F.sum(F.col("neg").cast("double") * (2.0 * F.col("cum_pos") - F.col("pos"))) / 2.0).scalar()
+    return F.when((P > 0) & (N > 0), area / (P.cast("double") * N))
 
 
 def average_precision(pairs: DataFrame, score: str = "score") -> Column:
     """Step sum of (recall increase) * precision over the distinct thresholds, as a scalar column."""
     P, _ = _class_totals(pairs)
     steps = score_steps(pairs, score)
-    total = steps.agg(F.sum(F.col("pos") * F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg")))).scalar()
+    total = steps.agg(F.sum(F.col("pos").cast("double") * F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg")))).scalar()
     return F.when(P > 0, total / P)
 
 

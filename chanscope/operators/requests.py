@@ -4,9 +4,10 @@ all valid requests at once.
 A request's filters are mostly ranges, so requests and stored rows are joined
 on the only equalities available: the day of sending (each request expands to
 the days of its range, clamped to the days present) and, when the request
-names channels, the channel. The pairs are then ranked per request with a
-literal group limit, which Spark applies partially before the shuffle on the
-request id, so a request matching most rows never brings them all to one task.
+names channels, the channel. The pairs are ranked in two stages: first within
+shares of a request's rows, each keeping the rows down to the request's own
+page, then over what is left. So a request that matches most rows never brings
+them all to one task.
 """
 
 from __future__ import annotations
@@ -20,7 +21,9 @@ from chanscope.functions.values import finite_number
 from chanscope.operators.search import DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE, MEDIA_ALIASES, SORT_KEYS
 
 DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
-INTEGER_TEXT = r"^[+-]?\d{1,9}$"
+INTEGER_TEXT = r"^[+-]?\d+$"
+LARGEST_PAGE = 2**31 - 1  # of the page column; no table has more pages
+SHARES = 64  # parts that the rows of one request are ranked in first
 
 
 def _given(c: Column) -> Column:
@@ -32,7 +35,10 @@ def _day(text: Column) -> Column:
 
 
 def _integer(text: Column) -> Column:
-    return F.when(text.rlike(INTEGER_TEXT), text.try_cast("int"))
+    """Whole number of any length, kept within the range of the int type."""
+    value = F.when(text.rlike(INTEGER_TEXT), text.try_cast("double"))
+    within = F.greatest(F.least(value, F.lit(float(LARGEST_PAGE))), F.lit(-float(LARGEST_PAGE)))
+    return F.when(value.isNotNull(), within).cast("int")
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
@@ -102,7 +108,7 @@ def answer_requests(validated: DataFrame, rows: DataFrame) -> DataFrame:
                                       F.coalesce(days, F.array().cast("array<date>")))).otherwise(days)
     req_days = reqs.select("*", F.explode(days).alias("_day"))
     named = F.col("channels").isNotNull() & (F.size("channels") > 0)
-    with_channel = req_days.filter(named).select("*", F.explode("channels").alias("_channel"))
+    with_channel = req_days.filter(named).select("*", F.explode(F.array_distinct("channels")).alias("_channel"))
     any_channel = req_days.filter(~named)
     by_channel = with_channel.join(rows, with_channel["_day"].eqNullSafe(rows["_day"])
                                    & (with_channel["_channel"] == rows["channel"])).drop(with_channel["_channel"])
@@ -118,9 +124,12 @@ def answer_requests(validated: DataFrame, rows: DataFrame) -> DataFrame:
     number, text = _sort_keys(F.col("sort"))
     order = [number.desc_nulls_last(), text.asc_nulls_last(), F.col("message_id").asc(),
              F.col("username").asc_nulls_first(), F.col("archive_row").asc()]
-    deepest = reqs.agg(F.max(F.col("page") * F.col("per_page"))).first()[0] or 0
-    ranked = pairs.withColumn("rank", F.row_number().over(Window.partitionBy("request_id").orderBy(*order)))
-    page_rows = ranked.filter(F.col("rank") <= F.lit(int(deepest))).filter(
-        (F.col("rank") > (F.col("page") - 1) * F.col("per_page")) & (F.col("rank") <= F.col("page") * F.col("per_page")))
+    last = F.col("page").cast("long") * F.col("per_page")
+    share = F.pmod(F.xxhash64("archive_row"), F.lit(SHARES))
+    within_share = Window.partitionBy("request_id", "_share").orderBy(*order)
+    best = pairs.withColumn("_share", share).withColumn("_place", F.row_number().over(within_share)).filter(
+        F.col("_place") <= last)
+    ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("request_id").orderBy(*order)))
+    page_rows = ranked.filter((F.col("rank") > last - F.col("per_page")) & (F.col("rank") <= last))
     return page_rows.select("request_id", F.col("rank").cast("long").alias("rank"), "archive_row", "message_id",
                             F.col("score_value").alias("score"))

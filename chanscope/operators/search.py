@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chanscope.functions.values import UNKNOWN_CHANNEL
-from chanscope.operators.ranking import with_page_rank
+from chanscope.operators.ranking import with_global_rank, with_page_rank
 
 DEFAULT_PAGE_SIZE = 24
 MAX_PAGE_SIZE = 100
+FAR_OFFSET = 50_000  # rows skipped from which a page comes from a full ranking
 LANDING_SIZE = 48
 LOAD_MORE_STEP = 24
 SORT_KEYS = ("score", "views", "date", "channel")
@@ -206,6 +207,13 @@ def sort_order(sort: str = "score") -> list[Column]:
 
 
 def page_of(rows: DataFrame, order: list[Column], offset: int, size: int) -> DataFrame:
-    """Rows at positions offset+1 .. offset+size of ``order`` (a top-k, never a full sort)."""
+    """Rows at positions offset+1 .. offset+size of ``order``, without the message text.
+
+    Near pages are a top-k. Far ones, where every partition would send offset + size rows to one task, are cut
+    out of a ranking of the whole table.
+    """
+    rows = rows.drop("message_text")
+    if offset > FAR_OFFSET:
+        return with_global_rank(rows, order).where(F.col("rank").between(offset + 1, offset + size))
     top = rows.orderBy(*order).offset(offset).limit(size) if offset else rows.orderBy(*order).limit(size)
     return with_page_rank(top, order, offset)

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chanscope.schema import FETCHED, FETCHED_TEXT
 from chanscope.session import scratch_dir
@@ -34,7 +35,7 @@ def parquet_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     rows = read_table(spark, root, "fetched_messages").withColumn("day", F.to_date("date_sent"))
     path = write_parquet(rows, scratch_dir(spark, "parquet"), partition_by=["day"],
                          cluster_by=["channel_id", "message_id", "fetch_run_id"])
-    schema = FETCHED.add("day", "date")
+    schema = T.StructType([*FETCHED.fields, T.StructField("day", T.DateType())])
     return spark.read.schema(schema).parquet(path).select(
         "message_id", "channel_id", "fetch_run_id", "date_sent", "views", "message_text", "day")
 

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chanscope.functions.links import embed_snippet, message_url
+from chanscope.functions.links import LINK_BASE, POST_ATTRIBUTE, WIDGET_SOURCE, embed_snippet, message_url
 from chanscope.functions.media import media_type as media_type_of
 from chanscope.functions.values import channel_title
 from chanscope.operators.scoring import daily_average, score_against_daily_average, with_day
@@ -78,12 +78,14 @@ def media_mix_by_channel(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("messages"), F.avg("score").alias("average_score"))
 
 
-def message_urls(spark: SparkSession, root: str) -> DataFrame:
-    """Public link and embed snippet of every distinct message."""
+def message_urls(spark: SparkSession, root: str, base: str = LINK_BASE, source: str = WIDGET_SOURCE,
+                 attribute: str = POST_ATTRIBUTE) -> DataFrame:
+    """Public link and embed snippet of every distinct message, for a link base, widget script and post attribute."""
     keys = fetched(spark, root).select("channel_id", "channel_username", "message_id").distinct()
     u, c, m = F.col("channel_username"), F.col("channel_id"), F.col("message_id")
     return keys.select("channel_id", "channel_username", "message_id",
-                       message_url(u, c, m).alias("url"), embed_snippet(u, c, m).alias("embed"))
+                       message_url(u, c, m, base).alias("url"),
+                       embed_snippet(u, c, m, source, attribute).alias("embed"))
 
 
 def with_channel_details(messages: DataFrame, directory: DataFrame) -> DataFrame:

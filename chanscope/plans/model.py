@@ -35,29 +35,17 @@ class FittedModel:
     model: LogisticRegressionModel
 
 
-_FITTED: dict[tuple, FittedModel] = {}
-
-
-def fit_relevance_model(spark: SparkSession, archive: DataFrame, labels: DataFrame, cache_key=None) -> FittedModel:
+def fit_relevance_model(archive: DataFrame, labels: DataFrame) -> FittedModel:
     """Fit features on every stored row and the model on the 'train' part of ``labels``
-    (archive_row, label). Fitted models are kept per ``cache_key`` for the session."""
-    key = (spark.sparkContext.applicationId, cache_key) if cache_key is not None else None
-    if key is not None and key in _FITTED:
-        return _FITTED[key]
+    (archive_row, label)."""
     features = TextFeatures.fit(archive.select("archive_row", "message_text"))
     training = labels.filter(split_part() == "train").join(archive.select("archive_row", "message_text"),
                                                            "archive_row")
-    model = train(features.transform(training))
-    fitted = FittedModel(features, model)
-    if key is not None:
-        _FITTED[key] = fitted
-    return fitted
+    return FittedModel(features, train(features.transform(training)))
 
 
 def _fitted(spark: SparkSession, root: str) -> FittedModel:
-    archive = _archive(spark, root)
-    labels = train_val_split(spark, root).select("archive_row", "label")
-    return fit_relevance_model(spark, archive, labels, cache_key=("archive-labels", root))
+    return fit_relevance_model(_archive(spark, root), train_val_split(spark, root).select("archive_row", "label"))
 
 
 def train_relevance_model(spark: SparkSession, root: str) -> DataFrame:
@@ -72,27 +60,27 @@ def train_relevance_model(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(weights, "term string, coefficient double")
 
 
-def _scored(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
-    fitted = _fitted(spark, root)
+def _scored(spark: SparkSession, root: str, rows: DataFrame, fitted: FittedModel | None) -> DataFrame:
+    fitted = fitted or _fitted(spark, root)
     return predict(fitted.model, fitted.features.transform(rows))
 
 
-def pseudo_label(spark: SparkSession, root: str) -> DataFrame:
-    """Labelled rows keep their label; unlabelled rows get the model's prediction."""
+def pseudo_label(spark: SparkSession, root: str, fitted: FittedModel | None = None) -> DataFrame:
+    """Labelled rows keep their label; unlabelled rows get the prediction of ``fitted``, or of a new model."""
     archive = _archive(spark, root).withColumn("label", label_value("label"))
     labelled = archive.filter(F.col("label").isNotNull()).select(
         "archive_row", "label", F.lit(None).cast("int").alias("label_predicted"),
         F.lit(None).cast("double").alias("probability"))
-    unlabelled = _scored(spark, root, archive.filter(F.col("label").isNull())).select(
+    unlabelled = _scored(spark, root, archive.filter(F.col("label").isNull()), fitted).select(
         "archive_row", "label", "label_predicted", "probability")
     return labelled.unionByName(unlabelled)
 
 
-def hold_out_predictions(spark: SparkSession, root: str) -> DataFrame:
-    """Model predictions for the validation rows."""
+def hold_out_predictions(spark: SparkSession, root: str, fitted: FittedModel | None = None) -> DataFrame:
+    """Predictions of ``fitted``, or of a new model, for the validation rows."""
     archive = _archive(spark, root).select("archive_row", "message_text")
     val = train_val_split(spark, root).filter(F.col("part") == "validation").join(archive, "archive_row")
-    return _scored(spark, root, val).select(
+    return _scored(spark, root, val, fitted).select(
         "archive_row", F.col("label").alias("y_true"), "probability", F.col("label_predicted").alias("y_pred"))
 
 
@@ -121,8 +109,10 @@ def run_relevance_model(spark: SparkSession, root: str, out_root: str) -> ModelR
     """Train, predict the unlabelled rows, write the updated table, and write the
     hold-out report with ROC and precision-recall points."""
     version = new_version_path(f"{out_root}/messages")
-    write_parquet(pseudo_label(spark, root), version)
-    pairs = hold_out_predictions(spark, root).select("y_true", F.col("probability").alias("score"), "y_pred")
+    fitted = _fitted(spark, root)
+    write_parquet(pseudo_label(spark, root, fitted), version)
+    predictions = write_parquet(hold_out_predictions(spark, root, fitted), f"{version}-validation")
+    pairs = spark.read.parquet(predictions).select("y_true", F.col("probability").alias("score"), "y_pred")
     curves = f"{version}-curves"
     write_csv(mt.roc_curve(pairs), f"{curves}/roc")
     write_csv(mt.pr_curve(pairs), f"{curves}/pr")
@@ -150,14 +140,15 @@ def random_label_baseline_run(spark: SparkSession, root: str, seed: int = 42) ->
     version = new_version_path(f"{out}/messages")
     write_parquet(filled, version)
     table = spark.read.parquet(version)
-    fitted = fit_relevance_model(spark, archive, table.select("archive_row", "label"),
-                                 cache_key=("random-labels", root, seed))
+    fitted = fit_relevance_model(archive, table.select("archive_row", "label"))
     val = table.filter(split_part() == "validation").join(archive.select("archive_row", "message_text"),
                                                           "archive_row")
     scored = predict(fitted.model, fitted.features.transform(val))
-    pairs = scored.select(F.col("label").alias("y_true"), F.col("probability").alias("score"),
-                          F.col("label_predicted").alias("y_pred"))
+    predictions = write_parquet(scored.select(F.col("label").alias("y_true"), F.col("probability").alias("score"),
+                                              F.col("label_predicted").alias("y_pred")), f"{version}-validation")
+    pairs = spark.read.parquet(predictions)
     write_csv(_report(pairs), f"{version}-report")
+    write_csv(mt.confusion_matrix(pairs), f"{version}-confusion")
     return table.select("archive_row", "label", "filled")
 
 

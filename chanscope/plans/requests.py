@@ -39,8 +39,10 @@ SEARCH_REQUEST_VALIDATION_SQL = (
     "THEN list_filter(string_split(channel, ','), lambda p: p <> '') END AS channels, CASE WHEN mt IS NULL OR "
     "mt = '' THEN NULL WHEN mt = 'text' THEN '' WHEN mt = 'link' THEN 'webpage' ELSE mt END AS media, CASE WHEN "
     "sb IN ('score', 'views', 'date', 'channel') THEN sb ELSE 'score' END AS sort, "
-    r"CASE WHEN regexp_matches(pg, '^[+-]?\d{1,9}$') AND CAST(pg AS INTEGER) >= 1 THEN CAST(pg AS INTEGER) "
-    r"ELSE 1 END AS page, CASE WHEN regexp_matches(pp, '^[+-]?\d{1,9}$') THEN least(greatest(CAST(pp AS INTEGER), "
+    r"CASE WHEN regexp_matches(pg, '^[+-]?\d+$') AND CAST(pg AS DOUBLE) >= 1 THEN CAST(least(CAST(pg AS DOUBLE), "
+    "2147483647) AS INTEGER) "
+    r"ELSE 1 END AS page, CASE WHEN regexp_matches(pp, '^[+-]?\d+$') THEN least(greatest(CAST(greatest(least("
+    "CAST(pp AS DOUBLE), 100), 1) AS INTEGER), "
     "1), 100) ELSE 24 END AS per_page FROM (SELECT *, CASE WHEN (ds <> '' AND sd IS NULL) OR (de <> '' AND "
     "ed IS NULL) THEN 'bad_date' WHEN (smin <> '' AND lo IS NULL) OR (smax <> '' AND hi IS NULL) THEN 'bad_score' "
     f"WHEN sd > ed THEN 'date_order' WHEN lo > hi THEN 'score_order' END AS reason FROM {_PARSED})")

@@ -121,8 +121,12 @@ def filter_media_type(spark: SparkSession, root: str, kind=None) -> DataFrame:
         "archive_row", "message_id", "username", "media_type")
 
 
+RANKED_COLUMNS = ("archive_row", "message_id", "username", "score_value", "views", "date", "channel")
+
+
 def _ranked(spark: SparkSession, root: str, sort: str, *columns) -> DataFrame:
-    return with_global_rank(stored(spark, root), sort_order(sort)).select(*columns, "rank")
+    """Only the columns of keys and sort orders are sorted and checkpointed."""
+    return with_global_rank(stored(spark, root).select(*RANKED_COLUMNS), sort_order(sort)).select(*columns, "rank")
 
 
 def top_by_score(spark: SparkSession, root: str) -> DataFrame:
@@ -146,7 +150,7 @@ def sort_by_channel(spark: SparkSession, root: str) -> DataFrame:
 def page_index(spark: SparkSession, root: str, per_page=None) -> DataFrame:
     """Page number and position of every row in the score ranking, for a paged export."""
     n = normalise_per_page(per_page)
-    ranked = with_global_rank(stored(spark, root), sort_order("score"))
+    ranked = with_global_rank(stored(spark, root).select(*RANKED_COLUMNS), sort_order("score"))
     page = F.ceil(F.col("rank") / F.lit(n)).cast("long")
     return ranked.select(
         "archive_row", "message_id", "username", "rank", page.alias("page"),

@@ -37,7 +37,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
     On a cluster ``spark.checkpoint.dir`` names a folder every executor can
     reach; it is read from the session and used as is. Only when the session
-    names none (local runs and tests) a fresh local folder is set up.
+    names none, a run within one process (a ``local`` master) gets a fresh local folder; a cluster is refused.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -45,6 +45,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="chanscope-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")

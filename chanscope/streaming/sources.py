@@ -45,7 +45,9 @@ def read_parquet_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet data under ``path``, or None when nothing has been written there yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or no file in it
+            return None
+        raise
 
 
