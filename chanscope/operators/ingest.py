@@ -14,10 +14,14 @@ from chanscope.functions.media import media_type
 from chanscope.functions.values import label_value, wall_clock
 from chanscope.operators.archive import first_row_per_key
 from chanscope.operators.merge import latest_per_fetch_key, new_rows
+from chanscope.operators.ranking import with_global_rank
 from chanscope.operators.scoring import daily_average, score_columns
 
 INTEGER_COLUMNS = ("views", "members_count", "media_size")
 TEXT_COLUMNS = ("title", "message_text", "url", "embed", "media_type", "media_caption")
+# Columns that new stored rows take over from the channel directory and from the fetched message.
+CHANNEL_DETAILS = ("title", "members_count", "description", "creation_date", "verified", "restricted")
+MESSAGE_DETAILS = ("forwards", "replies", "forwarded_from", "reply_to", "mentioned", "edit_date", "sender_id")
 
 
 def with_run_average(batch: DataFrame) -> DataFrame:
@@ -39,35 +43,30 @@ def normalise_types(df: DataFrame) -> DataFrame:
 
 
 def stored_part(archive: DataFrame) -> DataFrame:
-    """First stored row per key, typed, rescored from its stored average."""
-    first = first_row_per_key(archive)
+    """First stored row per key with all its columns, typed, rescored from its stored average."""
     score, difference = score_columns(F.col("views"), F.col("average_views"))
-    return first.select(
-        "username", "message_id", "channel_id", "title", "members_count", "message_text",
-        wall_clock("date_sent").alias("date_sent"), F.coalesce("views", F.lit(0)).cast("long").alias("views"),
-        "url", "embed", "average_views", difference.alias("average_difference"), score.alias("score"),
-        "media_type", "media_size", "media_caption", label_value("label").alias("label"),
-        F.lit("stored").alias("source"),
-    )
-
-
-def new_part(batch: DataFrame, archive: DataFrame, directory: DataFrame) -> DataFrame:
-    """Unseen keys of the batch as stored rows: channel details, links, score, media."""
-    scored = with_run_average(batch)
-    fresh = latest_per_fetch_key(new_rows(scored, archive))
-    details = directory.select(F.col("channel_id").alias("_d_id"), F.col("title").alias("_d_title"),
-                               F.col("members_count").alias("_d_members"))
-    fresh = fresh.join(details, fresh["channel_id"] == details["_d_id"], "left")
+    return first_row_per_key(archive).withColumns({
+        "date_sent": wall_clock("date_sent"), "views": F.coalesce("views", F.lit(0)).cast("long"),
+        "average_difference": difference, "score": score, "label": label_value("label"), "source": F.lit("stored")})
+
+
+def new_part(scored: DataFrame, archive: DataFrame, directory: DataFrame) -> DataFrame:
+    """Unseen keys of fetched rows with an average as complete stored rows: numbered after the stored ones, with
+    channel details, links, score and media."""
+    fresh = with_global_rank(latest_per_fetch_key(new_rows(scored, archive)),
+                             [F.col("channel_username").asc_nulls_last(), F.col("message_id")], "_place")
+    details = directory.select("channel_id", *[F.col(c).alias(f"_d_{c}") for c in CHANNEL_DETAILS])
+    last = archive.agg(F.coalesce(F.max("archive_row"), F.lit(0))).scalar()
     u, c, m = F.col("channel_username"), F.col("channel_id"), F.col("message_id")
     score, difference = score_columns(F.col("views"), F.col("average_views"))
-    return fresh.select(
-        u.alias("username"), "message_id", "channel_id", F.col("_d_title").alias("title"),
-        F.coalesce("_d_members", F.lit(0)).cast("long").alias("members_count"), "message_text", "date_sent",
+    return fresh.join(details, "channel_id", "left").select(
+        (last + F.col("_place")).alias("archive_row"), u.alias("username"), "message_id", "channel_id",
+        *[F.col(f"_d_{c}").alias(c) for c in CHANNEL_DETAILS], "message_text", "date_sent",
         F.coalesce("views", F.lit(0)).cast("long").alias("views"),
         message_url(u, c, m).alias("url"), embed_snippet(u, c, m).alias("embed"),
         "average_views", difference.alias("average_difference"), score.alias("score"),
         media_type("media").alias("media_type"), F.col("media.size").alias("media_size"),
-        F.col("media.caption").alias("media_caption"), F.lit(None).cast("int").alias("label"),
+        F.col("media.caption").alias("media_caption"), *MESSAGE_DETAILS, F.lit(None).cast("int").alias("label"),
         F.lit("new").alias("source"),
     )
 
@@ -76,35 +75,24 @@ def merge_run(archive: DataFrame, batch: DataFrame, directory: DataFrame) -> Dat
     """Stored rows plus the batch's new keys, one row per key, types normalised.
 
     ``batch`` is one fetch run; rows without a sending date are ignored and rows
-    repeated verbatim count once.
+    repeated verbatim count once. Columns that only one side has are NULL in the other.
     """
     batch = batch.filter(F.col("date_sent").isNotNull()).dropDuplicates()
-    merged = stored_part(archive).unionByName(new_part(batch, archive, directory), allowMissingColumns=True)
-    return normalise_types(merged)
+    new = new_part(with_run_average(batch), archive, directory)
+    return normalise_types(stored_part(archive).unionByName(new, allowMissingColumns=True))
 
 
-def upsert_snapshots(archive: DataFrame, fetched: DataFrame) -> DataFrame:
+def upsert_snapshots(archive: DataFrame, fetched: DataFrame, directory: DataFrame) -> DataFrame:
     """Merge the newest fetch of every message into the stored table: views and
     score of known messages refresh, new keys are added, labels never change."""
-    stored = first_row_per_key(archive).select(
-        F.col("username").alias("_s_user"), F.col("message_id").alias("_s_id"),
-        F.col("views").alias("_s_views"), F.col("average_views").alias("_s_avg"),
-        label_value("label").alias("_s_label"), F.lit(True).alias("_s"))
     fresh = with_run_average(latest_per_fetch_key(fetched.filter(F.col("date_sent").isNotNull())))
-    fresh = fresh.select(
-        F.col("channel_username").alias("_f_user"), F.col("message_id").alias("_f_id"),
-        F.col("views").alias("_f_views"), F.col("average_views").alias("_f_avg"), F.lit(True).alias("_f"))
-    cond = (F.col("_s_id") == F.col("_f_id")) & F.col("_s_user").eqNullSafe(F.col("_f_user"))
-    joined = stored.join(fresh, cond, "full_outer")
-    has_fresh = F.col("_f").isNotNull()
-    views = F.coalesce("_f_views", "_s_views", F.lit(0)).cast("long")
-    average = F.when(has_fresh, F.col("_f_avg")).otherwise(F.col("_s_avg"))
-    score, _ = score_columns(F.col("views"), F.col("average_views"))
-    return (
-        joined.select(
-            F.when(F.col("_s").isNotNull(), F.col("_s_user")).otherwise(F.col("_f_user")).alias("username"),
-            F.coalesce("_s_id", "_f_id").alias("message_id"),
-            views.alias("views"), average.alias("average_views"), F.col("_s_label").alias("label"))
-        .withColumn("score", score)
-        .select("username", "message_id", "views", "average_views", "score", "label")
-    )
+    newest = fresh.select(F.col("channel_username").alias("_f_user"), F.col("message_id").alias("_f_id"),
+                          F.col("views").alias("_f_views"), F.col("average_views").alias("_f_average"))
+    known = stored_part(archive).join(
+        newest, (F.col("message_id") == F.col("_f_id")) & F.col("username").eqNullSafe(F.col("_f_user")), "left")
+    known = known.withColumns({
+        "views": F.coalesce("_f_views", "views"),
+        "average_views": F.when(F.col("_f_id").isNotNull(), F.col("_f_average")).otherwise(F.col("average_views"))})
+    score, difference = score_columns(F.col("views"), F.col("average_views"))
+    known = known.withColumns({"score": score, "average_difference": difference}).drop(*newest.columns)
+    return normalise_types(known.unionByName(new_part(fresh, archive, directory), allowMissingColumns=True))

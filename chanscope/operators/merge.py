@@ -69,9 +69,9 @@ def carry_labels(batch: DataFrame, archive: DataFrame) -> DataFrame:
 
 
 def latest_per_fetch_key(rows: DataFrame) -> DataFrame:
-    """Per fetched key the row with the latest fetch, then larger views."""
+    """Per fetched key the row with the latest fetch, then larger views, then the lower channel id."""
     return pick_one_per_key(rows, FETCH_KEY, [
-        F.col("fetch_run_id").desc(), F.col("fetched_at").desc(), F.col("views").desc_nulls_last()])
+        F.col("fetch_run_id").desc(), F.col("fetched_at").desc(), F.col("views").desc_nulls_last(), F.col("channel_id")])
 
 
 def keyed_update(archive: DataFrame, batch: DataFrame) -> DataFrame:

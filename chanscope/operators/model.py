@@ -69,17 +69,16 @@ def train(features: DataFrame, label_col: str = "label", max_iter: int = MAX_ITE
     """Fit the logistic regression on labelled feature rows (label 0/1).
 
     Every optimiser step is one Spark job over the training rows, so the rows
-    are cached for the duration of the fit, packed into partitions of about
+    are cached for the duration of the fit and then read in partitions of about
     ``ROWS_PER_PARTITION`` rows (many tiny partitions make every step slow).
     """
-    rows = features.select(F.col(label_col).cast("double").alias("label"), "features")
+    rows = features.select(F.col(label_col).cast("double").alias("label"), "features").cache()
     n = rows.count()
-    rows = rows.coalesce(max(1, math.ceil(n / ROWS_PER_PARTITION))).cache()
     try:
         lr = LogisticRegression(maxIter=max_iter, tol=tol, regParam=1.0 / max(n, 1), elasticNetParam=0.0,
                                 standardization=False, fitIntercept=True, featuresCol="features",
                                 labelCol="label")
-        return lr.fit(rows)
+        return lr.fit(rows.coalesce(max(1, math.ceil(n / ROWS_PER_PARTITION))))
     finally:
         rows.unpersist()
 
@@ -91,3 +90,24 @@ def predict(model: LogisticRegressionModel, features: DataFrame) -> DataFrame:
     return scored.withColumn("probability", prob).withColumn(
         "label_predicted", (F.col("probability") > 0.5).cast("int")) \
         .drop("rawPrediction", "prediction", "features")
+
+
+@dataclass
+class RelevanceModel:
+    """The fitted regression with the text features it was fitted on."""
+
+    features: TextFeatures
+    regression: LogisticRegressionModel
+
+    def predict(self, docs: DataFrame) -> DataFrame:
+        """``docs`` with ``probability`` and ``label_predicted`` from their ``message_text``."""
+        return predict(self.regression, self.features.transform(docs))
+
+    def save(self, path: str) -> str:
+        PipelineModel(stages=[*self.features.pipeline().stages, self.regression]).write().save(path)
+        return path
+
+    @classmethod
+    def load(cls, path: str) -> RelevanceModel:
+        counts, scaled, _, regression = PipelineModel.load(path).stages
+        return cls(TextFeatures(list(counts.vocabulary), [float(x) for x in scaled.getScalingVec()]), regression)

@@ -1,9 +1,6 @@
 """Text features of the relevance model: tokens, stop words, lemmas, vocabulary, TF-IDF.
 
-Stop words and lemmas come from lookup tables. A lookup table small enough
-(its row count is checked) is turned into one array/map value by a scalar
-subquery and applied inside each row, with no shuffle; a larger one is joined
-on exploded tokens instead.
+Stop words and lemmas come from lookup tables, which are joined with the single tokens.
 """
 
 from __future__ import annotations
@@ -12,11 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chanscope.functions.text import clean_text, split_tokens
+from chanscope.session import scratch_dir
+from chanscope.sinks.files import write_parquet
 
 VOCABULARY_SIZE = 5000
 MIN_TERM_LENGTH = 2
-# Largest lookup table applied as an in-row value; larger ones are joined.
-MAX_INLINE_LOOKUP = 200_000
 
 
 def cleaned_texts(docs: DataFrame, id_col: str = "archive_row", text_col: str = "message_text") -> DataFrame:
@@ -27,53 +24,48 @@ def tokenised(docs: DataFrame, id_col: str = "archive_row", text_col: str = "mes
     return docs.select(id_col, split_tokens(clean_text(text_col)).alias("tokens"))
 
 
-def _rebuild_lists(exploded: DataFrame, id_col: str, out: str, ids: DataFrame) -> DataFrame:
-    """Re-collect (id, pos, token) rows into ordered lists; ids without tokens get []."""
-    lists = exploded.groupBy(id_col).agg(F.sort_array(F.collect_list(F.struct("pos", "tok"))).alias("_l"))
-    return ids.join(lists, id_col, "left").select(
-        id_col, F.coalesce(F.transform("_l", lambda s: s["tok"]), F.array().cast("array<string>")).alias(out))
+def _looked_up(tokens: DataFrame, lookup: DataFrame, key: Column, word: Column, id_col: str, col: str,
+               out: str) -> DataFrame:
+    """Lists of tokens with ``word`` in place of each token after a left join on ``key``; NULL words are left out.
+
+    Lists without tokens stay as empty lists.
+    """
+    placed = tokens.select(id_col, F.posexplode_outer(col).alias("_pos", "_token"))
+    joined = placed.join(lookup, key, "left").withColumn("_word", word)
+    kept = F.collect_list(F.when(F.col("_word").isNotNull(), F.struct("_pos", "_word")))
+    return joined.groupBy(id_col).agg(F.transform(F.array_sort(kept), lambda s: s["_word"]).alias(out))
 
 
 def without_stop_words(tokens: DataFrame, stop_terms: DataFrame, id_col: str = "archive_row",
                        col: str = "tokens") -> DataFrame:
     """Tokens with every stop term removed (both sides lower-cased), order and repeats kept."""
-    stops = stop_terms.select(F.lower("term").alias("term")).distinct()
-    if stops.count() <= MAX_INLINE_LOOKUP:
-        stop_list = stops.agg(F.collect_list("term")).scalar()
-        return tokens.withColumn("_stops", stop_list).select(
-            id_col, F.filter(col, lambda t: ~F.array_contains(F.col("_stops"), F.lower(t))).alias(col))
-    exploded = tokens.select(id_col, F.posexplode(col).alias("pos", "tok"))
-    kept = exploded.join(stops, F.lower(exploded["tok"]) == stops["term"], "left_anti")
-    return _rebuild_lists(kept, id_col, col, tokens.select(id_col))
+    stops = stop_terms.select(F.lower("term").alias("_stop")).distinct()
+    return _looked_up(tokens, stops, F.lower("_token") == F.col("_stop"),
+                      F.when(F.col("_stop").isNull(), F.col("_token")), id_col, col, col)
 
 
 def lemmatised(tokens: DataFrame, lemma_forms: DataFrame, id_col: str = "archive_row",
                col: str = "tokens", out: str = "lemmas") -> DataFrame:
     """Each token that is a known word form replaced by its lemma; length and order kept."""
-    if lemma_forms.count() <= MAX_INLINE_LOOKUP:
-        lemma_map = lemma_forms.agg(F.map_from_entries(F.collect_list(F.struct("word", "lemma")))).scalar()
-        return tokens.withColumn("_lemmas", lemma_map).select(id_col, F.transform(
-            col, lambda t: F.coalesce(F.try_element_at(F.col("_lemmas"), t), t)).alias(out))
-    exploded = tokens.select(id_col, F.posexplode(col).alias("pos", "tok"))
-    forms = lemma_forms.select(F.col("word").alias("_w"), F.col("lemma").alias("_lemma"))
-    mapped = exploded.join(forms, exploded["tok"] == forms["_w"], "left") \
-        .select(id_col, "pos", F.coalesce("_lemma", "tok").alias("tok"))
-    return _rebuild_lists(mapped, id_col, out, tokens.select(id_col))
+    forms = lemma_forms.groupBy(F.col("word").alias("_form")).agg(F.min("lemma").alias("_lemma"))
+    return _looked_up(tokens, forms, F.col("_token") == F.col("_form"), F.coalesce("_lemma", "_token"),
+                      id_col, col, out)
 
 
 def term_frequencies(docs: DataFrame, id_col: str = "archive_row", text_col: str = "message_text") -> DataFrame:
     """(id, term, tf) for every term of 2+ characters.
 
-    Documents are hash-partitioned by id once, into the configured number of
-    shuffle partitions and before cleaning, so the regex work runs in parallel
-    however the input files are split; the per-document count and the later
-    per-document norm both reuse that partitioning.
+    Texts are cleaned where they are read, and only counted terms travel. The outer form of ``explode`` keeps
+    the optimizer from adding a filter that would clean every text a second time.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tokens = docs.select(id_col, text_col).repartition(parts, id_col) \
-        .select(id_col, split_tokens(clean_text(text_col)).alias("tokens"))
-    terms = tokens.select(id_col, F.explode("tokens").alias("term")).filter(F.length("term") >= MIN_TERM_LENGTH)
-    return terms.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf"))
+    terms = docs.select(id_col, F.explode_outer(split_tokens(clean_text(text_col))).alias("term"))
+    return terms.filter(F.length("term") >= MIN_TERM_LENGTH).groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf"))
+
+
+def saved_term_frequencies(docs: DataFrame, **columns: str) -> DataFrame:
+    """``term_frequencies`` written to the shared checkpoint folder, for jobs that read them several times."""
+    spark = docs.sparkSession
+    return spark.read.parquet(write_parquet(term_frequencies(docs, **columns), scratch_dir(spark, "terms")))
 
 
 def vocabulary(tf: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:

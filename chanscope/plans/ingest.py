@@ -15,8 +15,8 @@ from chanscope.operators.archive import first_row_per_key
 from chanscope.operators.scoring import daily_average, score_columns
 from chanscope.plans import expected_sql as _sql
 from chanscope.session import scratch_dir
-from chanscope.sinks.files import new_version_path, write_csv, write_json_lines, write_parquet
-from chanscope.sources.tables import read_table
+from chanscope.sinks.files import write_csv, write_json_lines, write_version
+from chanscope.sources.tables import STORED_TABLE, read_table
 
 
 def _tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -59,31 +59,36 @@ def dedupe_keep_first(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """All fetched snapshots merged into the stored table (views and score refreshed)."""
-    archive, fetched = _tables(spark, root, "message_archive", "fetched_messages")
-    return ing.upsert_snapshots(archive, fetched)
+    """All fetched snapshots merged into the stored table (views and score refreshed), written as a new version."""
+    archive, fetched, directory = _tables(spark, root, STORED_TABLE, "fetched_messages", "channel_directory")
+    version = write_version(ing.upsert_snapshots(archive, fetched, directory), scratch_dir(spark, "upsert"))
+    return read_table(spark, version, STORED_TABLE).select(
+        "username", "message_id", "views", "average_views", "score", "label")
 
 
 @dataclass
 class IngestResult:
-    """Where an ingest run wrote its outputs."""
+    """Where an ingest run wrote its outputs. ``version`` is a folder of tables that holds the merged one."""
 
-    table: str
+    version: str
     csv: str
     json: str
     counts: DataFrame
 
 
-def run_ingest(spark: SparkSession, root: str, out_root: str, run: int | None = None) -> IngestResult:
+def run_ingest(spark: SparkSession, root: str, out_root: str, run: int | None = None,
+               stored: str | None = None) -> IngestResult:
     """Ingest one fetch run: merge it into the stored table, write the merged
     table as a new version plus CSV and JSON-lines exports, and count stored
-    versus new messages per channel."""
-    archive, fetched, directory = _tables(spark, root, "message_archive", "fetched_messages",
-                                          "channel_directory")
+    versus new messages per channel.
+
+    ``stored`` is the version to build on, as returned by an earlier run; without it the table in ``root``.
+    """
+    fetched, directory = _tables(spark, root, "fetched_messages", "channel_directory")
+    archive = read_table(spark, stored or root, STORED_TABLE)
     batch = mg.run_rows(fetched, run)
-    version = new_version_path(f"{out_root}/messages")
-    write_parquet(ing.merge_run(archive, batch, directory), version)
-    merged = spark.read.parquet(version)
+    version = write_version(ing.merge_run(archive, batch, directory), f"{out_root}/messages")
+    merged = read_table(spark, version, STORED_TABLE)
     csv_path = write_csv(merged, f"{version}-export/csv")
     json_path = write_json_lines(merged, f"{version}-export/json")
     counts = mg.ingest_counts(batch.filter(F.col("date_sent").isNotNull()).dropDuplicates(), archive)
@@ -94,7 +99,7 @@ def run_ingest(spark: SparkSession, root: str, out_root: str, run: int | None =
 def ingest_run(spark: SparkSession, root: str, run: int | None = None) -> DataFrame:
     """Run an ingest into a fresh folder and return the new table version."""
     result = run_ingest(spark, root, scratch_dir(spark, "ingest"), run)
-    return spark.read.parquet(result.table).select(
+    return read_table(spark, result.version, STORED_TABLE).select(
         "username", "message_id", "channel_id", "date_sent", "views", "average_views", "score",
         "label", "source")
 

@@ -11,7 +11,7 @@ from chanscope.functions.values import channel_title, label_value
 from chanscope.operators import labels as lb
 from chanscope.plans import expected_sql as _sql
 from chanscope.session import scratch_dir
-from chanscope.sinks.files import new_version_path, write_csv, write_parquet
+from chanscope.sinks.files import write_csv, write_version
 from chanscope.sinks.targets import write_all
 from chanscope.sources.tables import read_table
 
@@ -35,22 +35,24 @@ def latest_label(spark: SparkSession, root: str) -> DataFrame:
         "username", "message_id", "label", "labelled_at", "event_id", "events", "conflicting")
 
 
-def labelled_table(spark: SparkSession, root: str) -> DataFrame:
-    return lb.apply_labels(_archive(spark, root), _events(spark, root))
+def write_labelled_version(spark: SparkSession, root: str, out_root: str, stored: str | None = None) -> str:
+    """Apply the label events of ``root`` to the stored table (of the version ``stored``, if given) and write it
+    as a new version, whose folder is returned; events that match no message are written beside it."""
+    archive = _archive(spark, stored or root).drop("label_event", "labelled_at")
+    version = write_version(lb.apply_labels(archive, _events(spark, root)), f"{out_root}/messages")
+    write_csv(unmatched_label_events(spark, root, stored), f"{version}-unmatched")
+    return version
 
 
 def label_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Stored rows with label events applied, written as a new table version; the
-    events that matched no stored message are written beside it as a report."""
-    version = new_version_path(f"{scratch_dir(spark, 'labels')}/messages")
-    write_parquet(labelled_table(spark, root), version)
-    write_csv(unmatched_label_events(spark, root), f"{version}-unmatched")
-    return spark.read.parquet(version).select("archive_row", "message_id", "username", "label", "labelled_at")
+    """Stored rows with label events applied, written as a new table version."""
+    version = write_labelled_version(spark, root, scratch_dir(spark, "labels"))
+    return _archive(spark, version).select("archive_row", "message_id", "username", "label", "labelled_at")
 
 
-def unmatched_label_events(spark: SparkSession, root: str) -> DataFrame:
+def unmatched_label_events(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """Label events that refer to no stored message (reported, not applied)."""
-    matched = lb.match_requests(_events(spark, root), _archive(spark, root))
+    matched = lb.match_requests(_events(spark, root), _archive(spark, stored or root))
     return matched.filter(F.col("matched_rows") == 0).drop("matched_rows")
 
 

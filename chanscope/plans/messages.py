@@ -164,7 +164,46 @@ def channel_outperformers(spark: SparkSession, root: str, factor: float = 2.0) -
         (F.col("outperforming") / F.col("messages")).alias("outperforming_share"), "best_score", "mean_score")
 
 
+def view_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Share of their latest views that messages had at each age in whole days: when a score is settled.
+
+    Every fetch run's last look at a message counts once, except its newest one, which the others are compared with.
+    """
+    looks = pick_one_per_key(
+        fetched(spark, root).filter(F.col("date_sent").isNotNull() & F.col("views").isNotNull())
+        .select("channel_id", "message_id", "fetch_run_id", "fetched_at", "date_sent", "views"),
+        ("channel_id", "message_id", "fetch_run_id"),
+        [F.col("fetched_at").desc(), F.col("views").desc(), F.col("date_sent").desc()])
+    message = Window.partitionBy("channel_id", "message_id")
+    age = F.floor(F.timestamp_diff("MICROSECOND", F.col("date_sent"), F.col("fetched_at")) / F.lit(86_400_000_000))
+    return (
+        looks.withColumns({"_last_run": F.max("fetch_run_id").over(message),
+                           "_last_views": F.max_by("views", "fetch_run_id").over(message)})
+        .filter((F.col("fetch_run_id") < F.col("_last_run")) & (F.col("_last_views") > 0))
+        .groupBy(age.cast("int").alias("age_days"))
+        .agg(F.count(F.lit(1)).alias("snapshots"), F.avg(F.col("views") / F.col("_last_views")).alias("average_share"))
+    )
+
+
+def repost_flow(spark: SparkSession, root: str) -> DataFrame:
+    """Which channels forward whose posts, how many, and how well these do there (mean score)."""
+    flows = scored_messages(spark, root).filter(F.col("forwarded_from").isNotNull()) \
+        .groupBy(F.col("forwarded_from").alias("source_id"), "channel_id") \
+        .agg(F.count(F.lit(1)).alias("messages"), F.avg("score").alias("average_score"))
+    titles = read_table(spark, root, "channel_directory").groupBy(F.col("channel_id").alias("source_id")) \
+        .agg(F.max("title").alias("title"))
+    return flows.join(titles, "source_id", "left").select(
+        "source_id", "channel_id", channel_title("title").alias("source_title"), "messages", "average_score")
+
+
 # Expected results as DuckDB SQL over the same tables (default parameters).
+VIEW_GROWTH_SQL = (
+    "WITH s AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY channel_id, message_id, fetch_run_id ORDER BY "
+    "fetched_at DESC, views DESC, date_sent DESC) AS rn FROM fetched_messages WHERE date_sent IS NOT NULL AND views IS "
+    "NOT NULL) WHERE rn = 1), l AS (SELECT channel_id, message_id, max(fetch_run_id) AS run, arg_max(views, "
+    "fetch_run_id) AS last FROM s GROUP BY ALL) SELECT CAST(floor((epoch_us(fetched_at) - epoch_us(date_sent)) / "
+    "86400000000) AS INTEGER) AS age_days, count(*) AS snapshots, avg(views / last) AS average_share FROM s JOIN l "
+    "USING (channel_id, message_id) WHERE fetch_run_id < run AND last > 0 GROUP BY ALL")
 LATEST_SNAPSHOT_SQL = (
     "SELECT channel_id, message_id, fetch_run_id, date_sent, views, fetch_count, first_fetched_at FROM ("
     "SELECT *, row_number() OVER (PARTITION BY channel_id, message_id ORDER BY fetch_run_id DESC, fetched_at DESC, "
@@ -215,6 +254,11 @@ RECENT_PER_CHANNEL_SQL = (
     "row_number() OVER (PARTITION BY channel_id, message_id ORDER BY fetch_run_id DESC, fetched_at DESC, views DESC "
     "NULLS LAST) AS rn FROM fetched_messages WHERE date_sent >= TIMESTAMP '2025-03-25 00:00:00' AND date_sent < "
     "TIMESTAMP '2025-04-01 00:00:00') WHERE rn = 1)) WHERE rank <= 500")
+REPOST_FLOW_SQL = (
+    f"SELECT f.forwarded_from AS source_id, s.channel_id, {_channel('any_value(d.title)')} AS source_title, count(*) AS "
+    f"messages, avg(s.score) AS average_score FROM {_SCORED} s JOIN {_LATEST} f ON f.channel_id = s.channel_id AND "
+    f"f.message_id = s.message_id LEFT JOIN channel_directory d ON d.channel_id = f.forwarded_from "
+    f"WHERE f.forwarded_from IS NOT NULL GROUP BY ALL")
 CHANNEL_OUTPERFORMERS_SQL = (
     f"SELECT s.channel_id, {_channel('d.title')} AS title, count(*) AS messages, count(*) FILTER (WHERE s.score >= 2.0) "
     f"AS outperforming, count(*) FILTER (WHERE s.score >= 2.0) / count(*) AS outperforming_share, max(s.score) AS "

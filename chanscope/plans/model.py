@@ -5,19 +5,22 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chanscope.functions.values import label_value
 from chanscope.operators import metrics as mt
 from chanscope.operators.labels import fill_random_labels
-from chanscope.operators.model import TextFeatures, predict, split_part, train
+from chanscope.operators.merge import new_rows
+from chanscope.operators.model import RelevanceModel, TextFeatures, split_part, train
+from chanscope.operators.snapshot import latest_messages
 from chanscope.plans import expected_sql as _sql
 from chanscope.session import scratch_dir
-from chanscope.sinks.files import new_version_path, write_csv, write_parquet
+from chanscope.sinks.files import write_csv, write_parquet, write_version
 from chanscope.sources.tables import read_table
 
+PREDICTION = ("label_predicted", "probability")  # columns of a predicted version
+
 
 def _archive(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "message_archive")
@@ -29,59 +32,76 @@ def train_val_split(spark: SparkSession, root: str) -> DataFrame:
     return rows.filter(F.col("label").isNotNull()).withColumn("part", split_part())
 
 
-@dataclass
-class FittedModel:
-    features: TextFeatures
-    model: LogisticRegressionModel
-
+def labelled_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The stored table with labels as 0/1 or NULL and without earlier predictions."""
+    return _archive(spark, root).withColumn("label", label_value("label")).drop(*PREDICTION)
 
-def fit_relevance_model(archive: DataFrame, labels: DataFrame) -> FittedModel:
-    """Fit features on every stored row and the model on the 'train' part of ``labels``
-    (archive_row, label)."""
-    features = TextFeatures.fit(archive.select("archive_row", "message_text"))
-    training = labels.filter(split_part() == "train").join(archive.select("archive_row", "message_text"),
-                                                           "archive_row")
-    return FittedModel(features, train(features.transform(training)))
 
+def fit_relevance_model(messages: DataFrame) -> RelevanceModel:
+    """Fit features on every message and the regression on the labelled ones of the 'train' part."""
+    features = TextFeatures.fit(messages.select("archive_row", "message_text"))
+    training = messages.filter(F.col("label").isNotNull() & (split_part() == "train")).select("label", "message_text")
+    return RelevanceModel(features, train(features.transform(training)))
 
-def _fitted(spark: SparkSession, root: str) -> FittedModel:
-    return fit_relevance_model(_archive(spark, root), train_val_split(spark, root).select("archive_row", "label"))
 
+def save_relevance_model(spark: SparkSession, root: str, path: str | None = None) -> str:
+    """Fit the model on the stored table and save it with its vocabulary; returns the path for later predictions."""
+    return fit_relevance_model(labelled_messages(spark, root)).save(path or scratch_dir(spark, "relevance-model"))
 
-def train_relevance_model(spark: SparkSession, root: str) -> DataFrame:
-    """Coefficient of every vocabulary term plus the intercept (term NULL).
 
-    The fitted model is also saved under the shared checkpoint folder.
-    """
-    fitted = _fitted(spark, root)
-    fitted.model.write().overwrite().save(scratch_dir(spark, "relevance-model"))
-    weights = [(t, float(w)) for t, w in zip(fitted.features.terms, fitted.model.coefficients.toArray())]
-    weights.append((None, float(fitted.model.intercept)))
+def train_relevance_model(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Coefficient of every vocabulary term plus the intercept (term NULL) of a newly fitted and saved model."""
+    fitted = RelevanceModel.load(save_relevance_model(spark, root, path))
+    weights = [(t, float(w)) for t, w in zip(fitted.features.terms, fitted.regression.coefficients.toArray())]
+    weights.append((None, float(fitted.regression.intercept)))
     return spark.createDataFrame(weights, "term string, coefficient double")
 
 
-def _scored(spark: SparkSession, root: str, rows: DataFrame, fitted: FittedModel | None) -> DataFrame:
-    fitted = fitted or _fitted(spark, root)
-    return predict(fitted.model, fitted.features.transform(rows))
+def _model(spark: SparkSession, root: str, path: str | None) -> RelevanceModel:
+    return RelevanceModel.load(path or save_relevance_model(spark, root))
 
 
-def pseudo_label(spark: SparkSession, root: str, fitted: FittedModel | None = None) -> DataFrame:
-    """Labelled rows keep their label; unlabelled rows get the prediction of ``fitted``, or of a new model."""
-    archive = _archive(spark, root).withColumn("label", label_value("label"))
-    labelled = archive.filter(F.col("label").isNotNull()).select(
-        "archive_row", "label", F.lit(None).cast("int").alias("label_predicted"),
-        F.lit(None).cast("double").alias("probability"))
-    unlabelled = _scored(spark, root, archive.filter(F.col("label").isNull()), fitted).select(
-        "archive_row", "label", "label_predicted", "probability")
-    return labelled.unionByName(unlabelled)
+def write_predicted_version(messages: DataFrame, fitted: RelevanceModel, out_root: str) -> str:
+    """Write the stored table with all its columns and a prediction for every row without a label as a new
+    version; returns its folder."""
+    known = messages.filter(F.col("label").isNotNull())
+    predicted = fitted.predict(messages.filter(F.col("label").isNull()))
+    return write_version(known.unionByName(predicted, allowMissingColumns=True), f"{out_root}/messages")
 
 
-def hold_out_predictions(spark: SparkSession, root: str, fitted: FittedModel | None = None) -> DataFrame:
-    """Predictions of ``fitted``, or of a new model, for the validation rows."""
-    archive = _archive(spark, root).select("archive_row", "message_text")
-    val = train_val_split(spark, root).filter(F.col("part") == "validation").join(archive, "archive_row")
-    return _scored(spark, root, val, fitted).select(
-        "archive_row", F.col("label").alias("y_true"), "probability", F.col("label_predicted").alias("y_pred"))
+def pseudo_label(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Labelled rows keep their label; unlabelled rows get the prediction of the saved model, or of a new one.
+    The whole table is written as a new version."""
+    version = write_predicted_version(labelled_messages(spark, root), _model(spark, root, model_path),
+                                      scratch_dir(spark, "predictions"))
+    return _archive(spark, version).select("archive_row", "label", "label_predicted", "probability")
+
+
+def predict_new_messages(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Predictions of the saved model (or of a new one) for fetched messages that are not stored yet.
+
+    They are written with text, channel and views; the newest dated fetch of every message counts.
+    """
+    fresh = latest_messages(new_rows(read_table(spark, root, "fetched_messages"), _archive(spark, root)))
+    predicted = _model(spark, root, model_path).predict(
+        fresh.select("channel_id", "channel_username", "message_id", "date_sent", "message_text", "views"))
+    path = write_parquet(predicted, scratch_dir(spark, "new-messages"))
+    return spark.read.parquet(path).select("channel_id", "message_id", "probability", "label_predicted")
+
+
+def _hold_out(messages: DataFrame, fitted: RelevanceModel) -> DataFrame:
+    """Predictions for the labelled validation rows, written once for all metrics."""
+    rows = messages.filter(F.col("label").isNotNull() & (split_part() == "validation"))
+    spark = messages.sparkSession
+    return spark.read.parquet(write_parquet(
+        fitted.predict(rows.select("archive_row", "label", "message_text")).select(
+            "archive_row", F.col("label").alias("y_true"), "probability", F.col("label_predicted").alias("y_pred")),
+        scratch_dir(spark, "hold-out")))
+
+
+def hold_out_predictions(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Predictions of the saved model, or of a new one, for the validation rows."""
+    return _hold_out(labelled_messages(spark, root), _model(spark, root, model_path))
 
 
 def _report(pairs: DataFrame) -> DataFrame:
@@ -92,64 +112,54 @@ def _report(pairs: DataFrame) -> DataFrame:
         mt.average_precision(pairs, "y_pred").alias("ap_hard"))
 
 
-def model_report(spark: SparkSession, root: str) -> DataFrame:
+def model_report(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Hard-prediction metrics and areas of the model on the validation rows."""
-    pairs = hold_out_predictions(spark, root).select("y_true", F.col("probability").alias("score"), "y_pred")
-    return _report(pairs)
+    return _report(hold_out_predictions(spark, root, model_path).withColumnRenamed("probability", "score"))
+
+
+def write_evaluation(messages: DataFrame, fitted: RelevanceModel, path: str) -> str:
+    """Write metrics, confusion matrix, ROC and precision-recall points of the validation rows under ``path``."""
+    pairs = _hold_out(messages, fitted).withColumnRenamed("probability", "score")
+    write_csv(mt.roc_curve(pairs), f"{path}/roc")
+    write_csv(mt.pr_curve(pairs), f"{path}/pr")
+    write_csv(mt.confusion_matrix(pairs), f"{path}/confusion")
+    write_csv(_report(pairs), f"{path}/report")
+    return path
 
 
 @dataclass
 class ModelRun:
-    table: str
-    curves: str
-    report: DataFrame
+    """Where a model run wrote the updated table (a folder of tables), the model and its evaluation."""
+
+    version: str
+    model: str
+    evaluation: str
 
 
 def run_relevance_model(spark: SparkSession, root: str, out_root: str) -> ModelRun:
-    """Train, predict the unlabelled rows, write the updated table, and write the
-    hold-out report with ROC and precision-recall points."""
-    version = new_version_path(f"{out_root}/messages")
-    fitted = _fitted(spark, root)
-    write_parquet(pseudo_label(spark, root, fitted), version)
-    predictions = write_parquet(hold_out_predictions(spark, root, fitted), f"{version}-validation")
-    pairs = spark.read.parquet(predictions).select("y_true", F.col("probability").alias("score"), "y_pred")
-    curves = f"{version}-curves"
-    write_csv(mt.roc_curve(pairs), f"{curves}/roc")
-    write_csv(mt.pr_curve(pairs), f"{curves}/pr")
-    write_csv(mt.confusion_matrix(pairs), f"{curves}/confusion")
-    report = _report(pairs)
-    write_csv(report, f"{curves}/report")
-    return ModelRun(version, curves, report)
+    """Train, predict the unlabelled rows, write the updated table, and write the hold-out evaluation."""
+    messages = labelled_messages(spark, root)
+    fitted = fit_relevance_model(messages)
+    version = write_predicted_version(messages, fitted, out_root)
+    return ModelRun(version, fitted.save(f"{version}-model"),
+                    write_evaluation(messages, fitted, f"{version}-evaluation"))
 
 
 def relevance_model_run(spark: SparkSession, root: str) -> DataFrame:
     """Full model run into a fresh folder; returns the predictions of the unlabelled rows."""
     run = run_relevance_model(spark, root, scratch_dir(spark, "model-run"))
-    archive = _archive(spark, root).select("archive_row", "message_id", "username")
-    predicted = spark.read.parquet(run.table).filter(F.col("label").isNull())
-    return predicted.join(archive, "archive_row").select(
-        "archive_row", "message_id", "username", F.col("label_predicted").cast("int"))
+    return _archive(spark, run.version).filter(F.col("label").isNull()).select(
+        "archive_row", "message_id", "username", "label_predicted")
 
 
 def random_label_baseline_run(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    """Chance baseline: random labels at the observed rate, written as a table, and the
-    same text model trained and evaluated on them (report written beside it)."""
-    archive = _archive(spark, root)
-    filled = fill_random_labels(archive.select("archive_row", label_value("label").alias("label")), seed)
-    out = scratch_dir(spark, "random-baseline")
-    version = new_version_path(f"{out}/messages")
-    write_parquet(filled, version)
-    table = spark.read.parquet(version)
-    fitted = fit_relevance_model(archive, table.select("archive_row", "label"))
-    val = table.filter(split_part() == "validation").join(archive.select("archive_row", "message_text"),
-                                                          "archive_row")
-    scored = predict(fitted.model, fitted.features.transform(val))
-    predictions = write_parquet(scored.select(F.col("label").alias("y_true"), F.col("probability").alias("score"),
-                                              F.col("label_predicted").alias("y_pred")), f"{version}-validation")
-    pairs = spark.read.parquet(predictions)
-    write_csv(_report(pairs), f"{version}-report")
-    write_csv(mt.confusion_matrix(pairs), f"{version}-confusion")
-    return table.select("archive_row", "label", "filled")
+    """Chance baseline: random labels at the observed rate, written as a table version, and the
+    same text model trained and evaluated on them (evaluation written beside it)."""
+    filled = fill_random_labels(labelled_messages(spark, root), seed)
+    version = write_version(filled, f"{scratch_dir(spark, 'random-baseline')}/messages")
+    messages = _archive(spark, version)
+    write_evaluation(messages, fit_relevance_model(messages), f"{version}-evaluation")
+    return messages.select("archive_row", "label", "filled")
 
 
 # Expected result as DuckDB SQL over the same tables.

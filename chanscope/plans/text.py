@@ -44,7 +44,7 @@ def vocabulary_top(spark: SparkSession, root: str, size: int = tx.VOCABULARY_SIZ
 def tfidf(spark: SparkSession, root: str, size: int = tx.VOCABULARY_SIZE) -> DataFrame:
     """TF-IDF weights of every stored message over the vocabulary, long form."""
     docs = _archive(spark, root)
-    tf = tx.term_frequencies(docs)
+    tf = tx.saved_term_frequencies(docs)
     n_docs = docs.agg(F.count(F.lit(1))).scalar()
     return tx.tfidf(tf, tx.vocabulary(tf, size), n_docs).select("archive_row", "term", "tf", "weight")
 

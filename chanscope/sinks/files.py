@@ -3,8 +3,9 @@
 Timestamps without zone are written as wall-clock text with microseconds, so a
 round trip is exact. CSV doubles quotes, keeps line breaks inside quoted
 values and keeps surrounding white space. NULL is written as the marker
-``\\N`` and the empty string as ``""``, so both stay distinct when read back
-(a text value of exactly ``\\N`` reads back as NULL).
+``\\N`` and the empty string as ``""``, so both stay distinct when read back.
+Text that starts with a backslash gets one more, which the reader takes off
+again, so that no text is mistaken for the marker.
 """
 
 from __future__ import annotations
@@ -14,6 +15,9 @@ import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from chanscope.sources.tables import STORED_TABLE, table_path
 
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # Opaque objects of a raw message that never go to a text export.
@@ -40,7 +44,20 @@ def new_version_path(table_root: str) -> str:
     return f"{table_root.rstrip('/')}/version={stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def write_version(df: DataFrame, table_root: str) -> str:
+    """Write ``df`` as a new version of the stored message table and return the version's folder.
+
+    That folder is a folder of tables like any other: every job that reads the stored table takes it.
+    """
+    version = new_version_path(table_root)
+    write_parquet(df, table_path(version, STORED_TABLE))
+    return version
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
+    text = {f.name: F.col(f"`{f.name}`") for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+    df = df.withColumns({name: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c)
+                         for name, c in text.items()})
     df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
     return path
 
@@ -70,21 +87,20 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partiti
     return path
 
 
-def write_messages_document(df: DataFrame, path: str, max_rows: int = 100_000) -> str:
-    """One ``{"messages": [...]}`` document, for small outputs only.
+def write_messages_documents(df: DataFrame, path: str, rows_per_document: int = 20_000) -> str:
+    """``{"messages": [...]}`` documents of about ``rows_per_document`` records each, one per file.
 
-    A document is a single file written by a single task, so the row count is
-    checked first and a larger table is refused (write JSON lines instead).
+    One task holds one document at a time, so a table of any size can be written.
     """
-    rows = df.count()
-    if rows > max_rows:
-        raise ValueError(f"{rows} rows are too many for one document (limit {max_rows}); "
-                         "write JSON lines instead")
-    records = df.drop(*OPAQUE_COLUMNS).select(
-        F.to_json(F.struct(*df.drop(*OPAQUE_COLUMNS).columns), JSON_OPTIONS).alias("r"))
-    doc = records.coalesce(1).agg(
-        F.concat(F.lit('{"messages": ['), F.concat_ws(",", F.collect_list("r")), F.lit("]}")).alias("value"))
-    doc.write.mode("errorifexists").text(path)
+    records = df.drop(*OPAQUE_COLUMNS)
+    documents = max(1, -(-records.count() // rows_per_document))
+    (
+        records.select(F.to_json(F.struct(*records.columns), JSON_OPTIONS).alias("record"),
+                       F.pmod(F.monotonically_increasing_id(), F.lit(documents)).alias("document"))
+        .groupBy("document").agg(F.concat(F.lit('{"messages": ['), F.concat_ws(",", F.collect_list("record")),
+                                          F.lit("]}")).alias("value"))
+        .repartition(documents, "document").select("value").write.mode("errorifexists").text(path)
+    )
     return path
 
 

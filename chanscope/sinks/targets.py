@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from chanscope.sinks.files import write
+from chanscope.session import scratch_dir
+from chanscope.sinks.files import write, write_parquet
 
 
 @dataclass
@@ -21,18 +21,15 @@ class TargetStatus:
 def write_all(df: DataFrame, targets: list[str], fmt: str = "csv") -> list[TargetStatus]:
     """Write ``df`` to every target; a failing target is reported, not fatal.
 
-    The result is persisted (memory and disk) for the duration of the writes,
-    so it is computed once however many targets there are.
+    The result is first written to the shared checkpoint folder, so it is computed
+    once however many targets there are, and every target gets the same rows.
     """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = df.sparkSession.read.parquet(write_parquet(df, scratch_dir(df.sparkSession, "export")))
     statuses = []
-    try:
-        for target in targets:
-            try:
-                write(cached, target, fmt)
-                statuses.append(TargetStatus(target, fmt, True, None))
-            except Exception as exc:  # a target may be unreachable; the others still get the data
-                statuses.append(TargetStatus(target, fmt, False, f"{type(exc).__name__}: {exc}"[:500]))
-    finally:
-        cached.unpersist()
+    for target in targets:
+        try:
+            write(rows, target, fmt)
+            statuses.append(TargetStatus(target, fmt, True, None))
+        except Exception as exc:  # a target may be unreachable; the others still get the data
+            statuses.append(TargetStatus(target, fmt, False, f"{type(exc).__name__}: {exc}"[:500]))
     return statuses

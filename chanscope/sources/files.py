@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import logging
+
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,6 +15,10 @@ from chanscope.schema import DOCUMENT, DOCUMENT_COLUMNS, STORED_CSV
 from chanscope.sinks.files import CSV_OPTIONS, JSON_OPTIONS
 
 
+LOG = logging.getLogger(__name__)
+MAX_TEXT = 2**31 - 1  # longest text that Spark holds
+
+
 def read_messages_json(spark: SparkSession, path: str) -> DataFrame:
     """Message documents ``{"messages": [record, ...]}`` as a typed message table.
 
@@ -28,7 +36,7 @@ def read_messages_json(spark: SparkSession, path: str) -> DataFrame:
 
 def read_stored_csv(spark: SparkSession, path: str, schema: T.StructType = STORED_CSV) -> DataFrame:
     """The stored table's CSV files as written (text columns as text)."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "PERMISSIVE").csv(path)
+    return read_csv(spark, path, schema)
 
 
 def typed_messages(raw: DataFrame) -> DataFrame:
@@ -49,27 +57,46 @@ def read_messages_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    """CSV with a declared schema. The backslash that the writer puts before text starting with one is taken off."""
+    rows = spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    text = {f.name: F.col(f"`{f.name}`") for f in schema.fields if isinstance(f.dataType, T.StringType)}
+    return rows.withColumns({name: F.when(c.startswith("\\\\"), F.substring(c, 2, MAX_TEXT)).otherwise(c)
+                             for name, c in text.items()})
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).options(**JSON_OPTIONS).json(path)
 
 
-def read_messages_or_empty(spark: SparkSession, candidates: list[str]) -> tuple[DataFrame, str | None]:
-    """Rows of the first candidate location whose stored CSV reads, else an empty
-    table with the same columns and types; also returns the location used
-    (``None`` for the empty table). Titles are normalised ('Desconocido').
+def read_location(spark: SparkSession, location: str) -> DataFrame:
+    """Messages of a location in its own format, with the columns of ``typed_messages``.
 
-    A location counts as readable when its files exist and parse; the check
-    lists the files and reads one row, not the data.
+    Files named ``.csv`` must have the stored table's columns in their header, in any order; all others must
+    be message documents. A location without files or with neither is a ``ValueError``.
     """
+    names = spark.read.text(location).inputFiles()
+    empty = typed_messages(spark.createDataFrame([], STORED_CSV))
+    if not names:
+        raise ValueError(f"no files in {location}")
+    if all(name.lower().endswith(".csv") for name in names):
+        header = spark.read.option("header", "true").csv(location).columns
+        if sorted(header) != sorted(STORED_CSV.names):
+            raise ValueError(f"{location} has other columns: {header}")
+        return typed_messages(read_stored_csv(spark, location, T.StructType([STORED_CSV[c] for c in header])))
+    documents = spark.read.schema(DOCUMENT).option("multiLine", "true").json(location)
+    if documents.where(F.col("messages").isNotNull()).isEmpty():
+        raise ValueError(f"no message documents in {location}")
+    return empty.unionByName(read_messages_json(spark, location), allowMissingColumns=True)
+
+
+def read_messages_or_empty(spark: SparkSession, candidates: list[str]) -> tuple[DataFrame, str | None]:
+    """Rows of the first candidate location that holds messages, else an empty table with the same columns
+    and types; also returns the location used (``None`` for the empty table). Titles are normalised
+    ('Desconocido')."""
     for location in candidates:
         try:
-            df = read_messages_csv(spark, location)
-            df.limit(1).collect()
-        except Exception:  # missing or unreadable location: try the next one
-            continue
-        return df.withColumn("title", channel_title("title")), location
+            return read_location(spark, location).withColumn("title", channel_title("title")), location
+        except (ValueError, PySparkException, Py4JError) as error:  # missing, unreachable or no messages
+            LOG.info("%s skipped: %s", location, error)
     empty = typed_messages(spark.createDataFrame([], STORED_CSV))
     return empty.withColumn("title", channel_title("title")), None

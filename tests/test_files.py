@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from chanscope.plans import search
 from chanscope.schema import FETCHED_TEXT, STORED_CSV
-from chanscope.sinks.files import write, write_csv, write_messages_document
+from chanscope.sinks.files import write, write_csv, write_messages_documents
 from chanscope.sinks.targets import write_all
 from chanscope.sources.files import read_csv, read_messages_json, read_messages_or_empty
 from chanscope.sources.listing import pick_messages_file
 
 # Made-up message rows for the tests: quotes, commas, line breaks, tabs, Unicode, '' and NULL.
-TEXTS = ['a "quoted", text\nwith a break', "", None, "\ttab  ", "émoji 🔴 кириллица", "\\ backslash"]
+TEXTS = ['a "quoted", text\nwith a break', "", None, "\ttab  ", "émoji 🔴 кириллица", "\\ backslash", "\\N", "\\\\N"]
 
 
 def fetched_rows(spark):
@@ -48,7 +48,15 @@ def test_first_readable_location_or_empty(spark, tmp_path):
     df, used = read_messages_or_empty(spark, [str(tmp_path / "a"), str(tmp_path / "b")])
     row = df.first()
     assert used.endswith("/b") and row.title == "Desconocido" and row.date_sent is None and row.label == 1
-    empty, none = read_messages_or_empty(spark, [str(tmp_path / "missing")])
+    (tmp_path / "nothing").mkdir()
+    (tmp_path / "junk.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "junk.json").write_text('{"other": 1}')
+    (tmp_path / "good.json").write_text('{"messages": [{"Message ID": 4, "Title": "T"}]}')
+    skipped = [str(tmp_path / name) for name in ("nothing", "junk.csv", "junk.json")]
+    found, used = read_messages_or_empty(spark, [*skipped, str(tmp_path / "good.json"), str(tmp_path / "b")])
+    assert used.endswith("good.json") and [(r.message_id, r.title) for r in found.collect()] == [(4, "T")]
+    assert found.schema == df.schema
+    empty, none = read_messages_or_empty(spark, [str(tmp_path / "missing"), *skipped])
     assert none is None and empty.count() == 0 and empty.schema == df.schema
 
 
@@ -58,12 +66,11 @@ def test_message_document_round_trip(spark, tmp_path):
          (2, None, None, None, "bad", None, "NaN", None, None, None, None)],
         "`Message ID` long, Username string, Title string, `Message Text` string, `Date Sent` string, "
         "Views long, Score string, Label string, URL string, Embed string, `Media Type` string")
-    path = write_messages_document(records, str(tmp_path / "doc"))
+    path = write_messages_documents(records, str(tmp_path / "doc"), rows_per_document=1)
     rows = {r.message_id: r for r in read_messages_json(spark, path).collect()}
     assert rows[1].date_sent == dt.datetime(2025, 1, 1, 10) and rows[1].score == 1.5 and rows[1].label == 1
     assert rows[2].username is None and rows[2].score is None and rows[2].date_sent is None
-    with pytest.raises(ValueError):
-        write_messages_document(records, str(tmp_path / "doc2"), max_rows=1)
+    assert len(spark.read.text(path).inputFiles()) == 2
 
 
 def test_pick_messages_file(spark):

@@ -17,6 +17,8 @@ CASES = [
     ("channel_enrich", messages.CHANNEL_ENRICH_SQL),
     ("message_records", messages.MESSAGE_RECORDS_SQL),
     ("recent_per_channel", messages.RECENT_PER_CHANNEL_SQL),
+    ("view_growth", messages.VIEW_GROWTH_SQL),
+    ("repost_flow", messages.REPOST_FLOW_SQL),
 ]
 
 

@@ -4,7 +4,9 @@ method on the same features), and the split's repeatability."""
 import numpy as np
 from pyspark.sql import functions as F
 
+from chanscope.operators.model import RelevanceModel
 from chanscope.plans import model as model_jobs
+from chanscope.sources.tables import STORED_TABLE, read_table
 
 
 def exact_minimiser(X, y):
@@ -31,18 +33,19 @@ def objective(w, X, y):
 
 
 def test_fit_matches_exact_minimiser_and_predictions_agree(spark, sf001):
-    fitted = model_jobs._fitted(spark, sf001)
+    path = model_jobs.save_relevance_model(spark, sf001)
+    fitted = RelevanceModel.load(path)
     archive = model_jobs._archive(spark, sf001).select("archive_row", "message_text")
     train = model_jobs.train_val_split(spark, sf001).filter("part = 'train'").join(archive, "archive_row")
     rows = fitted.features.transform(train).select("label", "features").collect()
     X = np.array([r.features.toArray() for r in rows])
     y = np.array([1.0 if r.label == 1 else -1.0 for r in rows])
     exact = exact_minimiser(X, y)
-    got = np.concatenate([fitted.model.coefficients.toArray(), [fitted.model.intercept]])
+    got = np.concatenate([fitted.regression.coefficients.toArray(), [fitted.regression.intercept]])
     assert (objective(got, X, y) - objective(exact, X, y)) / objective(exact, X, y) < 1e-6
     assert np.all((np.abs(got - exact) <= 1e-3) | (np.abs(got - exact) <= 0.01 * np.abs(exact)))
 
-    unlabelled = model_jobs.pseudo_label(spark, sf001).filter(F.col("label").isNull())
+    unlabelled = model_jobs.pseudo_label(spark, sf001, path).filter(F.col("label").isNull())
     scored = unlabelled.join(archive, "archive_row").collect()
     feats = fitted.features.transform(spark.createDataFrame(
         [(r.archive_row, r.message_text) for r in scored], "archive_row long, message_text string")).collect()
@@ -55,6 +58,26 @@ def test_fit_matches_exact_minimiser_and_predictions_agree(spark, sf001):
         agree += int((p > 0.5) == (r.label_predicted == 1))
     assert agree >= 0.99 * len(scored)
 
+    held_out = model_jobs.hold_out_predictions(spark, sf001, path).collect()
+    parts = {r.archive_row: r for r in model_jobs.train_val_split(spark, sf001).collect()}
+    assert {r.archive_row for r in held_out} == {k for k, r in parts.items() if r.part == "validation"}
+    report = model_jobs.model_report(spark, sf001, path).first()
+    assert report.n == len(held_out)
+    assert abs(report.accuracy - np.mean([r.y_true == r.y_pred for r in held_out])) < 1e-9
+
+    new = model_jobs.predict_new_messages(spark, sf001, path)
+    assert new.count() == new.select("channel_id", "message_id").distinct().count() > 0
+    assert new.filter("probability IS NULL OR (probability > 0.5) != (label_predicted = 1)").count() == 0
+
+
+def test_model_run_and_baseline_write_whole_tables(spark, odd, tmp_path):
+    run = model_jobs.run_relevance_model(spark, odd, str(tmp_path))
+    stored, updated = read_table(spark, odd, STORED_TABLE), read_table(spark, run.version, STORED_TABLE)
+    assert updated.count() == stored.count() and set(stored.columns) < set(updated.columns)
+    assert updated.filter("(label IS NULL) != (label_predicted IS NOT NULL)").count() == 0
+    filled = model_jobs.random_label_baseline_run(spark, odd)
+    assert filled.count() == stored.count() and filled.filter("label IS NULL").count() == 0
+
 
 def test_split_is_repeatable(spark, sf001):
     a = {r.archive_row: r.part for r in model_jobs.train_val_split(spark, sf001).collect()}
