@@ -3,7 +3,7 @@ all valid requests at once.
 
 A request's filters are mostly ranges, so requests and stored rows are joined
 on the only equalities available: the day of sending (each request expands to
-the days of its range, clamped to the days present) and, when the request
+the days of its range on which stored messages were sent) and, when the request
 names channels, the channel. The pairs are ranked in two stages: first within
 shares of a request's rows, each keeping the rows down to the request's own
 page, then over what is left. So a request that matches most rows never brings
@@ -97,15 +97,11 @@ def answer_requests(validated: DataFrame, rows: DataFrame) -> DataFrame:
     # Rows without a date have a NULL day; requests without date bounds also
     # carry a NULL day, and the day is compared null-safely.
     rows = rows.withColumn("_day", F.to_date("date"))
-    bounds = rows.filter(F.col("date").isNotNull()).agg(F.min(F.to_date("date")), F.max(F.to_date("date")))
-    reqs = reqs.withColumn("_first", bounds.select(F.col(bounds.columns[0])).scalar()) \
-        .withColumn("_last", bounds.select(F.col(bounds.columns[1])).scalar())
-    lo_day = F.greatest(F.coalesce("start_day", "_first"), F.col("_first"))
-    hi_day = F.least(F.coalesce("end_day", "_last"), F.col("_last"))
-    days = F.when(lo_day <= hi_day, F.sequence(lo_day, hi_day)).otherwise(F.array().cast("array<date>"))
+    stored_days = rows.agg(F.collect_set("_day")).scalar()  # at most one value per calendar day
+    reqs = reqs.withColumn("_stored_days", stored_days)
+    days = F.filter("_stored_days", lambda day: (day >= F.coalesce("start_day", day)) & (day <= F.coalesce("end_day", day)))
     unbounded = F.col("start_day").isNull() & F.col("end_day").isNull()
-    days = F.when(unbounded, F.concat(F.array(F.lit(None).cast("date")),
-                                      F.coalesce(days, F.array().cast("array<date>")))).otherwise(days)
+    days = F.when(unbounded, F.concat(F.array(F.lit(None).cast("date")), days)).otherwise(days)
     req_days = reqs.select("*", F.explode(days).alias("_day"))
     named = F.col("channels").isNotNull() & (F.size("channels") > 0)
     with_channel = req_days.filter(named).select("*", F.explode(F.array_distinct("channels")).alias("_channel"))

@@ -1,7 +1,6 @@
 """Continuous ingest: every micro-batch of fetch runs merged into the stored table.
 
-The stored table starts as the first stored row of every key; each batch
-appends the keys it sees for the first time, scored against the channel-day
+Each batch appends the keys it sees for the first time, scored against the channel-day
 average of their own run (taken over all of the run's rows, before known keys
 are removed). Appends go to one folder per batch id: a batch replayed after a
 failure rewrites only its own folder, and the keys known to batch ``k`` are
@@ -14,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanscope.operators.archive import first_row_per_key
 from chanscope.operators.scoring import daily_average, score_columns
 from chanscope.operators.snapshot import earliest_run_first, pick_one_per_key
 from chanscope.streaming.sources import fetched_stream, read_parquet_if_present
@@ -38,7 +36,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, stored: Da
         known = known.unionByName(earlier.select(F.col("username").alias("_k_user"),
                                                  F.col("message_id").alias("_k_id")))
     cond = (first["message_id"] == F.col("_k_id")) & first["channel_username"].eqNullSafe(F.col("_k_user"))
-    new = first.join(known.distinct(), cond, "left_anti")
+    new = first.join(known, cond, "left_anti")
     score, _ = score_columns(F.col("views"), F.col("average_views"))
     new.select(
         F.col("channel_username").alias("username"), "message_id", "channel_id", "date_sent",
@@ -50,7 +48,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, stored: Da
 def run_ingest_stream(spark: SparkSession, source: str, archive: DataFrame, appended: str, checkpoint: str,
                       files_per_batch: int = 1) -> str:
     """Merge every landed fetch run not processed yet into the stored table, then stop."""
-    stored = first_row_per_key(archive).select("username", "message_id")
+    stored = archive.select("username", "message_id")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         merge_batch(spark, batch, batch_id, stored, appended)
