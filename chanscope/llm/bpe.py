@@ -46,7 +46,7 @@ class Encoder:
         self.words = _WordIds(self.encoding)
 
     def encode(self, text: str) -> bytes:
-        single_gaps = len(text.split()) == text.count(" ") + text.count("\n") + 1
+        single_gaps = len(" ".join(text.split())) == len(text)  # no two characters of white space in a row
         first, *rest = text.split(" ") if single_gaps else WORD_START.split(text)
         return (array("I", self.encoding.encode_ordinary(first)).tobytes()
                 + b"".join(map(self.words.__getitem__, rest)))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from chanscope.sources.tables import read_table
 
 PER_LANGUAGE = 2000  # labelled documents per language that training reads, one passage of each
+DRAWN = 4  # times as many documents are drawn before the final choice, so that it is never short
 WINDOW = 256  # bytes
 WIDTHS = (2, 3, 4)  # bytes that a filter sees
 FILTERS = 16  # of each width
@@ -174,14 +175,21 @@ def held_out(doc_id: Column) -> Column:
 
 
 def labelled_passages(docs: DataFrame, per_language: int = PER_LANGUAGE) -> DataFrame:
-    """text, lang: a passage of one window from up to ``per_language`` documents of every language."""
-    drawn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "text")
+    """text, lang: a passage of one window from up to ``per_language`` documents of every language.
+
+    These are the documents with the lowest hashes of their ids. A share of the hashes that fits the size of the
+    language is cut off first, so that the final choice ranks few rows, however many have the language.
+    """
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull()
+                          & ~held_out(F.col("doc_id")))
+    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("_size"))  # as many rows as the network has outputs
+    place = (F.xxhash64("doc_id") / F.lit(2.0 ** 64)) + 0.5  # from 0 to 1
     start = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - WINDOW, F.lit(1))) + 1
+    chosen = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "text")
     return (
-        docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull()
-                   & ~held_out(F.col("doc_id")))
+        labelled.join(F.broadcast(sizes), "lang").where(place * F.col("_size") <= DRAWN * per_language)
         .select("doc_id", "lang", F.substring("text", start.cast("int"), F.lit(WINDOW)).alias("text"))
-        .withColumn("_drawn", F.row_number().over(drawn)).where(F.col("_drawn") <= per_language)
+        .withColumn("_chosen", F.row_number().over(chosen)).where(F.col("_chosen") <= per_language)
         .select("text", "lang")
     )
 
