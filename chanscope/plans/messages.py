@@ -14,7 +14,8 @@ from chanscope.functions.values import channel_title
 from chanscope.operators.scoring import daily_average, score_against_daily_average, with_day
 from chanscope.operators.snapshot import latest_messages, latest_snapshot as snapshot_of, media_first, pick_one_per_key
 from chanscope.plans.expected_sql import LATEST_DATED as _LATEST, SCORED as _SCORED, channel as _channel, scored as _scored
-_SCORED_MEDIA = _scored(", media IS NULL")
+from chanscope.session import scratch_dir
+from chanscope.sinks.files import write_csv, write_json_lines, write_parquet
 from chanscope.sources.tables import read_table
 
 
@@ -196,7 +197,37 @@ def repost_flow(spark: SparkSession, root: str) -> DataFrame:
         "source_id", "channel_id", channel_title("title").alias("source_title"), "messages", "average_score")
 
 
+def complete_records(spark: SparkSession, root: str) -> DataFrame:
+    """Newest fetch of every dated message with channel details, links, score and media."""
+    u, c, m = F.col("channel_username"), F.col("channel_id"), F.col("message_id")
+    ties = [*media_first(), F.col("forwards").desc_nulls_last(), F.col("replies").desc_nulls_last()]
+    scored = scored_messages(spark, root, tie_break=ties)
+    zero = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
+    return with_channel_details(scored, read_table(spark, root, "channel_directory")).select(
+        "channel_id", u.alias("username"), "title", "description", "creation_date", "verified", "restricted",
+        "members_count", "message_id", F.coalesce("message_text", F.lit("")).alias("message_text"), "date_sent",
+        "edit_date", zero("views"), zero("forwards"), zero("replies"), "forwarded_from", "reply_to", "mentioned",
+        "sender_id", message_url(u, c, m).alias("url"), embed_snippet(u, c, m).alias("embed"), "average_views",
+        "average_difference", "score", media_type_of("media").alias("media_type"),
+        F.col("media.size").alias("media_size"), F.col("media.caption").alias("media_caption"))
+
+
+def write_message_export(spark: SparkSession, root: str, out_root: str) -> str:
+    """Publish the complete records as Parquet, JSON lines and CSV under ``out_root``; returns the Parquet folder."""
+    path = write_parquet(complete_records(spark, root), f"{out_root}/parquet")
+    records = spark.read.parquet(path)
+    write_json_lines(records, f"{out_root}/json")
+    write_csv(records, f"{out_root}/csv")
+    return path
+
+
+def message_export(spark: SparkSession, root: str) -> DataFrame:
+    """The published records of all messages."""
+    return spark.read.parquet(write_message_export(spark, root, scratch_dir(spark, "export")))
+
+
 # Expected results as DuckDB SQL over the same tables (default parameters).
+_SCORED_MEDIA = _scored(", media IS NULL")
 VIEW_GROWTH_SQL = (
     "WITH s AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY channel_id, message_id, fetch_run_id ORDER BY "
     "fetched_at DESC, views DESC, date_sent DESC) AS rn FROM fetched_messages WHERE date_sent IS NOT NULL AND views IS "
@@ -264,3 +295,14 @@ CHANNEL_OUTPERFORMERS_SQL = (
     f"AS outperforming, count(*) FILTER (WHERE s.score >= 2.0) / count(*) AS outperforming_share, max(s.score) AS "
     f"best_score, avg(s.score) AS mean_score FROM {_SCORED} s LEFT JOIN channel_directory d ON s.channel_id = "
     f"d.channel_id GROUP BY s.channel_id, d.title")
+MESSAGE_EXPORT_SQL = (
+    f"SELECT s.channel_id, s.channel_username AS username, d.title, coalesce(d.description, 'N/A') AS description, "
+    f"d.creation_date, coalesce(d.verified, false) AS verified, coalesce(d.restricted, false) AS restricted, "
+    f"coalesce(d.members_count, 0) AS members_count, s.message_id, coalesce(message_text, '') AS message_text, "
+    f"date_sent, edit_date, coalesce(views, 0) AS views, coalesce(forwards, 0) AS forwards, coalesce(replies, 0) AS "
+    f"replies, forwarded_from, reply_to, mentioned, sender_id, url, embed, average_views, average_difference, score, "
+    f"{_MEDIA_FLAT} AS media_type, media.size AS media_size, media.caption AS media_caption FROM "
+    f"{_scored(', media IS NULL, forwards DESC NULLS LAST, replies DESC NULLS LAST')} s "
+    f"JOIN ({MESSAGE_URLS_SQL}) u ON u.channel_id = s.channel_id AND u.message_id = s.message_id AND "
+    f"u.channel_username IS NOT DISTINCT FROM s.channel_username "
+    f"LEFT JOIN channel_directory d ON d.channel_id = s.channel_id")

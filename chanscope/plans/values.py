@@ -3,7 +3,7 @@ and post references, one output row per stored row."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chanscope.functions.links import post_ref
@@ -21,16 +21,15 @@ def clean_title(spark: SparkSession, root: str) -> DataFrame:
     return _archive(spark, root).select("archive_row", "title", channel_title("title").alias("channel"))
 
 
-def parse_dates(spark: SparkSession, root: str) -> DataFrame:
-    """Date text parsed as wall clock (offset dropped); ``failed`` marks text that did not parse."""
+def parse_dates(spark: SparkSession, root: str, failures: Observation | None = None) -> DataFrame:
+    """Date text parsed as wall clock (offset dropped); ``failed`` marks text that did not parse.
+
+    ``failures.get["failed"]`` is the number of those texts once the result has been written or collected.
+    """
     date = wall_clock("date_sent")
-    return _archive(spark, root).select(
+    rows = _archive(spark, root).select(
         "archive_row", "date_sent", date.alias("date"), (F.col("date_sent").isNotNull() & date.isNull()).alias("failed"))
-
-
-def failed_date_count(dates: DataFrame) -> DataFrame:
-    """Number of date texts that failed to parse (from ``parse_dates``)."""
-    return dates.agg(F.count_if("failed").alias("failed"))
+    return rows.observe(failures, F.count_if("failed").alias("failed")) if failures else rows
 
 
 def coerce_numeric(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 # A record of a message document as written by the stored-table exports:
 # original field names, dates and scores as text.
 DOCUMENT_RECORD = T.StructType([
+    T.StructField("Archive Row", T.LongType()),
     T.StructField("Message ID", T.LongType()),
     T.StructField("Username", T.StringType()),
     T.StructField("Title", T.StringType()),
@@ -23,6 +24,7 @@ DOCUMENT = T.StructType([T.StructField("messages", T.ArrayType(DOCUMENT_RECORD))
 
 # Field of a document record -> column of the typed message table.
 DOCUMENT_COLUMNS = {
+    "Archive Row": "archive_row",
     "Message ID": "message_id", "Username": "username", "Title": "title", "Message Text": "message_text",
     "Date Sent": "date_sent", "Views": "views", "Score": "score", "Label": "label", "URL": "url",
     "Embed": "embed", "Media Type": "media_type",
@@ -89,7 +91,3 @@ LABEL_EVENT = T.StructType([
     T.StructField("labelled_at", T.TimestampNTZType()),
     T.StructField("annotator", T.StringType()),
 ])
-
-
-def without(schema: T.StructType, *names: str) -> T.StructType:
-    return T.StructType([f for f in schema.fields if f.name not in names])

@@ -96,10 +96,10 @@ def write_messages_documents(df: DataFrame, path: str, rows_per_document: int =
     documents = max(1, -(-records.count() // rows_per_document))
     (
         records.select(F.to_json(F.struct(*records.columns), JSON_OPTIONS).alias("record"),
-                       F.pmod(F.monotonically_increasing_id(), F.lit(documents)).alias("document"))
+                       F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(documents)).alias("document"))
         .groupBy("document").agg(F.concat(F.lit('{"messages": ['), F.concat_ws(",", F.collect_list("record")),
                                           F.lit("]}")).alias("value"))
-        .repartition(documents, "document").select("value").write.mode("errorifexists").text(path)
+        .write.mode("errorifexists").partitionBy("document").text(path)  # a reader takes one document per file
     )
     return path
 

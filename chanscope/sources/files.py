@@ -13,22 +13,25 @@ from pyspark.sql import types as T
 from chanscope.functions.values import channel_title, empty_as_null, finite_number, label_value, wall_clock
 from chanscope.schema import DOCUMENT, DOCUMENT_COLUMNS, STORED_CSV
 from chanscope.sinks.files import CSV_OPTIONS, JSON_OPTIONS
-
+from chanscope.sources.listing import EXPORT_PREFIX
 
 LOG = logging.getLogger(__name__)
 MAX_TEXT = 2**31 - 1  # longest text that Spark holds
 
 
+def document_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of message documents as written, under the stored table's column names."""
+    records = spark.read.schema(DOCUMENT).option("multiLine", "true").json(path).select(F.inline("messages"))
+    return records.select(*[F.col(f"`{src}`").alias(dst) for src, dst in DOCUMENT_COLUMNS.items()])
+
+
 def read_messages_json(spark: SparkSession, path: str) -> DataFrame:
     """Message documents ``{"messages": [record, ...]}`` as a typed message table.
 
     A document is one JSON value, so each file is read by one task; large
     exports should be written as JSON lines (or Parquet) instead.
     """
-    docs = spark.read.schema(DOCUMENT).option("multiLine", "true").json(path)
-    records = docs.select(F.inline("messages"))
-    typed = records.select(*[F.col(f"`{src}`").alias(dst) for src, dst in DOCUMENT_COLUMNS.items()])
-    return typed.select(
+    return document_records(spark, path).select(
         "message_id", "username", "title", "message_text", wall_clock("date_sent").alias("date_sent"),
         "views", finite_number("score").alias("score"), label_value("label").alias("label"),
         "url", "embed", "media_type")
@@ -75,7 +78,6 @@ def read_location(spark: SparkSession, location: str) -> DataFrame:
     be message documents. A location without files or with neither is a ``ValueError``.
     """
     names = spark.read.text(location).inputFiles()
-    empty = typed_messages(spark.createDataFrame([], STORED_CSV))
     if not names:
         raise ValueError(f"no files in {location}")
     if all(name.lower().endswith(".csv") for name in names):
@@ -86,7 +88,8 @@ def read_location(spark: SparkSession, location: str) -> DataFrame:
     documents = spark.read.schema(DOCUMENT).option("multiLine", "true").json(location)
     if documents.where(F.col("messages").isNotNull()).isEmpty():
         raise ValueError(f"no message documents in {location}")
-    return empty.unionByName(read_messages_json(spark, location), allowMissingColumns=True)
+    stored = spark.createDataFrame([], STORED_CSV)
+    return typed_messages(stored.unionByName(document_records(spark, location), allowMissingColumns=True))
 
 
 def read_messages_or_empty(spark: SparkSession, candidates: list[str]) -> tuple[DataFrame, str | None]:
@@ -100,3 +103,24 @@ def read_messages_or_empty(spark: SparkSession, candidates: list[str]) -> tuple[
             LOG.info("%s skipped: %s", location, error)
     empty = typed_messages(spark.createDataFrame([], STORED_CSV))
     return empty.withColumn("title", channel_title("title")), None
+
+
+LOADED_COLUMNS = ["archive_row", "message_id", "username", "title", "message_text", "date_sent", "views", "score",
+                  "media_type", "label"]
+
+
+def load_message_store(spark: SparkSession, locations: list[str], prefix: str = EXPORT_PREFIX
+                       ) -> tuple[DataFrame, str | None]:
+    """Messages of the first location that holds an export, and the path that was read.
+
+    An export is every file or folder named ``*<prefix>*.json`` or, without one, ``*<prefix>*.csv``; other files
+    are passed over. ``file_format`` tells which it was. Without any export the table is empty and the path ``None``.
+    """
+    for location in locations:
+        for file_format in ("json", "csv"):
+            path = f"{location.rstrip('/')}/*{prefix}*.{file_format}"
+            found, used = read_messages_or_empty(spark, [path])
+            if used:
+                return found.select(*LOADED_COLUMNS, F.lit(file_format).alias("file_format")), path
+    empty, _ = read_messages_or_empty(spark, [])
+    return empty.select(*LOADED_COLUMNS, F.lit("").alias("file_format")), None

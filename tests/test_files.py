@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from chanscope.plans import search
-from chanscope.schema import FETCHED_TEXT, STORED_CSV
+from chanscope.schema import DOCUMENT_COLUMNS, FETCHED_TEXT, STORED_CSV
 from chanscope.sinks.files import write, write_csv, write_messages_documents
 from chanscope.sinks.targets import write_all
-from chanscope.sources.files import read_csv, read_messages_json, read_messages_or_empty
+from chanscope.sources.files import load_message_store, read_csv, read_messages_json, read_messages_or_empty
 from chanscope.sources.listing import pick_messages_file
 
 # Made-up message rows for the tests: quotes, commas, line breaks, tabs, Unicode, '' and NULL.
@@ -70,7 +70,31 @@ def test_message_document_round_trip(spark, tmp_path):
     rows = {r.message_id: r for r in read_messages_json(spark, path).collect()}
     assert rows[1].date_sent == dt.datetime(2025, 1, 1, 10) and rows[1].score == 1.5 and rows[1].label == 1
     assert rows[2].username is None and rows[2].score is None and rows[2].date_sent is None
-    assert len(spark.read.text(path).inputFiles()) == 2
+
+
+def test_every_document_is_a_file_of_its_own(spark, tmp_path):
+    numbered = spark.range(1000).select(F.col("id").alias("Message ID"))
+    path = write_messages_documents(numbered, str(tmp_path / "doc"), rows_per_document=100)
+    assert len(spark.read.text(path).inputFiles()) == 10
+    assert sorted(r.message_id for r in read_messages_json(spark, path).collect()) == list(range(1000))
+
+
+def test_export_is_found_in_its_own_format(spark, tmp_path):
+    stored = spark.createDataFrame([(1, 5, None, 7, "", 3, "x\n\"y\"", "NaT", 2, "u", "e", 1.0, 0.0, "n/a", "", 0, None, "1.0")],
+                                   STORED_CSV)
+    (tmp_path / "old").mkdir()
+    (tmp_path / "old" / "notes.txt").write_text("no export")
+    places = [str(tmp_path / name) for name in ("missing", "old", "new")]
+    write_csv(stored, str(tmp_path / "new" / "channel_messages.csv"))
+    from_csv, path = load_message_store(spark, places)
+    assert path.endswith(".csv") and from_csv.first().file_format == "csv"
+    record = stored.select(*[F.col(column).alias(field) for field, column in DOCUMENT_COLUMNS.items()])
+    write_messages_documents(record, str(tmp_path / "new" / "channel_messages.json"))
+    from_json, path = load_message_store(spark, places)
+    assert path.endswith(".json") and from_json.first().file_format == "json"
+    assert from_json.drop("file_format").collect() == from_csv.drop("file_format").collect()
+    none, path = load_message_store(spark, places[:2])
+    assert path is None and none.columns == from_csv.columns and none.isEmpty()
 
 
 def test_pick_messages_file(spark):

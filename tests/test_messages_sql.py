@@ -19,6 +19,7 @@ CASES = [
     ("recent_per_channel", messages.RECENT_PER_CHANNEL_SQL),
     ("view_growth", messages.VIEW_GROWTH_SQL),
     ("repost_flow", messages.REPOST_FLOW_SQL),
+    ("message_export", messages.MESSAGE_EXPORT_SQL),
 ]
 
 
