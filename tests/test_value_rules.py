@@ -2,12 +2,14 @@
 
 import datetime as dt
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from chanscope.functions.links import embed_snippet, message_url, post_ref
 from chanscope.functions.media import media_type
 from chanscope.functions.text import clean_text, split_tokens
 from chanscope.functions.values import channel_title, display_score, finite_number, label_value, wall_clock
+from chanscope.plans.values import parse_dates
 from chanscope.schema import MEDIA
 
 
@@ -97,3 +99,9 @@ def test_links_and_post_reference(spark):
     assert [r[0] for r in refs] == ["chan/7", "5/8", "6/9"]
     missing = spark.createDataFrame([("no attribute here",), ('data-channel-post="open',), (None,)], "e string")
     assert [r[0] for r in missing.select(post_ref(F.col("e"))).collect()] == [None, None, None]
+
+
+def test_dates_that_fail_to_parse_are_counted(spark, odd):
+    failures = Observation("dates")
+    rows = parse_dates(spark, odd, failures).collect()
+    assert failures.get["failed"] == sum(row.failed for row in rows) > 0
