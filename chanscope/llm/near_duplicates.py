@@ -165,7 +165,8 @@ def links_between_components(groups: DataFrame, keys: list[str], percent: int) -
                 yield {"a": group["id"][left[kept]], "b": group["id"][right[kept]]}
 
     return (groups.repartition(*keys).sortWithinPartitions(*keys)
-            .select(*keys, "id", "component", "asks", "signature", "shingles").mapInPandas(lambda batches: frames(compared(batches)), "a long, b long"))
+            .select(*keys, "id", "component", "asks", "signature", "shingles")
+            .mapInPandas(lambda batches: frames(compared(batches)), "a long, b long"))
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -123,8 +123,8 @@ def revealing_words(rows: DataFrame, beside: DataFrame) -> DataFrame:
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """Every row of ``docs`` as its text and a struct ``row`` of the other columns, with the arrays ``base`` (protected values) and ``words`` (revealing
-    words: start, end, disclosure).
+    """Every row of ``docs`` as its text and a struct ``row`` of the other columns, with the arrays ``base``
+    (protected values) and ``words`` (revealing words: start, end, disclosure).
 
     A null text counts as empty. Repeated rows are texts of their own.
     """

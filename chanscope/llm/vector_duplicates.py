@@ -134,7 +134,8 @@ def links_per_item(items: DataFrame, components: DataFrame, least: float) -> Dat
 
     return (
         dealt.repartition(*keys).sortWithinPartitions(*keys).select(*keys, "own", "id", "copies", "unit")
-        .mapInPandas(lambda batches: frames(counted(batches)), "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
+        .mapInPandas(lambda batches: frames(counted(batches)), "id long, links long")
+        .groupBy("id").agg(F.sum("links").alias("links"))
     )
 
 

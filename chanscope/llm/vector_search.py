@@ -115,7 +115,8 @@ def top_matches(vectors: DataFrame, top: int = TOP, every: int = EVERY) -> DataF
     each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     dealt = lambda n: F.pmod(F.xxhash64("id", "digest"), F.lit(n)).cast("int")
     blocks = (
-        candidates.select("*", F.lit(False).alias("asks"), dealt(candidate_blocks).alias("left"), each(query_blocks).alias("right"))
+        candidates.select("*", F.lit(False).alias("asks"), dealt(candidate_blocks).alias("left"),
+                          each(query_blocks).alias("right"))
         .unionByName(queries.select("*", F.lit(True).alias("asks"), dealt(query_blocks).alias("right"),
                                     each(candidate_blocks).alias("left")))
     )
