@@ -5,7 +5,8 @@ such a value can reveal it even when the value itself is masked. How much it rev
 corpus: the information that word w gives about value v is log2(p(w, v) / (p(w) p(v))), and v itself carries
 -log2 p(v). A word that gives away more than the share ``GENERALISE`` of that is replaced by a placeholder, one
 above ``REMOVE`` is removed. Only words that stand beside the same value in ``CONTEXTS`` different surroundings
-count, so that copies of one text prove nothing.
+count, so that copies of one text prove nothing. Such a word is then replaced wherever it stands, in texts without
+the value too.
 
 Everything is built from SQL functions. Positions count code points, with exclusive ends.
 """
@@ -29,7 +30,7 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-WORD = r"(?<=[^\p{L}])\p{L}{3,}(?=[^\p{L}])"
+WORD = r"(?<!\p{L})\p{L}{3,}(?!\p{L})"
 
 SURROUNDINGS = 48  # characters looked at on either side of a value
 CONTEXTS = 3
@@ -37,7 +38,12 @@ GENERALISE = 0.8
 REMOVE = 0.95
 
 
-def matches(text: Column, pattern: str) -> Column:
+def lowered(text: Column) -> Column:
+    """The text in lower case with all positions kept: only İ would become two characters."""
+    return F.lower(F.replace(text, F.lit("İ"), F.lit("i")))
+
+
+def matches(text: Column, pattern: str | Column) -> Column:
     """Array of (start, end, value) of all matches. The parts between matches give the positions."""
     gaps = F.transform(F.split(text, pattern, -1), F.char_length)
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -86,30 +92,42 @@ def joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def apart_from(words: Column, spans: Column) -> Column:
+    """The words that are no part of a protected value."""
+    return F.filter(words, lambda w: ~F.exists(spans, lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
+
+
 def nearby_words(text: Column, spans: Column) -> Column:
     """For each protected value the words around it that are no part of a protected value."""
     def around(span: Column) -> Column:
         first = F.greatest(span["start"] - SURROUNDINGS, F.lit(0))
-        window = F.substring(text, first + 1, span["end"] - first + SURROUNDINGS)
-        words = F.transform(matches(F.lower(window), WORD), lambda w: F.struct(
+        last = F.least(span["end"] + SURROUNDINGS, F.char_length(text))
+        window = F.substring(text, first + 1, last - first)
+        words = F.transform(matches(lowered(window), WORD), lambda w: F.struct(
             (w["start"] + first).alias("start"), (w["end"] + first).alias("end"), w["value"].alias("word")))
-        free = F.filter(words, lambda w: ~F.exists(spans, lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
+        # What touches an end of the window may be cut, unless the text starts or ends there.
+        whole = F.filter(words, lambda w: ((w["start"] > first) | (first == 0))
+                         & ((w["end"] < last) | (last == F.char_length(text))))
         return F.struct(F.xxhash64(span["kind"], F.lower(span["value"])).alias("entity"),
-                        F.xxhash64(window).alias("context"), free.alias("words"))
+                        F.xxhash64(window).alias("context"), apart_from(whole, spans)["word"].alias("words"))
 
     return F.transform(spans, around)
 
 
+def words_of_texts(rows: DataFrame) -> DataFrame:
+    """_row, word: every word of each text once."""
+    return rows.select("_row", F.explode(F.array_distinct(F.split(lowered(F.col("text")), r"[^\p{L}]++"))).alias("word"))
+
+
 def revealing_words(rows: DataFrame, beside: DataFrame) -> DataFrame:
-    """entity, word, disclosure: words that give away at least ``GENERALISE`` of a protected value.
+    """word, disclosure: words that give away at least ``GENERALISE`` of a protected value, and the most they do.
 
     ``beside`` has a row (_row, entity, context, word) for each word beside a value, ``rows`` all texts.
     """
     pairs = beside.groupBy("entity", "word").agg(F.countDistinct("context").alias("contexts"),
                                                  F.countDistinct("_row").alias("together"))
     entities = beside.groupBy("entity").agg(F.countDistinct("_row").alias("with_entity"))
-    words = (rows.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]++"))).alias("word"))
-             .groupBy("word").agg(F.count(F.lit(1)).alias("with_word")))
+    words = words_of_texts(rows).groupBy("word").agg(F.count(F.lit(1)).alias("with_word"))
     total = rows.agg(F.count(F.lit(1)).alias("total"))
     share = lambda count: F.col(count) / F.col("total")
     information = F.log2(share("together") / (share("with_word") * share("with_entity")))
@@ -117,11 +135,19 @@ def revealing_words(rows: DataFrame, beside: DataFrame) -> DataFrame:
         pairs.where(F.col("contexts") >= CONTEXTS).join(words, "word").join(entities, "entity")
         .join(F.broadcast(total))  # one row
         .where(F.col("with_entity") < F.col("total"))
-        .select("entity", "word", (information / -F.log2(share("with_entity"))).alias("disclosure"))
+        .select("word", (information / -F.log2(share("with_entity"))).alias("disclosure"))
         .where(F.col("disclosure") >= GENERALISE)
+        .groupBy("word").agg(F.max("disclosure").alias("disclosure"))
     )
 
 
+def places(text: Column, words: Column, spans: Column) -> Column:
+    """Array of (start, end, disclosure) of all places of ``words`` (a map to their disclosure) outside of ``spans``."""
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(F.map_keys(words), "|"), F.lit(r")(?!\p{L})"))
+    return F.transform(apart_from(matches(lowered(text), pattern), spans), lambda w: F.struct(
+        w["start"].alias("start"), w["end"].alias("end"), words[w["value"]].alias("disclosure")))
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Every row of ``docs`` as its text and a struct ``row`` of the other columns, with the arrays ``base``
     (protected values) and ``words`` (revealing words: start, end, disclosure).
@@ -133,23 +159,19 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         .withColumn("_row", F.monotonically_increasing_id())
         .withColumn("base", protected_values(F.coalesce("text", F.lit(""))))
     )
-    holding = rows.where(F.size("base") > 0)
     beside = saved(
-        holding.select("_row", F.explode(nearby_words(F.col("text"), F.col("base"))).alias("near"))
-        .select("_row", "near.entity", "near.context", F.explode("near.words").alias("at"))
-        .select("_row", "entity", "context", "at.word", "at.start", "at.end")
-    )
-    revealing = (
-        beside.join(revealing_words(rows, beside), ["entity", "word"])
-        .groupBy("_row", "start", "end").agg(F.max("disclosure").alias("disclosure"))
-        .groupBy("_row").agg(F.array_sort(F.collect_list(F.struct("start", "end", "disclosure"))).alias("words"))
-    )
-    none = F.lit(None).cast("array<struct<start:int,end:int,disclosure:double>>")
-    return (
-        holding.join(revealing, "_row", "left").select("row", "text", "base", "words")
-        .unionByName(rows.where(F.size("base") == 0).select("row", "text", "base", none.alias("words")))
-        .withColumn("words", F.coalesce("words", F.array().cast("array<struct<start:int,end:int,disclosure:double>>")))
+        rows.where(F.size("base") > 0)
+        .select("_row", F.explode(nearby_words(F.col("text"), F.col("base"))).alias("near"))
+        .select("_row", "near.entity", "near.context", F.explode("near.words").alias("word"))
     )
+    # Both are saved so that the planner knows how small they are before it moves any text.
+    revealing = saved(revealing_words(rows, beside))
+    held = saved(words_of_texts(rows).join(revealing, "word").groupBy("_row").agg(
+        F.map_from_entries(F.collect_list(F.struct("word", "disclosure"))).alias("held")))
+    none = F.array().cast("array<struct<start:int,end:int,disclosure:double>>")
+    return rows.join(held, "_row", "left").select(
+        "row", "text", "base",
+        F.when(F.col("held").isNull(), none).otherwise(places(F.col("text"), F.col("held"), F.col("base"))).alias("words"))
 
 
 def as_spans(words: Column) -> Column:

@@ -6,6 +6,7 @@ import re
 from functools import cache
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -151,6 +152,25 @@ def test_words_that_give_a_value_away_are_masked(spark):
     assert masked[12] == "number 2 writes from home each day"
 
 
+def test_revealing_words_are_masked_wherever_they_stand(spark):
+    """Made-up sentences: an invented name opens or ends texts with an invented address, and stands alone elsewhere."""
+    rows = [(i, f"Zanzo: zz@mail.example İ {i} " + "writes from home each day " * 4 + "as ZANZO, not Zanzoni") for i in range(3)]
+    rows += [(3 + i, f"each day {i} zz@mail.example Zanzo") for i in range(3)] + [(6, "from home writes Zanzo each day")]
+    rows += [(10 + i, f"number {i} writes from home each day as not Zanzoni") for i in range(60)]
+    masked = {r["doc_id"]: r["text"] for r in personal_data.mask_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert masked[1] == "<TERM>: <EMAIL> İ 1 " + "writes from home each day " * 4 + "as <TERM>, not Zanzoni"
+    assert masked[4] == "each day 1 <EMAIL> <TERM>"
+    assert masked[6] == "from home writes <TERM> each day"
+    assert masked[12] == rows[9][1]
+
+
+def test_words_cut_by_the_surroundings_do_not_count(spark):
+    """Made-up text around an invented address."""
+    text = "start" + "x" * 50 + " near a@b.example next " + "y" * 60
+    near = personal_data.nearby_words(F.col("text"), personal_data.protected_values(F.col("text")))
+    assert spark.createDataFrame([(text,)], "text string").select(near["words"][0]).first()[0] == ["near", "next"]
+
+
 def test_only_the_first_copy_of_a_passage_stays(spark):
     passage = "The old mill stood near a quiet river bend. Nobody had worked in it for many long years. Birds lived there."
     own = lambda i: " ".join(f"word{i}x{k}" for k in range(20)) + "."
