@@ -1,8 +1,10 @@
-"""Removes passages that repeat across documents, found as runs of consecutive sentences.
+"""Removes passages that repeat across documents, found as runs of consecutive units.
 
-Every run of several sentences gets a fingerprint, starting at each sentence and ending at each sentence.
-Runs meet by fingerprint across all documents; the first occurrence (smallest doc_id, then place) stays,
-and the sentences that any other occurrence covers are removed.
+A unit is a sentence or, if that is long, a part of it. Long sentences are cut before words that nothing but the
+words around them chooses, so that copies of a passage are cut alike whatever stands before and after. Every run
+of several units gets a fingerprint, starting at each unit and ending at each unit. Runs meet by fingerprint across
+all documents; the first occurrence (smallest doc_id, then place) stays, and the units that any other occurrence
+covers are removed.
 """
 
 from __future__ import annotations
@@ -12,7 +14,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,14 +21,21 @@ from chanscope.llm.groups import frames
 from chanscope.llm.tables import saved
 from chanscope.sources.tables import read_table
 
-SENTENCES = 2  # fewest in a run
+SENTENCES = 2  # fewest in a run, or parts of long sentences
 WORDS = 15  # fewest in a run
 
+# Of each NEIGHBOURS places in a row within a sentence, that before the word with the lowest hash is a cut, but none
+# within MARGIN words of either end. So sentences of 14 words or more are cut, and two copies of 47 words or more
+# always share a run of WORDS words, wherever they start and end.
+NEIGHBOURS = 7
+MARGIN = 4
+
 # A sentence ends with a full stop, question or exclamation mark or a line, or where a capital letter
 # follows: a passage pasted into the middle of a sentence starts there.
 SENTENCE_END = re.compile(r"[.!?\n]+\s*|\s+(?=[A-ZÀ-ÖØ-ÞΑ-ΩА-Я])")
-BASE = 0x9E3779B97F4A7C15  # odd, for a polynomial over sentence hashes modulo 2^64
-MASK = (1 << 64) - 1
+BASE = 0x9E3779B97F4A7C15  # odd, for polynomials over characters and words modulo 2^64
+INVERSE = pow(BASE, -1, 1 << 64)
+SPACE = np.array([chr(code).isspace() for code in range(0x3002)])  # none above
 
 
 def sentence_starts(text: str) -> list[int]:
@@ -35,24 +43,61 @@ def sentence_starts(text: str) -> list[int]:
     return sorted({0, len(text), *(m.end() for m in SENTENCE_END.finditer(text))})
 
 
+def powers(base: int, count: int) -> np.ndarray:
+    """Powers 0 to ``count`` - 1, modulo 2^64."""
+    values = np.full(count, base, np.uint64)
+    values[:1] = 1
+    return np.cumprod(values)
+
+
+def hashed_words(text: str, sentences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words start, and their hashes; case doesn't count. White space and starts of sentences separate words."""
+    same_length = text.replace("İ", "i").lower()  # only İ would become two characters
+    codes = np.frombuffer(same_length.encode("utf-32-le", "surrogatepass"), np.uint32)
+    solid = ~SPACE[np.minimum(codes, len(SPACE) - 1)]
+    new = solid.copy()
+    new[1:] &= ~solid[:-1]
+    new[sentences] = solid[sentences]
+    begins = np.flatnonzero(new)
+    if not len(begins):
+        return begins, np.empty(0, np.uint64)
+    lengths = np.diff(begins, append=len(codes))
+    place = np.arange(begins[0], len(codes)) - np.repeat(begins, lengths)
+    values = (codes * solid)[begins[0]:] * powers(BASE, lengths.max())[place]
+    hashes = np.add.reduceat(values, begins - begins[0])
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(BASE)
+    return begins, hashes ^ (hashes >> np.uint64(29))
+
+
+def unit_starts(hashes: np.ndarray, sentences: np.ndarray) -> np.ndarray:
+    """Numbers of the words that start a sentence (given) or a part of a long one."""
+    lengths = np.diff(sentences, append=len(hashes))
+    before = np.arange(len(hashes)) - np.repeat(sentences, lengths)
+    after = np.repeat(lengths, lengths) - before
+    windows = np.flatnonzero((before >= MARGIN) & (after >= MARGIN + NEIGHBOURS - 1))
+    backwards = hashes[windows[:, None] + np.arange(NEIGHBOURS)[::-1]]  # of equal words the last counts
+    return np.union1d(sentences, windows + NEIGHBOURS - 1 - backwards.argmin(axis=1))
+
+
 def runs(text: str, sentences: int = SENTENCES, words: int = WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(start, end, fingerprint) of the shortest runs with enough sentences and words from each sentence on and
-    up to each sentence; case and white space around sentences don't count."""
-    starts = sentence_starts(text)
-    count, total, rolled, powers = [0], 0, [0], [1]
-    for start, end in zip(starts, starts[1:]):
-        sentence = text[start:end].strip().lower()
-        total += sentence.count(" ") + 1
-        count.append(total)
-        rolled.append((rolled[-1] * BASE + xxhash.xxh3_64_intdigest(sentence)) & MASK)
-        powers.append(powers[-1] * BASE & MASK)
-    count, every = np.array(count), np.arange(len(starts))
+    """(start, end, fingerprint) of the shortest runs with enough units and words from each unit on and up to each
+    unit; case and white space between words don't count."""
+    starts = np.array(sentence_starts(text)[:-1], dtype=int)
+    begins, hashes = hashed_words(text, starts)
+    if not len(begins):
+        return begins, begins, begins
+    first_words = np.unique(np.searchsorted(begins, starts))
+    count = np.append(unit_starts(hashes, first_words[first_words < len(begins)]), len(begins))
+    every = np.arange(len(count))
     last = np.maximum(np.searchsorted(count, count + words), every + sentences)
     first = np.minimum(np.searchsorted(count, count - words, side="right") - 1, every - sentences)
-    pairs = np.concatenate([np.stack([every, last], 1)[last < len(starts)], np.stack([first, every], 1)[first >= 0]])
-    first, last = np.unique(pairs, axis=0).T
-    rolled, powers, starts = np.array(rolled, np.uint64), np.array(powers, np.uint64), np.array(starts)
-    return starts[first], starts[last], (rolled[last] - rolled[first] * powers[last - first]).view(np.int64)
+    pairs = np.concatenate([(every * len(count) + last)[last < len(count)], (first * len(count) + every)[first >= 0]])
+    first, last = np.divmod(np.unique(pairs), len(count))
+    rolled = np.append(np.uint64(0), np.cumsum(hashes * powers(BASE, len(hashes))))[count]
+    back = powers(INVERSE, len(hashes) + 1)[count]
+    places = np.append(begins, len(text))[count]
+    places[0] = 0
+    return places[first], places[last], ((rolled[last] - rolled[first]) * back[first]).view(np.int64)
 
 
 def document_runs(docs: DataFrame, sentences: int, words: int) -> DataFrame:
@@ -82,8 +127,8 @@ def without(text: str, starts: np.ndarray, ends: np.ndarray) -> str:
 def remove_repeated_passages(docs: DataFrame, sentences: int = SENTENCES, words: int = WORDS) -> DataFrame:
     """doc_id, text without repeated passages, and removed (its number of characters less).
 
-    A passage repeats if at least ``sentences`` whole sentences with ``words`` words or more occur elsewhere, in
-    the same document too. Null and empty texts stay as they are. Rows equal in doc_id and text are one document
+    A passage repeats if at least ``sentences`` whole sentences, or parts of long sentences, with ``words`` words or
+    more occur elsewhere, in the same document too. White space separates words. Null and empty texts stay as they are. Rows equal in doc_id and text are one document
     and keep the same text. Rows with a null doc_id come first. Other columns are ignored.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("document"))

@@ -182,6 +182,30 @@ def test_only_the_first_copy_of_a_passage_stays(spark):
     assert (rows[2]["text"], rows[7]["text"], rows[8]["text"]) == (own(5), None, "")
 
 
+def test_repeats_within_long_sentences_are_removed(spark):
+    """Made-up words without full stops or capitals: a passage in two texts, and copies of a text of one sentence."""
+    passage = " ".join(f"p{k * k}" for k in range(60))
+    own = lambda i: " ".join(f"word{i}x{k}" for k in range(20))
+    sentence = " ".join(f"s{k}" for k in range(repeated_passages.WORDS)) + "."
+    docs = spark.createDataFrame([(1, f"{own(1)} {passage} {own(2)}"), (2, f"{own(3)} {passage} {own(4)}"), (3, passage),
+                                  (4, sentence), (5, sentence), (6, own(5))], "doc_id long, text string")
+    rows = {r["doc_id"]: r["text"] for r in repeated_passages.remove_repeated_passages(docs).collect()}
+    assert (rows[1], rows[4], rows[5], rows[6]) == (docs.first()["text"], sentence, "", own(5))
+    assert rows[2].startswith(own(3)) and rows[2].endswith(own(4)) and len(rows[2].split()) <= 40 + 32
+    assert rows[3] == "" or len(rows[3].split()) <= 32
+
+
+def test_copies_of_47_words_share_a_run_wherever_they_stand():
+    """Made-up words, some of them frequent."""
+    rng = random.Random(5)
+    prose = lambda n: " ".join(rng.choice(["of", "a", f"w{rng.randrange(50)}", f"w{rng.randrange(5000)}"]) for _ in range(n))
+    for _ in range(2000):
+        passage = prose(47)
+        one, other = (set(repeated_passages.runs(f"{prose(rng.randrange(30))} {passage} {prose(rng.randrange(30))}")[2])
+                      for _ in range(2))
+        assert one & other
+
+
 @pytest.mark.parametrize("words, percent", [(3, 85), (5, 80)])
 def test_near_duplicates_equal_all_pairs(odd_docs, words, percent):
     def shingles(text):
