@@ -220,9 +220,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
 def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, that with the smallest doc_id; of rows equal in
-    doc_id and text one stays."""
-    dropped = near_duplicates(docs, words, percent).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    doc_id and text one stays.
+
+    Each text counts by itself, also where texts share a doc_id. Those without a doc_id stay only if their group has
+    none with one.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"), words, percent)
+    members = saved(groups.select(F.col("doc_id").alias("_row"), "component_id").distinct()
+                    .join(keyed.select("_row", "doc_id").distinct(), "_row"))
+    first = (members.groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "_row")).alias("first"),
+                  F.count(F.lit(1)).alias("size"))
+             .where("size > 1").select("component_id", F.col("first._row").alias("_first")))
+    dropped = members.join(first, "component_id").where("_row <> _first").select("_row")
+    return keyed.join(dropped, "_row", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -226,6 +226,18 @@ def test_near_duplicates_equal_all_pairs(odd_docs, words, percent):
     assert all(r["n_shingles"] == len(sets[r["doc_id"]]) for r in rows)
 
 
+def test_each_text_is_kept_or_dropped_by_itself(spark):
+    """Made-up texts that share a doc_id or have none."""
+    text = lambda name: " ".join(f"{name}{k}" for k in range(60))
+    rows = [(1, text("a")), (2, text("a") + " end"), (2, text("b")), (None, text("a") + " more"), (None, text("c")),
+            (None, text("c") + " end"), (None, text("d")), (3, text("d")), (4, None), (4, None), (5, "")]
+    kept = near_duplicates.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    without_id = [r["text"] for r in kept if r["doc_id"] is None]
+    assert len(without_id) == 1 and without_id[0].startswith(text("c"))
+    assert sorted((r["doc_id"], r["text"] or "") for r in kept if r["doc_id"]) == [
+        (1, text("a")), (2, text("b")), (3, text("d")), (4, ""), (5, "")]
+
+
 def test_stages_keep_the_columns_of_documents(spark, odd):
     docs = read_table(spark, odd, "documents").limit(300)
     columns = docs.columns
