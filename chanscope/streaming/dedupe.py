@@ -45,7 +45,7 @@ def unseen(rows: DataFrame, known: DataFrame | None) -> DataFrame:
     return rows.join(known, cond, "left_anti")
 
 
-def run_dedupe(spark: SparkSession, source: str, output: str, checkpoint: str, files_per_batch: int = 1) -> str:
+def run_dedupe(spark: SparkSession, source: str, output: str, checkpoint: str, files_per_batch: int | None = 1) -> str:
     """Process every landed file not processed yet, then stop."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:

@@ -46,7 +46,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, stored: Da
 
 
 def run_ingest_stream(spark: SparkSession, source: str, archive: DataFrame, appended: str, checkpoint: str,
-                      files_per_batch: int = 1) -> str:
+                      files_per_batch: int | None = 1) -> str:
     """Merge every landed fetch run not processed yet into the stored table, then stop."""
     stored = archive.select("username", "message_id")
 

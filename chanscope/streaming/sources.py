@@ -2,7 +2,8 @@
 
 Fetch runs and label events land as files in a folder; the file source reads
 new files in modification-time order, ``files_per_batch`` at a time (one file
-per fetch run gives one run per micro-batch).
+per fetch run gives one run per micro-batch). With None all new files are one
+batch: for runs of any number of files, each processed once it has landed.
 """
 
 from __future__ import annotations
@@ -15,16 +16,18 @@ from pyspark.errors import AnalysisException
 from chanscope.schema import FETCHED, LABEL_EVENT
 
 
-def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("latestFirst", "false").parquet(path))
+def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = 1) -> DataFrame:
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
-def fetched_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def fetched_stream(spark: SparkSession, path: str, files_per_batch: int | None = 1) -> DataFrame:
     return file_stream(spark, path, FETCHED, files_per_batch)
 
 
-def label_event_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def label_event_stream(spark: SparkSession, path: str, files_per_batch: int | None = 1) -> DataFrame:
     return file_stream(spark, path, LABEL_EVENT, files_per_batch)
 
 
