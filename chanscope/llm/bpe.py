@@ -16,8 +16,11 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 # characters, so the ids of the parts, joined, are the ids of the whole text.
 WORD_START = re.compile(r"(?<=\S) (?=\S)")
 
-# Words whose ids a process keeps; further words are encoded every time.
-KEPT_WORDS = 400_000
+# The vocabulary's special token: this literal is one id wherever it stands in a text.
+SPECIAL_LITERAL, SPECIAL_ID = "<|endoftext|>", 50256
+
+# Words whose ids a process keeps (about 10 MB); further words are encoded every time.
+KEPT_WORDS = 50_000
 KEPT_WORD_LENGTH = 40
 
 
@@ -46,6 +49,9 @@ class Encoder:
         self.words = _WordIds(self.encoding)
 
     def encode(self, text: str) -> bytes:
+        return array("I", [SPECIAL_ID]).tobytes().join(map(self._encode_plain, text.split(SPECIAL_LITERAL)))
+
+    def _encode_plain(self, text: str) -> bytes:
         single_gaps = len(" ".join(text.split())) == len(text)  # no two characters of white space in a row
         first, *rest = text.split(" ") if single_gaps else WORD_START.split(text)
         return (array("I", self.encoding.encode_ordinary(first)).tobytes()

@@ -5,6 +5,9 @@ words around them chooses, so that copies of a passage are cut alike whatever st
 of several units gets a fingerprint, starting at each unit and ending at each unit. Runs meet by fingerprint across
 all documents; the first occurrence (smallest doc_id, then place) stays, and the units that any other occurrence
 covers are removed.
+
+Every task compares the runs of its own documents first. Only the first occurrence of a fingerprint among some
+thousand documents goes on to the comparison across tasks, so that a passage found everywhere stays a small group.
 """
 
 from __future__ import annotations
@@ -14,11 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanscope.llm.groups import frames
-from chanscope.llm.tables import saved
+from chanscope.llm.tables import rows_of, saved
 from chanscope.sources.tables import read_table
 
 SENTENCES = 2  # fewest in a run, or parts of long sentences
@@ -30,6 +33,9 @@ WORDS = 15  # fewest in a run
 NEIGHBOURS = 7
 MARGIN = 4
 
+SLICE = 2000  # documents whose runs a task compares with each other before any of them is sent on
+MIX = np.int64(0x1E3779B97F4A7C15)  # odd
+
 # A sentence ends with a full stop, question or exclamation mark or a line, or where a capital letter
 # follows: a passage pasted into the middle of a sentence starts there.
 SENTENCE_END = re.compile(r"[.!?\n]+\s*|\s+(?=[A-ZÀ-ÖØ-ÞΑ-ΩА-Я])")
@@ -100,18 +106,77 @@ def runs(text: str, sentences: int = SENTENCES, words: int = WORDS) -> tuple[np.
     return places[first], places[last], ((rolled[last] - rolled[first]) * back[first]).view(np.int64)
 
 
+def later_places(place: np.ndarray, first: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows (fingerprint, doc_id, document, start), sorted, are not at the first place of their fingerprint;
+    and which rows open a fingerprint. ``first`` is the first place of the fingerprint before them."""
+    opens = np.ones(len(place), dtype=bool)
+    opens[1:] = place["fingerprint"][1:] != place["fingerprint"][:-1]
+    if first is not None and len(place):
+        opens[0] = place["fingerprint"][0] != first["fingerprint"]
+    at = np.maximum.accumulate(np.where(opens, np.arange(len(place)), -1))
+    firsts = place[np.maximum(at, 0)]
+    if first is not None:
+        firsts[at < 0] = first
+    return firsts != place, opens
+
+
+PLACE = np.dtype([("fingerprint", "i8"), ("doc_id", "i8"), ("document", "i8"), ("start", "i4")])
+
+
+def places(columns: dict[str, np.ndarray]) -> np.ndarray:
+    found = np.empty(len(columns["start"]), dtype=PLACE)
+    for name in PLACE.names:
+        found[name] = columns[name]
+    return found
+
+
 def document_runs(docs: DataFrame, sentences: int, words: int) -> DataFrame:
-    """fingerprint, doc_id, document, start, end of all runs."""
-    def found(batches: Iterator[pd.DataFrame]) -> Iterator[dict[str, np.ndarray]]:
+    """The runs of all documents: fingerprint, doc_id, document, start, end, later.
+
+    Where a fingerprint occurs several times in a slice of documents, all but its first place are marked as later;
+    these carry a random fingerprint, as no other run has to meet them.
+    """
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in rows_of(batches, SLICE):
+            every = [runs(text, sentences, words) for _, _, text in rows]
+            count = [len(start) for start, _, _ in every]
+            start, end, fingerprint = (np.concatenate(parts) for parts in zip(*every))
+            columns = {"fingerprint": fingerprint, "start": start, "end": end,
+                       "doc_id": np.repeat(np.array([row[0] for row in rows], dtype=np.int64), count),
+                       "document": np.repeat(np.array([row[1] for row in rows], dtype=np.int64), count)}
+            order = np.lexsort([columns[name] for name in reversed(PLACE.names)])
+            columns = {name: values[order] for name, values in columns.items()}
+            later, opens = later_places(places(columns))
+            columns["fingerprint"] = np.where(later, columns["document"] ^ (columns["start"] * MIX), columns["fingerprint"])
+            kept = later | opens
+            yield pa.RecordBatch.from_pydict({
+                "fingerprint": columns["fingerprint"][kept], "doc_id": columns["doc_id"][kept],
+                "document": columns["document"][kept], "start": columns["start"][kept].astype(np.int32),
+                "end": columns["end"][kept].astype(np.int32), "later": later[kept]})
+
+    first = F.coalesce(F.col("doc_id").cast("long"), F.lit(-1 << 63))  # documents without an id come first
+    return docs.where("text <> ''").select(first.alias("doc_id"), "document", "text").mapInArrow(
+        found, "fingerprint long, doc_id long, document long, start int, end int, later boolean")
+
+
+def later_runs(every: DataFrame) -> DataFrame:
+    """document, start, end of runs whose fingerprint has an earlier place."""
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = None
         for batch in batches:
-            for row, text in enumerate(batch["text"]):
-                start, end, fingerprint = runs(text, sentences, words)
-                repeated = np.full(len(start), row)
-                yield {"fingerprint": fingerprint, "doc_id": batch["doc_id"].to_numpy()[repeated],
-                       "document": batch["document"].to_numpy()[repeated], "start": start, "end": end}
+            columns = {name: column.to_numpy(zero_copy_only=False)
+                       for name, column in zip(batch.schema.names, batch.columns)}
+            later = columns["later"].copy()
+            open_runs = np.flatnonzero(~later)
+            if len(open_runs):
+                place = places({name: values[open_runs] for name, values in columns.items()})
+                later[open_runs], opens = later_places(place, first)
+                if opens.any():
+                    first = place[np.flatnonzero(opens)[-1]]
+            yield batch.select(["document", "start", "end"]).filter(pa.array(later))
 
-    return docs.where("text <> ''").mapInPandas(
-        lambda batches: frames(found(batches)), "fingerprint long, doc_id long, document long, start int, end int")
+    return (every.repartition("fingerprint").sortWithinPartitions(*PLACE.names)
+            .mapInArrow(found, "document long, start int, end int"))
 
 
 def without(text: str, starts: np.ndarray, ends: np.ndarray) -> str:
@@ -128,16 +193,13 @@ def remove_repeated_passages(docs: DataFrame, sentences: int = SENTENCES, words:
     """doc_id, text without repeated passages, and removed (its number of characters less).
 
     A passage repeats if at least ``sentences`` whole sentences, or parts of long sentences, with ``words`` words or
-    more occur elsewhere, in the same document too. White space separates words. Null and empty texts stay as they are. Rows equal in doc_id and text are one document
-    and keep the same text. Rows with a null doc_id come first. Other columns are ignored.
+    more occur elsewhere, in the same document too. White space separates words. Null and empty texts stay as they are.
+    Rows equal in doc_id and text are one document and keep the same text. Rows with a null doc_id come first. Other
+    columns are ignored.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("document"))
-    every = saved(document_runs(keyed, sentences, words))
-    place = F.struct("doc_id", "document", "start")
-    first = (every.groupBy("fingerprint").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-             .where("first <> last").select("fingerprint", "first"))
-    repeated = (every.join(first, "fingerprint").where(place != F.col("first"))
-                .groupBy("document").agg(F.collect_set(F.struct("start", "end")).alias("ranges")))
+    repeated = saved(later_runs(document_runs(keyed, sentences, words))
+                     .groupBy("document").agg(F.collect_set(F.struct("start", "end")).alias("ranges")))
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:

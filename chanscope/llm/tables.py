@@ -1,7 +1,10 @@
-"""Intermediate tables in the folder that all executors share."""
+"""Intermediate tables in the folder that all executors share, and helpers for rows that hold whole texts."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from chanscope.session import scratch_dir
@@ -16,3 +19,18 @@ def saved(df: DataFrame) -> DataFrame:
     path = scratch_dir(df.sparkSession, "table")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def rows_of(batches: Iterator[pa.RecordBatch], at_once: int = 500) -> Iterator[list[tuple]]:
+    """The rows of Arrow batches in small lists, so that few texts are Python objects at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, at_once):
+            yield list(zip(*(column.to_pylist() for column in batch.slice(start, at_once).columns)))
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` is called so."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -49,9 +49,8 @@ def test_empty_table_gives_no_rows(no_docs, operator):
 
 def test_ids_are_those_of_the_tokenizer(odd, spark):
     exact = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    exact.encode_special_tokens = True
     texts = [r["text"] or "" for r in read_table(spark, odd, "documents").select("text").limit(100).collect()]
-    texts += ["a  b   c \n d\n\n e", " x", "x ", "\t a b", "it's don't  I'LL", "a b\x1cd e  f", "<|endoftext|> a", "x" * 5000]
+    texts += ["a  b   c \n d\n\n e", " x", "x ", "\t a b", "it's don't  I'LL", "a b\x1cd e  f", "<|endoftext|> a", "a b <|endoftext|><|endoftext|>c  d", "x" * 5000]
     for text in texts:
         ids = encoder(default_ranks_path()).encode(text)
         assert [int.from_bytes(ids[i:i + 4], "little") for i in range(0, len(ids), 4)] == exact.encode(
@@ -182,6 +181,30 @@ def test_only_the_first_copy_of_a_passage_stays(spark):
     assert (rows[2]["text"], rows[7]["text"], rows[8]["text"]) == (own(5), None, "")
 
 
+def test_removed_passages_equal_a_search_through_all_runs(spark):
+    """Made-up prose that shares passages, with a repeated row, rows without an id and a long text."""
+    rng = random.Random(8)
+    prose = lambda n: " ".join(rng.choice(["of", "Then", f"w{rng.randrange(400)}.", f"w{rng.randrange(4000)}"]) for _ in range(n))
+    shared = [prose(rng.randrange(20, 90)) for _ in range(6)]
+    texts = [" ".join(part for _ in range(rng.randrange(1, 5)) for part in (prose(30), rng.choice(shared))) for _ in range(60)]
+    rows = [(i if i % 9 else None, text) for i, text in enumerate(texts)] + [(5, texts[5]), (5, texts[6])]
+    rows += [(99, " ".join(prose(40) + rng.choice(shared) for _ in range(600))), (100, None), (100, None)]
+    first, found = {}, {}
+    documents = sorted(set(row for row in rows if row[1]), key=lambda row: (row[0] is not None, row[0] or 0))
+    without_id = {text for doc_id, text in documents if doc_id is None}
+    for doc_id, text in documents:
+        for start, end, fingerprint in zip(*repeated_passages.runs(text)):
+            if first.setdefault(fingerprint, (doc_id, text, start)) != (doc_id, text, start):
+                found.setdefault((doc_id, text), set()).add((start, end))
+    expected = {row: repeated_passages.without(row[1], *zip(*found[row])) if row in found else row[1] for row in documents}
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    got = repeated_passages.remove_repeated_passages(docs).collect()
+    assert len(got) == len(rows)
+    # Texts that share an id, or have none, have no given order among themselves.
+    settled = [(doc_id, expected[doc_id, text]) for doc_id, text in rows if text and doc_id not in (None, 5)]
+    assert without_id and sorted(settled) == sorted((r["doc_id"], r["text"]) for r in got if r["text"] is not None and r["doc_id"] not in (None, 5))
+
+
 def test_repeats_within_long_sentences_are_removed(spark):
     """Made-up words without full stops or capitals: a passage in two texts, and copies of a text of one sentence."""
     passage = " ".join(f"p{k * k}" for k in range(60))
