@@ -19,8 +19,8 @@ WORD_START = re.compile(r"(?<=\S) (?=\S)")
 # The vocabulary's special token: this literal is one id wherever it stands in a text.
 SPECIAL_LITERAL, SPECIAL_ID = "<|endoftext|>", 50256
 
-# Words whose ids a process keeps (about 10 MB); further words are encoded every time.
-KEPT_WORDS = 50_000
+# Words whose ids a process keeps (about 40 MB); further words are encoded every time.
+KEPT_WORDS = 200_000
 KEPT_WORD_LENGTH = 40
 
 

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chanscope.llm.tables import saved, unused_name
 from chanscope.operators.ranking import with_global_rank
 from chanscope.sources.tables import read_table
 
@@ -97,14 +98,19 @@ def with_copies(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
 def mix_documents(docs: DataFrame, **settings) -> DataFrame:
     """The mixed documents themselves: each row of ``docs`` as often as it is taken, with its own columns.
 
-    The count of words is kept in a column that no input column can be named after.
+    Only ids, sources and sizes are ranked; the texts meet the result by a hash, so that long ones don't end up side by
+    side. Rows equal in doc_id, source and text share the copies of all of them.
     """
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), row)
+    key, times, rows = (unused_name(docs, name) for name in ("row", "times", "rows"))
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "source", "text"))
+    taken = (with_copies(keyed.select(key, "doc_id", "source", word_count(F.col("text")).alias("size")), **settings)
+             .groupBy(key).agg(F.sum("copies").alias(times), F.count(F.lit(1)).alias(rows)).where(F.col(times) > 0))
+    number = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    share = F.floor(F.col(times) * number / F.col(rows)) - F.floor(F.col(times) * (number - 1) / F.col(rows))
+    columns = [F.col(f"`{c}`") for c in docs.columns]
     return (
-        with_copies(sized, **settings).where("copies > 0")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-        .select("row.*")
+        keyed.join(saved(taken), key).select(*columns, share.cast("int").alias(times)).where(F.col(times) > 0)
+        .select(*columns, F.explode(F.sequence(F.lit(1), F.col(times))).alias(times)).select(*columns)
     )
 
 

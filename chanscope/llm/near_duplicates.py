@@ -17,13 +17,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chanscope.llm.groups import (as_matrix, chunk_of, connected_components, frames, group_runs, shared_groups,
                                   spanning_links, unfinished_pairs)
-from chanscope.llm.tables import saved
+from chanscope.llm.tables import rows_of, saved, unused_name
 from chanscope.sources.tables import read_table
 
 BANDS, BAND_ROWS = 20, 5  # found with probability 0.9996 at a similarity of 0.8
@@ -106,21 +107,23 @@ def similar_pairs(signatures: np.ndarray, asks: np.ndarray, needed: dict[int, in
 
 def signed_documents(docs: DataFrame, words: int) -> DataFrame:
     """doc_id, n_shingles, digest (of the shingle set; null if empty), signature, bands."""
-    def signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("digest", pa.binary()),
+                        ("signature", pa.binary()), ("bands", pa.list_(pa.int64()))])
+
+    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in rows_of(batches):
+            found = []
+            for doc_id, text in rows:
                 shingles = shingle_set(text, words)
                 if len(shingles):
                     values = signature(shingles)
-                    rows.append((doc_id, len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()),
-                                 values.astype(np.uint8).tobytes(), band_keys(values)))
+                    found.append((doc_id, len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()),
+                                  values.astype(np.uint8).tobytes(), band_keys(values)))
                 else:
-                    rows.append((doc_id, 0, None, None, None))
-            out = pd.DataFrame(rows, columns=["doc_id", "n_shingles", "digest", "signature", "bands"])
-            yield out.astype({"doc_id": "Int64"})
+                    found.append((doc_id, 0, None, None, None))
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found), schema)], schema=schema)
 
-    return docs.select("doc_id", "text").mapInPandas(
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         signed, "doc_id long, n_shingles long, digest binary, signature binary, bands array<long>")
 
 
@@ -188,7 +191,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     to) and kept (whether that is its own). Texts that are null or have no word link with nothing. Rows with the
     same doc_id count as one document in links. Other columns are ignored.
     """
-    signed = saved(signed_documents(docs, words))
+    signed = saved(signed_documents(docs, words), texts=True)
     items = saved(signed.where(F.col("digest").isNotNull() & F.col("doc_id").isNotNull()).groupBy("digest")
              .agg(F.min(F.struct("doc_id", "signature", "bands")).alias("first"))
              .select("digest", F.col("first.doc_id").alias("id"), "first.signature", "first.bands"))
@@ -202,13 +205,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         return texts.map(lambda text: shingle_set(text, words).tobytes())
 
     sets = saved(docs.select(F.col("doc_id").alias("id"), "text").join(compared, "id", "left_semi")
-            .select("id", set_bytes("text").alias("shingles")))
+            .select("id", set_bytes("text").alias("shingles")), texts=True)
 
     chunks = meeting.select("id", "band", chunk_of(F.col("id"), F.col("band"), F.col("members")).alias("chunk"))
-    links = saved(confirmed(likely_links(chunks.join(signatures, "id"), ["band", "chunk"], percent), sets, percent))
+    links = saved(confirmed(likely_links(chunks.join(signatures, "id"), ["band", "chunk"], percent), sets, percent), texts=True)
     apart = unfinished_pairs(meeting.select("id", "band"), "band", saved(connected_components(links)))
     links = links.union(saved(links_between_components(apart.join(signatures, "id").join(sets, "id"),
-                                                       ["band", "part", "other"], percent)))
+                                                       ["band", "part", "other"], percent), texts=True))
     components = items.select("digest", "id").join(connected_components(links), "id", "left").select(
         "digest", F.coalesce("component", "id").alias("component_id"))
     return (
@@ -225,16 +228,24 @@ def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     Each text counts by itself, also where texts share a doc_id. Those without a doc_id stay only if their group has
     none with one.
     """
-    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    groups = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"), words, percent)
-    members = saved(groups.select(F.col("doc_id").alias("_row"), "component_id").distinct()
-                    .join(keyed.select("_row", "doc_id").distinct(), "_row"))
+    own = unused_name(docs, "row")
+    keyed = docs.withColumn(own, F.xxhash64("doc_id", "text"))
+    rows = keyed.select(F.col(own).alias("row"), "doc_id", "text")
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"), words, percent)
+    members = saved(groups.select(F.col("doc_id").alias("row"), "component_id")
+                    .groupBy("row", "component_id").agg(F.count(F.lit(1)).alias("times"))
+                    .join(rows.select("row", "doc_id").distinct(), "row"))
     first = (members.groupBy("component_id")
-             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "_row")).alias("first"),
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "row")).alias("first"),
                   F.count(F.lit(1)).alias("size"))
-             .where("size > 1").select("component_id", F.col("first._row").alias("_first")))
-    dropped = members.join(first, "component_id").where("_row <> _first").select("_row")
-    return keyed.join(dropped, "_row", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+             .where("size > 1").select("component_id", F.col("first.row").alias("first")))
+    # Only documents that are dropped or occur in several rows need more than a look at their key.
+    special = saved(members.join(first, "component_id", "left").withColumn("dropped", F.col("row") != F.col("first"))
+                    .where("dropped or times > 1").select(F.col("row").alias(own), "dropped"))
+    once = keyed.join(special, own, "left_anti")
+    repeated = (keyed.join(special.where("dropped is null or not dropped"), own, "left_semi")
+                .dropDuplicates(["doc_id", "text"]))
+    return once.union(repeated).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,57 +12,21 @@
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanscope.llm.bpe import default_ranks_path, encoder
 from chanscope.llm.tables import saved
+from chanscope.llm.token_pieces import SEQUENCE_TOKENS, tokenized_pieces
 from chanscope.operators.ranking import with_global_rank
 from chanscope.sources.tables import read_table
 
-SEQUENCE_TOKENS = 1024
-END_OF_DOCUMENT = 2
 FIT_STEPS = 300
 
 Pattern = tuple[int, ...]
 
 
-def cut(tokens: int, capacity: int) -> list[tuple[int, int]]:
-    """(start, length) of the pieces of a document: whole sequences, with the remainder first."""
-    first = tokens % capacity or min(tokens, capacity)
-    return [(0, first)] + [(start, capacity) for start in range(first, tokens, capacity)]
-
-
-def tokenized_pieces(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, ranks_path: str | None = None) -> DataFrame:
-    """One row per piece of each document: doc_id, piece, start, length, ids_crc32.
-
-    A null text counts as empty; every document ends with one end-of-document id, so an empty one is
-    a piece of length 1. Repeated rows are documents of their own.
-    """
-    ranks_path = ranks_path or default_ranks_path()
-    end = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
-
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(ranks_path).encode
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encode(text or "") + end
-                for number, (start, length) in enumerate(cut(len(ids) // 4, capacity)):
-                    rows.append((doc_id, number, start, length,
-                                 zlib.crc32(memoryview(ids)[4 * start:4 * (start + length)])))
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-            yield out.astype({"doc_id": "Int64"})
-
-    return docs.select("doc_id", "text").mapInPandas(
-        pieces, "doc_id long, piece int, start long, length long, ids_crc32 long")
-
-
 def exact_patterns(capacity: int) -> np.ndarray:
     """All (a >= b >= c), b and c possibly 0, with a + b + c = capacity."""
     a, b = np.meshgrid(np.arange(1, capacity + 1), np.arange(capacity + 1), indexing="ij")
@@ -174,7 +138,7 @@ def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, ranks_path:
     Returns doc_id, piece, start, length, ids_crc32, sequence_id, offset. Only documents longer than a
     sequence are cut. No documents give no rows; other columns of ``docs`` are ignored.
     """
-    return pack_pieces(saved(tokenized_pieces(docs, capacity, ranks_path)), capacity)
+    return pack_pieces(saved(tokenized_pieces(docs, capacity, ranks_path), texts=True), capacity)
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,15 +10,29 @@ from pyspark.sql import DataFrame
 from chanscope.session import scratch_dir
 
 
-def saved(df: DataFrame) -> DataFrame:
+TEXTS_PER_BATCH = 1000  # whole texts, or their shingle sets, that travel to a Python worker together
+BATCH_LIMITS = {"spark.sql.execution.arrow.maxRecordsPerBatch": TEXTS_PER_BATCH,
+                "spark.sql.execution.arrow.maxBytesPerBatch": 8 << 20}
+
+
+def saved(df: DataFrame, texts: bool = False) -> DataFrame:
     """Write ``df`` as Parquet to the shared checkpoint folder and read it back.
 
     Like ``checkpoint()`` it cuts the lineage, so that lost executors cost no earlier work. Unlike there, the
-    planner then knows the true size, where estimates of repeated joins would multiply.
+    planner then knows the true size, where estimates of repeated joins would multiply. With ``texts``, Python
+    workers get smaller batches, as both sides hold a whole batch in memory.
     """
-    path = scratch_dir(df.sparkSession, "table")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = scratch_dir(spark, "table")
+    usual = {name: spark.conf.get(name) for name in BATCH_LIMITS} if texts else {}
+    try:
+        for name in usual:
+            spark.conf.set(name, BATCH_LIMITS[name])
+        df.write.parquet(path)
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def rows_of(batches: Iterator[pa.RecordBatch], at_once: int = 500) -> Iterator[list[tuple]]:
