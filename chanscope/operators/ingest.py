@@ -6,7 +6,7 @@ Order matters: the channel-day average is taken over the whole fetched batch
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chanscope.functions.links import embed_snippet, message_url
@@ -24,22 +24,17 @@ CHANNEL_DETAILS = ("title", "members_count", "description", "creation_date", "ve
 MESSAGE_DETAILS = ("forwards", "replies", "forwarded_from", "reply_to", "mentioned", "edit_date", "sender_id")
 
 
-def with_run_average(batch: DataFrame) -> DataFrame:
-    """Batch rows with the mean views of their channel-day within the batch."""
+def with_run_average(batch: DataFrame, per_run: bool = False) -> DataFrame:
+    """Batch rows with the mean views of their channel-day within the batch, or within each fetch run of it."""
+    key = ["fetch_run_id"] * per_run + ["channel_id", "day"]
     batch = batch.withColumn("day", F.to_date("date_sent"))
-    averages = daily_average(batch).select("channel_id", "day", "average_views")
-    return batch.join(averages, ["channel_id", "day"], "inner")
+    return batch.join(daily_average(batch, key).select(*key, "average_views"), key, "inner")
 
 
 def normalise_types(df: DataFrame) -> DataFrame:
     """Integer columns never NULL (0), text columns never NULL (''). Keys stay as they are."""
-    for c in INTEGER_COLUMNS:
-        if c in df.columns:
-            df = df.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast("long"))
-    for c in TEXT_COLUMNS:
-        if c in df.columns:
-            df = df.withColumn(c, F.coalesce(F.col(c), F.lit("")))
-    return df
+    integers = {c: F.coalesce(F.col(c), F.lit(0)).cast("long") for c in INTEGER_COLUMNS if c in df.columns}
+    return df.withColumns(integers | {c: F.coalesce(F.col(c), F.lit("")) for c in TEXT_COLUMNS if c in df.columns})
 
 
 def stored_part(archive: DataFrame) -> DataFrame:
@@ -50,17 +45,14 @@ def stored_part(archive: DataFrame) -> DataFrame:
         "average_difference": difference, "score": score, "label": label_value("label"), "source": F.lit("stored")})
 
 
-def new_part(scored: DataFrame, archive: DataFrame, directory: DataFrame) -> DataFrame:
-    """Unseen keys of fetched rows with an average as complete stored rows: numbered after the stored ones, with
-    channel details, links, score and media."""
-    fresh = with_global_rank(latest_per_fetch_key(new_rows(scored, archive)),
-                             [F.col("channel_username").asc_nulls_last(), F.col("message_id")], "_place")
+def complete_rows(fresh: DataFrame, directory: DataFrame, number: Column) -> DataFrame:
+    """Fetched rows with an average as complete stored rows, with channel details, links, score and media; ``number``
+    becomes their archive_row."""
     details = directory.select("channel_id", *[F.col(c).alias(f"_d_{c}") for c in CHANNEL_DETAILS])
-    last = archive.agg(F.coalesce(F.max("archive_row"), F.lit(0))).scalar()
     u, c, m = F.col("channel_username"), F.col("channel_id"), F.col("message_id")
     score, difference = score_columns(F.col("views"), F.col("average_views"))
     return fresh.join(details, "channel_id", "left").select(
-        (last + F.col("_place")).alias("archive_row"), u.alias("username"), "message_id", "channel_id",
+        number.cast("long").alias("archive_row"), u.alias("username"), "message_id", "channel_id",
         *[F.col(f"_d_{c}").alias(c) for c in CHANNEL_DETAILS], "message_text", "date_sent",
         F.coalesce("views", F.lit(0)).cast("long").alias("views"),
         message_url(u, c, m).alias("url"), embed_snippet(u, c, m).alias("embed"),
@@ -71,6 +63,14 @@ def new_part(scored: DataFrame, archive: DataFrame, directory: DataFrame) -> Dat
     )
 
 
+def new_part(scored: DataFrame, archive: DataFrame, directory: DataFrame) -> DataFrame:
+    """Unseen keys of fetched rows with an average as complete stored rows, numbered after the stored ones."""
+    fresh = with_global_rank(latest_per_fetch_key(new_rows(scored, archive)),
+                             [F.col("channel_username").asc_nulls_last(), F.col("message_id")], "_place")
+    last = archive.agg(F.coalesce(F.max("archive_row"), F.lit(0))).scalar()
+    return complete_rows(fresh, directory, last + F.col("_place"))
+
+
 def merge_run(archive: DataFrame, batch: DataFrame, directory: DataFrame) -> DataFrame:
     """Stored rows plus the batch's new keys, one row per key, types normalised.
 
