@@ -16,6 +16,7 @@ from chanscope.operators.scoring import daily_average, score_columns
 from chanscope.plans import expected_sql as _sql
 from chanscope.session import scratch_dir
 from chanscope.sinks.files import write_csv, write_json_lines, write_version
+from chanscope.sources.listing import EXPORT_PREFIX
 from chanscope.sources.tables import STORED_TABLE, read_table
 
 
@@ -104,6 +105,13 @@ def ingest_run(spark: SparkSession, root: str, run: int | None = None) -> DataFr
         "label", "source")
 
 
+def publish_version(spark: SparkSession, version: str, location: str, name: str = EXPORT_PREFIX) -> list[str]:
+    """Write the stored table of ``version`` to ``location`` as the JSON and CSV exports that the application loads."""
+    merged = read_table(spark, version, STORED_TABLE)
+    return [write_json_lines(merged, f"{location.rstrip('/')}/{name}.json"),
+            write_csv(merged, f"{location.rstrip('/')}/{name}.csv")]
+
+
 def rescore_archive(spark: SparkSession, root: str) -> DataFrame:
     """Score and difference of every stored row recomputed from its stored average."""
     (archive,) = _tables(spark, root, "message_archive")

@@ -251,18 +251,18 @@ CHANNEL_ACTIVITY_REPORT_SQL = (
     f"any_value(s.average_views) AS average_views, max(s.score) AS max_score, "
     f"arg_max(s.message_id, [s.score, -s.message_id]) AS best_message_id "
     f"FROM {_SCORED} s LEFT JOIN channel_directory d ON s.channel_id = d.channel_id GROUP BY s.channel_id, s.day, d.title")
-_MEDIA_FLAT = ("CASE WHEN media IS NULL THEN '' WHEN media.class = 'Document' THEN coalesce(CASE "
+MEDIA_FLAT = ("CASE WHEN media IS NULL THEN '' WHEN media.class = 'Document' THEN coalesce(CASE "
                "list_filter(media.attributes, lambda a: a.kind IN ('video', 'audio', 'sticker', 'gif'))[1].kind "
                "WHEN 'video' THEN 'Video' WHEN 'audio' THEN CASE WHEN coalesce(list_filter(media.attributes, "
                "lambda a: a.kind IN ('video', 'audio', 'sticker', 'gif'))[1].voice, false) THEN 'Voice' ELSE 'Audio' END "
                "WHEN 'sticker' THEN 'Sticker' WHEN 'gif' THEN 'GIF' END, 'Document') "
                "WHEN media.class = 'WebPage' THEN 'Webpage' ELSE media.class END")
 MEDIA_TYPE_SQL = (
-    f"SELECT channel_id, message_id, {_MEDIA_FLAT} AS media_type, media.size AS media_size, "
+    f"SELECT channel_id, message_id, {MEDIA_FLAT} AS media_type, media.size AS media_size, "
     f"media.caption AS media_caption FROM (SELECT *, row_number() OVER (PARTITION BY channel_id, message_id "
     f"ORDER BY fetch_run_id DESC, fetched_at DESC, views DESC NULLS LAST, media IS NULL) AS rn "
     f"FROM fetched_messages) WHERE rn = 1")
-MEDIA_MIX_BY_CHANNEL_SQL = (f"SELECT channel_id, {_MEDIA_FLAT} AS media_type, count(*) AS messages, "
+MEDIA_MIX_BY_CHANNEL_SQL = (f"SELECT channel_id, {MEDIA_FLAT} AS media_type, count(*) AS messages, "
                             f"avg(score) AS average_score FROM {_SCORED_MEDIA} GROUP BY ALL")
 MESSAGE_URLS_SQL = (
     "SELECT channel_id, channel_username, message_id, "
@@ -301,7 +301,7 @@ MESSAGE_EXPORT_SQL = (
     f"coalesce(d.members_count, 0) AS members_count, s.message_id, coalesce(message_text, '') AS message_text, "
     f"date_sent, edit_date, coalesce(views, 0) AS views, coalesce(forwards, 0) AS forwards, coalesce(replies, 0) AS "
     f"replies, forwarded_from, reply_to, mentioned, sender_id, url, embed, average_views, average_difference, score, "
-    f"{_MEDIA_FLAT} AS media_type, media.size AS media_size, media.caption AS media_caption FROM "
+    f"{MEDIA_FLAT} AS media_type, media.size AS media_size, media.caption AS media_caption FROM "
     f"{_scored(', media IS NULL, forwards DESC NULLS LAST, replies DESC NULLS LAST')} s "
     f"JOIN ({MESSAGE_URLS_SQL}) u ON u.channel_id = s.channel_id AND u.message_id = s.message_id AND "
     f"u.channel_username IS NOT DISTINCT FROM s.channel_username "

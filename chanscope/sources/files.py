@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from urllib.parse import unquote, urlparse
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
@@ -13,7 +14,7 @@ from pyspark.sql import types as T
 from chanscope.functions.values import channel_title, empty_as_null, finite_number, label_value, wall_clock
 from chanscope.schema import DOCUMENT, DOCUMENT_COLUMNS, STORED_CSV
 from chanscope.sinks.files import CSV_OPTIONS, JSON_OPTIONS
-from chanscope.sources.listing import EXPORT_PREFIX
+from chanscope.sources.listing import EXPORT_PREFIX, pick_messages_file
 
 LOG = logging.getLogger(__name__)
 MAX_TEXT = 2**31 - 1  # longest text that Spark holds
@@ -71,25 +72,37 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return spark.read.schema(schema).options(**JSON_OPTIONS).json(path)
 
 
+def with_stored_columns(rows: DataFrame) -> DataFrame:
+    """``typed_messages`` of rows that may lack some of the stored table's columns (NULL) or have others (left out)."""
+    known = rows.select(*[name for name in STORED_CSV.names if name in rows.columns])
+    stored = rows.sparkSession.createDataFrame([], STORED_CSV)
+    return typed_messages(stored.unionByName(known, allowMissingColumns=True))
+
+
 def read_location(spark: SparkSession, location: str) -> DataFrame:
     """Messages of a location in its own format, with the columns of ``typed_messages``.
 
-    Files named ``.csv`` must have the stored table's columns in their header, in any order; all others must
-    be message documents. A location without files or with neither is a ``ValueError``.
+    That is CSV with a header if all files are named ``.csv``, else records as JSON lines, else message documents. CSV
+    and JSON lines have the stored table's column names in any order; only ``message_id`` must be there. A location
+    without files or without messages is a ``ValueError``.
     """
     names = spark.read.text(location).inputFiles()
     if not names:
         raise ValueError(f"no files in {location}")
     if all(name.lower().endswith(".csv") for name in names):
-        header = spark.read.option("header", "true").csv(location).columns
-        if sorted(header) != sorted(STORED_CSV.names):
+        header = spark.read.options(**CSV_OPTIONS).csv(location).columns
+        if "message_id" not in header:
             raise ValueError(f"{location} has other columns: {header}")
-        return typed_messages(read_stored_csv(spark, location, T.StructType([STORED_CSV[c] for c in header])))
+        types = {field.name: field.dataType for field in STORED_CSV}
+        return with_stored_columns(read_stored_csv(
+            spark, location, T.StructType([T.StructField(name, types.get(name, T.StringType())) for name in header])))
+    lines = read_json_lines(spark, location, STORED_CSV)
+    if not lines.where(F.col("message_id").isNotNull()).isEmpty():
+        return typed_messages(lines)
     documents = spark.read.schema(DOCUMENT).option("multiLine", "true").json(location)
     if documents.where(F.col("messages").isNotNull()).isEmpty():
-        raise ValueError(f"no message documents in {location}")
-    stored = spark.createDataFrame([], STORED_CSV)
-    return typed_messages(stored.unionByName(document_records(spark, location), allowMissingColumns=True))
+        raise ValueError(f"no messages in {location}")
+    return with_stored_columns(document_records(spark, location))
 
 
 def read_messages_or_empty(spark: SparkSession, candidates: list[str]) -> tuple[DataFrame, str | None]:
@@ -109,18 +122,34 @@ LOADED_COLUMNS = ["archive_row", "message_id", "username", "title", "message_tex
                   "media_type", "label"]
 
 
-def load_message_store(spark: SparkSession, locations: list[str], prefix: str = EXPORT_PREFIX
-                       ) -> tuple[DataFrame, str | None]:
-    """Messages of the first location that holds an export, and the path that was read.
+def picked_export(spark: SparkSession, location: str, prefix: str = EXPORT_PREFIX) -> str | None:
+    """Path of the one file or folder right below ``location`` that ``pick_messages_file`` chooses."""
+    base = location.rstrip("/")
+    files = spark.read.option("recursiveFileLookup", "true").text(base).inputFiles()
+    folder = urlparse(base).path + "/"
+    below = [unquote(urlparse(name).path) for name in files]
+    keys = sorted({name[len(folder):].split("/")[0] for name in below if name.startswith(folder)})
+    picked = pick_messages_file(spark.createDataFrame([(key,) for key in keys], "object_key string"), prefix).first()
+    return picked and f"{base}/{picked['object_key']}"
+
 
-    An export is every file or folder named ``*<prefix>*.json`` or, without one, ``*<prefix>*.csv``; other files
-    are passed over. ``file_format`` tells which it was. Without any export the table is empty and the path ``None``.
+def load_message_store(spark: SparkSession, locations: list[str], prefix: str = EXPORT_PREFIX,
+                       columns: list[str] = LOADED_COLUMNS) -> tuple[DataFrame, str | None]:
+    """Messages of the first location that holds a readable export, and the path that was read.
+
+    In each location one file or folder is read, the one that ``pick_messages_file`` chooses by name; others, older
+    exports among them, are passed over. ``file_format`` tells its format. Without any export the table is empty and the
+    path ``None``.
     """
     for location in locations:
-        for file_format in ("json", "csv"):
-            path = f"{location.rstrip('/')}/*{prefix}*.{file_format}"
-            found, used = read_messages_or_empty(spark, [path])
-            if used:
-                return found.select(*LOADED_COLUMNS, F.lit(file_format).alias("file_format")), path
+        try:
+            path = picked_export(spark, location, prefix)
+        except (PySparkException, Py4JError) as error:  # missing or unreachable
+            LOG.info("%s skipped: %s", location, error)
+            continue
+        found, used = read_messages_or_empty(spark, [path] if path else [])
+        if used:
+            LOG.info("messages loaded from %s", used)
+            return found.select(*columns, F.lit(used.rsplit(".", 1)[1]).alias("file_format")), used
     empty, _ = read_messages_or_empty(spark, [])
-    return empty.select(*LOADED_COLUMNS, F.lit("").alias("file_format")), None
+    return empty.select(*columns, F.lit("").alias("file_format")), None

@@ -5,12 +5,13 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from chanscope.plans import search
+from chanscope.plans import ingest, search
 from chanscope.schema import DOCUMENT_COLUMNS, FETCHED_TEXT, STORED_CSV
 from chanscope.sinks.files import write, write_csv, write_messages_documents
 from chanscope.sinks.targets import write_all
 from chanscope.sources.files import load_message_store, read_csv, read_messages_json, read_messages_or_empty
 from chanscope.sources.listing import pick_messages_file
+from chanscope.sources.tables import STORED_TABLE, read_table
 
 # Made-up message rows for the tests: quotes, commas, line breaks, tabs, Unicode, '' and NULL.
 TEXTS = ['a "quoted", text\nwith a break', "", None, "\ttab  ", "émoji 🔴 кириллица", "\\ backslash", "\\N", "\\\\N"]
@@ -97,6 +98,31 @@ def test_export_is_found_in_its_own_format(spark, tmp_path):
     assert path is None and none.columns == from_csv.columns and none.isEmpty()
 
 
+def test_published_versions_are_loaded_whole(spark, odd, tmp_path):
+    """Every row of a merged table comes back from its JSON and from its CSV; an older export beside them adds none."""
+    result = ingest.run_ingest(spark, odd, str(tmp_path / "versions"))
+    store = tmp_path / "store"
+    write_csv(read_table(spark, odd, STORED_TABLE), str(store / "old_Channel_Messages.csv"))
+    csv_only = tmp_path / "csv only"
+    write_csv(read_table(spark, result.version, STORED_TABLE), str(csv_only / "channel_messages.csv"))
+    ingest.publish_version(spark, result.version, str(store))
+    columns = ["username", "message_id", "archive_row", "channel_id", "message_text", "date_sent", "views",
+               "average_views", "score", "label"]
+    merged = read_table(spark, result.version, STORED_TABLE)
+    expected = merged.select(*[F.nullif(c, F.lit("")) if c in ("username", "message_text") else F.col(c) for c in columns])
+    for place, ending in ((store, ".json"), (csv_only, ".csv")):
+        loaded, path = load_message_store(spark, [str(place)], columns=columns)
+        assert path.endswith(f"/channel_messages{ending}")
+        assert sorted(map(repr, map(tuple, loaded.drop("file_format").collect()))) == sorted(
+            map(repr, map(tuple, expected.collect())))
+
+
+def test_exports_may_have_other_columns(spark, tmp_path):
+    (tmp_path / "a_channel_messages.csv").write_text("views,message_id,mood\n7,1,calm\n")
+    loaded, _ = load_message_store(spark, [str(tmp_path)])
+    assert [(r.message_id, r.views, r.title) for r in loaded.collect()] == [(1, 7, "Desconocido")]
+
+
 def test_pick_messages_file(spark):
     listing = spark.createDataFrame(
         [("b/channel_messages.csv",), ("a/Channel_Messages.JSON",), ("c/channel_messages.json",),
