@@ -55,7 +55,10 @@ def first_parts(spark: SparkSession, stored: str, out_root: str) -> TableParts:
 
 def append_run(spark: SparkSession, parts: TableParts, candidates: DataFrame, directory: DataFrame, run: int,
                folder: str) -> TableParts:
-    """Write the messages of a run that no part holds to ``folder`` and return the parts with it."""
+    """Write the messages of a run that no part holds to ``folder`` and return the parts with it.
+
+    A folder that an interrupted attempt left is written anew.
+    """
     keys = candidates.select(F.col("channel_username").alias("_b_user"), F.col("message_id").alias("_b_id"))
     stored = parts.read(spark).select("username", "message_id")
     # The run's keys are few, so they go to the stored ones and not the other way round.
@@ -65,11 +68,8 @@ def append_run(spark: SparkSession, parts: TableParts, candidates: DataFrame, di
     rows = normalise_types(complete_rows(new_rows(candidates, known), directory, number)).withColumn(
         "entry_run", F.lit(run).cast("long"))
     last = Observation()
-    write_parquet(rows.observe(last, F.max("archive_row").alias("last_row")), folder)
-    missing = [field for field in rows.schema if field.name not in parts.schema.names]
-    for field in missing:
-        parts.schema.add(field)
-    return parts.with_folder(folder, last_run=run, last_row=last.get["last_row"] or parts.notes["last_row"])
+    write_parquet(rows.observe(last, F.max("archive_row").alias("last_row")), folder, mode="overwrite")
+    return parts.with_folder(folder, rows.schema, last_run=run, last_row=last.get["last_row"] or parts.notes["last_row"])
 
 
 def catch_up(spark: SparkSession, root: str, out_root: str, stored: str | None = None) -> CatchUp:

@@ -35,14 +35,18 @@ class TableParts:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(self.schema).parquet(*self.folders)
 
-    def with_folder(self, folder: str, **notes: int) -> TableParts:
-        return replace(self, folders=(*self.folders, folder), notes=self.notes | notes)
+    def with_folder(self, folder: str, schema: T.StructType, **notes: int) -> TableParts:
+        """These parts and one more, whose own columns are added to the table."""
+        added = [field for field in schema if field.name not in self.schema.names]
+        return replace(self, folders=(*self.folders, folder), schema=T.StructType([*self.schema, *added]),
+                       notes=self.notes | notes)
 
 
-def write_parts(spark: SparkSession, root: str, name: str, parts: TableParts) -> None:
-    """Make ``parts`` the table ``name`` of a new folder ``root``."""
+def write_parts(spark: SparkSession, root: str, name: str, parts: TableParts,
+                mode: str = "errorifexists") -> None:
+    """Make ``parts`` the table ``name`` of the folder ``root``."""
     text = json.dumps({"folders": parts.folders, "schema": parts.schema.jsonValue(), "notes": parts.notes})
-    spark.range(1, numPartitions=1).select(F.lit(text)).write.text(f"{root.rstrip('/')}/{name}.parts")
+    spark.range(1, numPartitions=1).select(F.lit(text)).write.mode(mode).text(f"{root.rstrip('/')}/{name}.parts")
 
 
 def read_parts(spark: SparkSession, root: str, name: str) -> TableParts | None:

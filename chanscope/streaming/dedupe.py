@@ -1,8 +1,7 @@
 """Continuous de-duplication of fetched rows by message key.
 
-Each micro-batch (one or more whole fetch runs, in run order) is reduced to
-the first sighting of every key it holds: the earliest run, within it the
-latest fetch, then larger views. Keys already emitted by earlier batches are
+Each micro-batch (one whole fetch run) is reduced to the preferred row of
+every key it holds: the latest fetch, then larger views. Keys already emitted by earlier batches are
 removed with an anti join against the output (NULL usernames are one key),
 and the rest is written to the batch's own folder. A batch replayed after a
 failure rewrites only its folder and only sees the output of earlier batches,
@@ -17,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chanscope.operators.snapshot import earliest_run_first, pick_one_per_key
-from chanscope.streaming.sources import fetched_stream, read_parquet_if_present
+from chanscope.streaming.runs import process_runs
+from chanscope.streaming.sources import read_parquet_if_present
 
 KEY = ("channel_username", "message_id")
 OUTPUT_COLUMNS = ("channel_username", "message_id", "channel_id", "fetch_run_id", "date_sent", "views")
@@ -45,16 +45,15 @@ def unseen(rows: DataFrame, known: DataFrame | None) -> DataFrame:
     return rows.join(known, cond, "left_anti")
 
 
-def run_dedupe(spark: SparkSession, source: str, output: str, checkpoint: str, files_per_batch: int | None = 1) -> str:
-    """Process every landed file not processed yet, then stop."""
+def run_dedupe(spark: SparkSession, finished: str, output: str, checkpoint: str) -> str:
+    """Process every announced fetch run not processed yet, then stop. ``finished`` is described in
+    ``chanscope.streaming.runs``."""
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = unseen(first_sightings(batch), emitted_before(spark, output, batch_id))
+    def on_run(run: int, rows: DataFrame, batch_id: int) -> None:
+        fresh = unseen(first_sightings(rows), emitted_before(spark, output, batch_id))
         fresh.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
-    query = (fetched_stream(spark, source, files_per_batch).writeStream.foreachBatch(on_batch)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    process_runs(spark, finished, checkpoint, on_run)
     return output
 
 

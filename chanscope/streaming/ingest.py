@@ -1,11 +1,9 @@
-"""Continuous ingest: every micro-batch of fetch runs merged into the stored table.
+"""Continuous ingest: every fetch run is appended to the stored message table as it arrives.
 
-Each batch appends the keys it sees for the first time, scored against the channel-day
-average of their own run (taken over all of the run's rows, before known keys
-are removed). Appends go to one folder per batch id: a batch replayed after a
-failure rewrites only its own folder, and the keys known to batch ``k`` are
-the stored keys plus those appended by batches before ``k``, so a restart
-neither loses nor double counts a message.
+Each micro-batch is one run and leaves one version of the table, which keeps the folders of the version before it and
+adds one with the messages that run brought, as complete records. Channel-day averages are taken over all of the run's
+rows, before known keys are removed. A run processed again after a failure writes its own version anew, from the same
+version before it, so a restart neither loses nor double counts a message.
 """
 
 from __future__ import annotations
@@ -13,57 +11,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanscope.operators.scoring import daily_average, score_columns
-from chanscope.operators.snapshot import earliest_run_first, pick_one_per_key
-from chanscope.streaming.sources import fetched_stream, read_parquet_if_present
+from chanscope.plans.catch_up import append_run, first_parts, run_candidates
+from chanscope.sources.tables import STORED_TABLE, read_parts, write_parts
+from chanscope.streaming.runs import process_runs
 
-FETCH_KEY = ("channel_username", "message_id")
-APPENDED_COLUMNS = ["username", "message_id", "channel_id", "date_sent", "views", "average_views", "score",
-                    "first_run"]
 
+def version_of(versions: str, batch_id: int) -> str:
+    return f"{versions.rstrip('/')}/batch_id={batch_id}"
 
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, stored: DataFrame, appended: str) -> None:
-    """Append the first sightings of unknown keys in ``batch`` to ``appended``/batch_id=<id>."""
-    rows = batch.filter(F.col("date_sent").isNotNull()).dropDuplicates().withColumn("day", F.to_date("date_sent"))
-    averages = daily_average(rows, ("fetch_run_id", "channel_id", "day")).select(
-        "fetch_run_id", "channel_id", "day", "average_views")
-    first = pick_one_per_key(rows.join(averages, ["fetch_run_id", "channel_id", "day"]), FETCH_KEY,
-                             earliest_run_first())
-    known = stored.select(F.col("username").alias("_k_user"), F.col("message_id").alias("_k_id"))
-    written = read_parquet_if_present(spark, appended)
-    if written is not None:
-        earlier = written.filter(F.col("batch_id") < batch_id)
-        known = known.unionByName(earlier.select(F.col("username").alias("_k_user"),
-                                                 F.col("message_id").alias("_k_id")))
-    cond = (first["message_id"] == F.col("_k_id")) & first["channel_username"].eqNullSafe(F.col("_k_user"))
-    new = first.join(known, cond, "left_anti")
-    score, _ = score_columns(F.col("views"), F.col("average_views"))
-    new.select(
-        F.col("channel_username").alias("username"), "message_id", "channel_id", "date_sent",
-        F.coalesce("views", F.lit(0)).cast("long").alias("views"), "average_views", score.alias("score"),
-        F.col("fetch_run_id").alias("first_run"),
-    ).write.mode("overwrite").parquet(f"{appended}/batch_id={batch_id}")
 
+def run_ingest_stream(spark: SparkSession, finished: str, stored: str, directory: DataFrame, versions: str,
+                      checkpoint: str) -> str:
+    """Append every announced run not processed yet to the stored table and return the folder of its last version.
 
-def run_ingest_stream(spark: SparkSession, source: str, archive: DataFrame, appended: str, checkpoint: str,
-                      files_per_batch: int | None = 1) -> str:
-    """Merge every landed fetch run not processed yet into the stored table, then stop."""
-    stored = archive.select("username", "message_id")
+    ``stored`` is the folder of tables to begin with. ``finished`` is described in ``chanscope.streaming.runs``.
+    """
+    known = {-1: read_parts(spark, version_of(versions, -1), STORED_TABLE)}  # versions by batch
+    if known[-1] is None:
+        known[-1] = first_parts(spark, stored, versions)
+        write_parts(spark, version_of(versions, -1), STORED_TABLE, known[-1])
+    while parts := read_parts(spark, version_of(versions, max(known) + 1), STORED_TABLE):
+        known[max(known) + 1] = parts
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, batch_id, stored, appended)
+    def on_run(run: int, rows: DataFrame, batch_id: int) -> None:
+        version = version_of(versions, batch_id)
+        known[batch_id] = append_run(spark, known[batch_id - 1], run_candidates(rows), directory, run, f"{version}/rows")
+        write_parts(spark, version, STORED_TABLE, known[batch_id], mode="overwrite")
 
-    query = (fetched_stream(spark, source, files_per_batch).writeStream.foreachBatch(on_batch)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
-    return appended
+    process_runs(spark, finished, checkpoint, on_run)
+    return version_of(versions, max(known))
 
 
-def appended_rows(spark: SparkSession, appended: str) -> DataFrame:
-    """All rows appended so far (one per new key)."""
-    written = read_parquet_if_present(spark, appended)
-    if written is None:
-        return spark.createDataFrame([], "username string, message_id long, channel_id long, "
-                                         "date_sent timestamp_ntz, views long, average_views double, "
-                                         "score double, first_run long")
-    return written.select(*APPENDED_COLUMNS)
+def appended_rows(messages: DataFrame) -> DataFrame:
+    """The messages that runs brought, with the run that brought them."""
+    return messages.where(F.col("entry_run").isNotNull()).select(
+        "username", "message_id", "channel_id", "date_sent", "views", "average_views", "score",
+        F.col("entry_run").alias("first_run"))
