@@ -38,6 +38,7 @@ from chanscope.session import scratch_dir
 from chanscope.sources.tables import read_table
 
 BLOCK_LINES = 300
+PART_BYTES = 1 << 27  # of records that a part of the index covers, where that gives enough parts for all cores
 LEAST_SHARED = 0  # bytes from which an equal payload is stored once
 OPEN_FILES = 32
 KEY_BREAKS = re.compile(r"[\x00-\x20\x7f]")
@@ -172,7 +173,9 @@ def write_index(captures: DataFrame, folder: str) -> list[tuple[tuple[str, int],
                 out.write(zlib.compress(json.dumps(directory).encode()))
             yield pd.DataFrame([(directory[0][0], directory[0][1], name)], columns=["url_key", "page_id", "file"])
 
-    ordered = captures.repartitionByRange("url_key", F.coalesce("page_id", F.lit(-1))).sortWithinPartitions(
+    archived = captures.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    count = max(archived // PART_BYTES, captures.sparkSession.sparkContext.defaultParallelism)
+    ordered = captures.repartitionByRange(count, "url_key", F.coalesce("page_id", F.lit(-1))).sortWithinPartitions(
         "url_key", F.coalesce("page_id", F.lit(-1)))
     parts = ordered.mapInPandas(write, "url_key string, page_id long, file string").collect()
     return sorted(((r["url_key"], r["page_id"]), r["file"]) for r in parts)
@@ -223,8 +226,8 @@ def look_up(captures: DataFrame, parts: list[tuple[tuple[str, int], str]], index
     """Records of the given page_id and url, read through the index: page_id, payload_bytes, payload_digest,
     record_type, refers_to, payload (null for revisits).
 
-    Look-ups are sorted as the index is, so that each task reads neighbouring blocks once. Pages without a
-    record are left out.
+    Look-ups are sorted as the index is and dealt into as many tasks as it has parts, so that each task reads
+    neighbouring blocks once and about as many bytes as the others. Pages without a record are left out.
     """
     key = F.pandas_udf(lambda urls: urls.map(url_key), "string")
 
@@ -249,7 +252,7 @@ def look_up(captures: DataFrame, parts: list[tuple[tuple[str, int], str]], index
 
     keyed = captures.select(key(F.coalesce("url", F.lit(""))).alias("url_key"), F.coalesce("page_id", F.lit(-1)).alias("page_id"))
     return (
-        keyed.repartitionByRange("url_key", "page_id").sortWithinPartitions("url_key", "page_id")
+        keyed.repartitionByRange(max(len(parts), 1), "url_key", "page_id").sortWithinPartitions("url_key", "page_id")
         .mapInPandas(read, "page_id long, payload_bytes long, payload_digest string, record_type string, "
                            "refers_to long, payload string")
     )

@@ -59,6 +59,26 @@ def test_no_vectors(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_huge_components_have_a_defined_score(spark):
+    rows = [(0, [1e20, 1.0]), (1, [1e20, 0.0]), (2, [-1e20, 0.0]), (3, [1.0, 1.0]), (4, [1e305, 0.0])]
+    found = vector_search.top_matches(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r["vec_id"]: r["score"] for r in found} == {1: 2 ** 63 - 1, 2: -2 ** 63, 3: 2 ** 63 - 1}
+
+
+def test_few_candidates_are_scored_exactly(monkeypatch):
+    """Random vectors that vary more along some axes than along others."""
+    rng = np.random.default_rng(3)
+    vectors = np.floor(1024 * rng.normal(size=(3000, 32)) * np.linspace(2, 0.1, 32) @ np.linalg.qr(rng.normal(size=(32, 32)))[0])
+    scored, exact = [], vector_search.exact_scores
+    monkeypatch.setattr(vector_search, "exact_scores", lambda a, b: scored.append(len(a) * len(b)) or exact(a, b))
+    ids = np.arange(3000)
+    found = list(vector_search.search_block(vectors[:50], ids[:50], vectors, ids, vector_search.principal_axes(vectors, 32)))
+    assert sum(scored) < 0.3 * 50 * 3000
+    scores = vectors[:50] @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    assert all((best == np.lexsort((ids, -scores[k]))[:10]).all() for k, best, _ in found)
+
+
 def test_pages_come_back_from_the_archive(spark):
     """Made-up pages with equal payloads, odd URLs, nulls and line breaks as in headers."""
     pages = [(1, "http://www.a.example/x y", "<p>é</p>"), (2, "https://a.example/x", "<p>é</p>"), (3, None, None),
