@@ -180,8 +180,7 @@ def labelled_passages(docs: DataFrame, per_language: int = PER_LANGUAGE) -> Data
     These are the documents with the lowest hashes of their ids. A share of the hashes that fits the size of the
     language is cut off first, so that the final choice ranks few rows, however many have the language.
     """
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull()
-                          & ~held_out(F.col("doc_id")))
+    labelled = docs.select("doc_id", "lang", "text").dropna().where(~held_out(F.col("doc_id")))
     sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("_size"))  # as many rows as the network has outputs
     place = (F.xxhash64("doc_id") / F.lit(2.0 ** 64)) + 0.5  # from 0 to 1
     start = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - WINDOW, F.lit(1))) + 1

@@ -107,6 +107,14 @@ def test_languages_of_held_out_documents(spark, sf001):
     assert sum(r["lang_pred"] == languages[r["doc_id"]] for r in found) >= 0.95 * len(found)
 
 
+def test_columns_named_like_internal_ones_stay(odd_docs):
+    docs = odd_docs.withColumns({name: F.lit(name) for name in ("_size", "_row", "row", "times", "rows")})
+    for result in (language_id.with_language(docs, language_id.train_on(docs)), near_duplicates.one_of_each_group(docs),
+                   mixing.mix_documents(docs)):
+        row = result.first()
+        assert all(row[name] == name for name in ("_size", "_row", "row", "times", "rows"))
+
+
 def test_texts_without_letters_are_undetermined(odd_docs):
     rows = language_id.with_language(odd_docs, language_id.train_on(odd_docs)).collect()
     assert {r["lang_pred"] for r in rows if r["doc_id"] in (1, 2, 3)} == {"und"}
