@@ -63,18 +63,8 @@ def empty_as_null(c: Column | str) -> Column:
     return F.when(c != "", c)
 
 
-def zero_if_null(c: Column | str) -> Column:
-    """Numeric value with NULL as 0 (stored integer columns are never null)."""
-    return F.coalesce(_col(c), F.lit(0))
-
 
 def display_score(score: Column | str) -> Column:
     """Score as on a message card: 'N/A', or two decimals and an 'x' ('1.50x')."""
     s = _col(score)
     return F.when(s.isNull(), F.lit("N/A")).otherwise(F.format_string("%.2fx", s))
-
-
-def null_safe_key_match(left_user: Column, right_user: Column,
-                        left_id: Column, right_id: Column) -> Column:
-    """Message key equality: same id and same username, two NULL usernames equal."""
-    return (left_id == right_id) & left_user.eqNullSafe(right_user)
