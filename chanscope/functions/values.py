@@ -63,7 +63,6 @@ def empty_as_null(c: Column | str) -> Column:
     return F.when(c != "", c)
 
 
-
 def display_score(score: Column | str) -> Column:
     """Score as on a message card: 'N/A', or two decimals and an 'x' ('1.50x')."""
     s = _col(score)
