@@ -1,29 +1,33 @@
 """Saved search requests: validation as DataFrame expressions, and answering
 all valid requests at once.
 
-A request's filters are mostly ranges, so requests and stored rows are joined
-on the only equalities available: the day of sending (each request expands to
-the days of its range on which stored messages were sent) and, when the request
-names channels, the channel. The pairs are ranked in two stages: first within
-shares of a request's rows, each keeping the rows down to the request's own
-page, then over what is left. So a request that matches most rows never brings
-them all to one task.
+Requests that differ in their page only are one search. Stored rows are kept in
+lists, one per day and one per day and channel, in the order of every sort in
+use. A search reads the top of the lists of its days and goes further down only
+where its other filters have left too few rows, so what it reads follows the
+length of its answer and not that of the table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chanscope.functions.values import finite_number
-from chanscope.operators.search import DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE, MEDIA_ALIASES, SORT_KEYS
+from chanscope.operators.ranking import with_global_rank
+from chanscope.operators.search import DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE, MEDIA_ALIASES, SORT_KEYS, tie_order
+from chanscope.session import ensure_checkpoint_dir
 
 DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
 INTEGER_TEXT = r"^[+-]?\d+$"
 LARGEST_PAGE = 2**31 - 1  # of the page column; no table has more pages
-SHARES = 64  # parts that the rows of one request are ranked in first
+FIRST_BAND = 1024  # rows of a list that every search of it reads
+GROWTH = 8
+LIST = ("sort", "list_day", "list_channel")
 
 
 def _given(c: Column) -> Column:
@@ -77,9 +81,17 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         page.cast("int").alias("page"), per_page.cast("int").alias("per_page"))
 
 
-def _sort_keys(sort: Column) -> tuple[Column, Column]:
-    """(numeric key, text key) of a row under a request's sort: numbers descending
-    for score/views/date, the channel ascending otherwise."""
+def _searches(validated: DataFrame) -> DataFrame:
+    """Valid requests with ``search``, equal for requests that differ in their page only."""
+    channels = F.when(F.size("channels") > 0, F.array_sort(F.array_distinct("channels")))
+    valid = validated.filter("valid").withColumn("channels", channels)
+    alike = Window.partitionBy("start_day", "end_day", "score_min", "score_max", "channels", "media", "sort")
+    return valid.withColumn("search", F.min("request_id").over(alike)).withColumn(
+        "last", F.col("page").cast("long") * F.col("per_page"))
+
+
+def _order(sort: Column) -> list[Column]:
+    """Order of rows under their ``sort``: numbers descending for score, views and date, else the channel ascending."""
     micros = F.timestamp_diff("MICROSECOND", F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"), F.col("date"))
     number = (
         F.when(sort == "score", F.col("score_value"))
@@ -87,45 +99,86 @@ def _sort_keys(sort: Column) -> tuple[Column, Column]:
         .when(sort == "date", micros.cast("double"))
     )
     text = F.when(sort == "channel", F.col("channel"))
-    return number, text
+    return [number.desc_nulls_last(), text.asc_nulls_last(), *tie_order()]
+
+
+def _ranked_lists(rows: DataFrame, sorts: list[str]) -> DataFrame:
+    """Every row in the lists of its day and of its day and channel, once per sort in use, with its ``band``.
+
+    Band 0 holds the first ``FIRST_BAND`` rows of a list, and each further band reaches ``GROWTH`` times as far.
+    Places come from one sort of all lists, so a day that holds most rows is spread over many tasks.
+    """
+    lists = rows.select(
+        "archive_row", "message_id", "username", "score_value", "views", "date", "channel",
+        F.lower("media_type").alias("media_type"), F.to_date("date").alias("list_day"),
+        F.explode(F.array(F.lit(None).cast("string"), F.col("channel"))).alias("list_channel")
+    ).select("*", F.explode(F.array(*map(F.lit, sorts)).cast("array<string>")).alias("sort"))
+    of_list = [F.col(c) for c in LIST]
+    ranked = with_global_rank(lists, [*(c.asc_nulls_first() for c in of_list), *_order(F.col("sort"))], "place")
+    starts = ranked.groupBy(*LIST).agg(F.min("place").alias("start"))
+    reach = F.greatest((F.col("place") - F.col("start") + 1) / FIRST_BAND, F.lit(1.0))
+    joined = ranked.join(starts.select(*(F.col(c).alias(f"_{c}") for c in LIST), "start"),
+                         reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in LIST)))
+    band = F.ceil(F.log(float(GROWTH), reach) - F.lit(1e-9)).cast("int")
+    return joined.withColumn("band", band).drop("place", "start", *(f"_{c}" for c in LIST)).checkpoint()
+
+
+def _wanted_lists(searches: DataFrame, rows: DataFrame) -> DataFrame:
+    """The lists that each search has to look through: its days, by channel where it names channels."""
+    stored_days = rows.agg(F.collect_set(F.to_date("date"))).scalar()  # at most one value per calendar day
+    once = searches.groupBy("search").agg(
+        F.max("last").alias("last"),
+        *(F.first(c).alias(c) for c in ("start_day", "end_day", "score_min", "score_max", "channels", "media", "sort")))
+    days = F.filter("_stored_days", lambda day: (day >= F.coalesce("start_day", day)) & (day <= F.coalesce("end_day", day)))
+    unbounded = F.col("start_day").isNull() & F.col("end_day").isNull()  # then rows without a date count as well
+    days = F.when(unbounded, F.concat(F.array(F.lit(None).cast("date")), days)).otherwise(days)
+    return once.withColumn("_stored_days", stored_days).select(
+        "search", "last", "score_min", "score_max", "media", "sort", "channels", F.explode(days).alias("list_day")
+    ).select("*", F.explode_outer("channels").alias("list_channel")).drop("channels")
+
+
+def _matches(wanted: DataFrame, lists: DataFrame) -> DataFrame:
+    """Rows that searches find, band by band. A search leaves a list as soon as it has found enough rows there."""
+    found = []
+    last_band = lists.agg(F.max("band")).first()[0] or 0
+    pending = wanted.withColumn("found", F.lit(0).cast("long"))
+    for band in range(last_band + 1):
+        right = lists.filter(F.col("band") == band).select(
+            *(F.col(c).alias(f"_{c}") for c in LIST), "archive_row", "message_id", "username", "score_value", "views",
+            "date", "channel", "media_type")
+        pairs = pending.join(right, reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in LIST)))
+        keep = (
+            (F.col("score_min").isNull() | (F.col("score_value") >= F.col("score_min")))
+            & (F.col("score_max").isNull() | (F.col("score_value") <= F.col("score_max")))
+            & (F.col("media").isNull() | (F.col("media_type") == F.col("media")))
+        )
+        hits = pairs.filter(keep).select("search", *LIST, "archive_row", "message_id", "username", "score_value",
+                                         "views", "date", "channel")
+        if band < last_band:
+            hits = hits.checkpoint()
+            more = hits.groupBy(F.col("search").alias("_search"), *(F.col(c).alias(f"_{c}") for c in LIST)).agg(
+                F.count(F.lit(1)).alias("_more"))
+            same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in LIST), F.col("search") == F.col("_search"))
+            pending = pending.join(more, same, "left").withColumn(
+                "found", F.col("found") + F.coalesce("_more", F.lit(0))).select(pending.columns).filter(
+                F.col("found") < F.col("last")).checkpoint()
+        found.append(hits)
+    return reduce(DataFrame.unionAll, found)
 
 
 def answer_requests(validated: DataFrame, rows: DataFrame) -> DataFrame:
     """The requested page of every valid request over ``stored_view`` rows:
     (request_id, rank, archive_row, message_id, score)."""
-    reqs = validated.filter("valid")
-    # Rows without a date have a NULL day; requests without date bounds also
-    # carry a NULL day, and the day is compared null-safely.
-    rows = rows.withColumn("_day", F.to_date("date"))
-    stored_days = rows.agg(F.collect_set("_day")).scalar()  # at most one value per calendar day
-    reqs = reqs.withColumn("_stored_days", stored_days)
-    days = F.filter("_stored_days", lambda day: (day >= F.coalesce("start_day", day)) & (day <= F.coalesce("end_day", day)))
-    unbounded = F.col("start_day").isNull() & F.col("end_day").isNull()
-    days = F.when(unbounded, F.concat(F.array(F.lit(None).cast("date")), days)).otherwise(days)
-    req_days = reqs.select("*", F.explode(days).alias("_day"))
-    named = F.col("channels").isNotNull() & (F.size("channels") > 0)
-    with_channel = req_days.filter(named).select("*", F.explode(F.array_distinct("channels")).alias("_channel"))
-    any_channel = req_days.filter(~named)
-    by_channel = with_channel.join(rows, with_channel["_day"].eqNullSafe(rows["_day"])
-                                   & (with_channel["_channel"] == rows["channel"])).drop(with_channel["_channel"])
-    by_day = any_channel.join(rows, any_channel["_day"].eqNullSafe(rows["_day"]))
-    keep = (
-        (F.col("score_min").isNull() | (F.col("score_value") >= F.col("score_min")))
-        & (F.col("score_max").isNull() | (F.col("score_value") <= F.col("score_max")))
-        & (F.col("media").isNull() | (F.lower(F.col("media_type")) == F.col("media")))
-    )
-    cols = ["request_id", "sort", "page", "per_page", "score_min", "score_max", "media", "archive_row",
-            "message_id", "username", "score_value", "views", "date", "channel", "media_type"]
-    pairs = by_channel.select(*cols).unionByName(by_day.select(*cols)).filter(keep)
-    number, text = _sort_keys(F.col("sort"))
-    order = [number.desc_nulls_last(), text.asc_nulls_last(), F.col("message_id").asc(),
-             F.col("username").asc_nulls_first(), F.col("archive_row").asc()]
-    last = F.col("page").cast("long") * F.col("per_page")
-    share = F.pmod(F.xxhash64("archive_row"), F.lit(SHARES))
-    within_share = Window.partitionBy("request_id", "_share").orderBy(*order)
-    best = pairs.withColumn("_share", share).withColumn("_place", F.row_number().over(within_share)).filter(
-        F.col("_place") <= last)
-    ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("request_id").orderBy(*order)))
-    page_rows = ranked.filter((F.col("rank") > last - F.col("per_page")) & (F.col("rank") <= last))
-    return page_rows.select("request_id", F.col("rank").cast("long").alias("rank"), "archive_row", "message_id",
-                            F.col("score_value").alias("score"))
+    ensure_checkpoint_dir(rows.sparkSession)
+    searches = _searches(validated).checkpoint()
+    sorts = [r["sort"] for r in searches.select("sort").distinct().collect()]  # at most one per sort key
+    lists = _ranked_lists(rows, sorts)
+    found = _matches(_wanted_lists(searches, rows), lists)
+    ranked = with_global_rank(found, [F.col("search"), *_order(F.col("sort"))], "place")
+    starts = ranked.groupBy("search").agg(F.min("place").alias("start"))
+    answers = ranked.join(starts, "search").select(
+        "search", (F.col("place") - F.col("start") + 1).alias("rank"), "archive_row", "message_id",
+        F.col("score_value").alias("score"))
+    places = F.explode(F.sequence(F.col("last") - F.col("per_page") + 1, F.col("last")))  # at most a page of places
+    return searches.select("request_id", "search", places.alias("rank")).join(answers, ["search", "rank"]).select(
+        "request_id", "rank", "archive_row", "message_id", "score")
