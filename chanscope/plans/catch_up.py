@@ -17,7 +17,7 @@ from chanscope.operators.merge import FETCH_KEY, new_rows
 from chanscope.operators.snapshot import pick_one_per_key
 from chanscope.plans import expected_sql as _sql
 from chanscope.session import scratch_dir
-from chanscope.sinks.files import new_version_path, write_csv, write_parquet, write_version
+from chanscope.sinks.files import LOOKED_UP, new_version_path, write_csv, write_parquet, write_version
 from chanscope.sources.tables import STORED_TABLE, TableParts, read_parts, read_table, table_path, write_parts
 
 
@@ -47,7 +47,7 @@ def first_parts(spark: SparkSession, stored: str, out_root: str) -> TableParts:
     if parts is None:
         archive = read_table(spark, stored, STORED_TABLE)
         typed = normalise_types(stored_part(archive)).withColumn("entry_run", F.lit(None).cast("long"))
-        folder = write_parquet(typed, f"{new_version_path(f'{out_root}/parts')}/stored")
+        folder = write_parquet(typed, f"{new_version_path(f'{out_root}/parts')}/stored", look_up_by=LOOKED_UP)
         last = archive.agg(F.max("archive_row")).first()[0]
         parts = TableParts((folder,), typed.schema, {"last_row": last or 0})
     return parts
@@ -68,7 +68,8 @@ def append_run(spark: SparkSession, parts: TableParts, candidates: DataFrame, di
     rows = normalise_types(complete_rows(new_rows(candidates, known), directory, number)).withColumn(
         "entry_run", F.lit(run).cast("long"))
     last = Observation()
-    write_parquet(rows.observe(last, F.max("archive_row").alias("last_row")), folder, mode="overwrite")
+    write_parquet(rows.observe(last, F.max("archive_row").alias("last_row")), folder, mode="overwrite",
+                  look_up_by=LOOKED_UP)
     return parts.with_folder(folder, rows.schema, last_run=run, last_row=last.get["last_row"] or parts.notes["last_row"])
 
 

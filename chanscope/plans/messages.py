@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chanscope.functions.links import LINK_BASE, POST_ATTRIBUTE, WIDGET_SOURCE, embed_snippet, message_url
@@ -165,6 +165,11 @@ def channel_outperformers(spark: SparkSession, root: str, factor: float = 2.0) -
         (F.col("outperforming") / F.col("messages")).alias("outperforming_share"), "best_score", "mean_score")
 
 
+def whole_days(start: str, end: str) -> Column:
+    """Whole periods of 24 hours between two times, rounded down."""
+    return F.floor(F.timestamp_diff("MICROSECOND", F.col(start), F.col(end)) / F.lit(86_400_000_000)).cast("int")
+
+
 def view_growth(spark: SparkSession, root: str) -> DataFrame:
     """Share of their latest views that messages had at each age in whole days: when a score is settled.
 
@@ -176,12 +181,11 @@ def view_growth(spark: SparkSession, root: str) -> DataFrame:
         ("channel_id", "message_id", "fetch_run_id"),
         [F.col("fetched_at").desc(), F.col("views").desc(), F.col("date_sent").desc()])
     message = Window.partitionBy("channel_id", "message_id")
-    age = F.floor(F.timestamp_diff("MICROSECOND", F.col("date_sent"), F.col("fetched_at")) / F.lit(86_400_000_000))
     return (
         looks.withColumns({"_last_run": F.max("fetch_run_id").over(message),
                            "_last_views": F.max_by("views", "fetch_run_id").over(message)})
         .filter((F.col("fetch_run_id") < F.col("_last_run")) & (F.col("_last_views") > 0))
-        .groupBy(age.cast("int").alias("age_days"))
+        .groupBy(whole_days("date_sent", "fetched_at").alias("age_days"))
         .agg(F.count(F.lit(1)).alias("snapshots"), F.avg(F.col("views") / F.col("_last_views")).alias("average_share"))
     )
 

@@ -23,6 +23,7 @@ TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # Opaque objects of a raw message that never go to a text export.
 OPAQUE_COLUMNS = ("photo", "media", "entities")
 SUPPORTED_FORMATS = ("csv", "json", "parquet")
+LOOKED_UP = ("message_id",)  # columns of the stored table by which single messages are found
 
 CSV_OPTIONS = {
     "header": "true",
@@ -50,7 +51,7 @@ def write_version(df: DataFrame, table_root: str) -> str:
     That folder is a folder of tables like any other: every job that reads the stored table takes it.
     """
     version = new_version_path(table_root)
-    write_parquet(df, table_path(version, STORED_TABLE))
+    write_parquet(df, table_path(version, STORED_TABLE), look_up_by=LOOKED_UP)
     return version
 
 
@@ -69,9 +70,11 @@ def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> s
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=None,
-                  cluster_by=()) -> str:
+                  cluster_by=(), look_up_by=()) -> str:
     """Parquet, optionally partitioned into folders by ``partition_by``.
 
+    Columns of ``look_up_by`` get Bloom filters, with which a search for single values skips most row groups.
+
     With partition columns the rows are first range-partitioned by them plus
     ``cluster_by``: each task then writes few folders, and a large partition
     value is split across tasks by the trailing columns, instead of every task
@@ -83,6 +86,10 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partiti
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if look_up_by:
+        writer = writer.option("parquet.bloom.filter.adaptive.enabled", "true")  # sized by the values of a row group
+    for name in look_up_by:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{name}", "true")
     writer.parquet(path)
     return path
 
