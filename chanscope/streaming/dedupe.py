@@ -21,6 +21,8 @@ from chanscope.streaming.sources import read_parquet_if_present
 
 KEY = ("channel_username", "message_id")
 OUTPUT_COLUMNS = ("channel_username", "message_id", "channel_id", "fetch_run_id", "date_sent", "views")
+OUTPUT_SCHEMA = ("channel_username string, message_id long, channel_id long, fetch_run_id long, "
+                 "date_sent timestamp_ntz, views long")
 
 
 def first_sightings(batch: DataFrame) -> DataFrame:
@@ -31,7 +33,7 @@ def first_sightings(batch: DataFrame) -> DataFrame:
 
 def emitted_before(spark: SparkSession, output: str, batch_id: int) -> DataFrame | None:
     """Keys written by batches before ``batch_id`` (None before the first write)."""
-    written = read_parquet_if_present(spark, output)
+    written = read_parquet_if_present(spark, output, f"{OUTPUT_SCHEMA}, batch_id long")
     if written is None:
         return None
     done = written.filter(F.col("batch_id") < batch_id)
@@ -61,6 +63,5 @@ def deduplicated(spark: SparkSession, output: str) -> DataFrame:
     """Every key emitted so far, once."""
     written = read_parquet_if_present(spark, output)
     if written is None:
-        return spark.createDataFrame([], "channel_username string, message_id long, channel_id long, "
-                                         "fetch_run_id long, date_sent timestamp_ntz, views long")
+        return spark.createDataFrame([], OUTPUT_SCHEMA)
     return written.select(*OUTPUT_COLUMNS)

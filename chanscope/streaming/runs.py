@@ -18,10 +18,13 @@ from chanscope.streaming.sources import file_stream
 FINISHED_RUN = T.StructType([T.StructField("fetch_run_id", T.LongType()), T.StructField("path", T.StringType())])
 
 
-def announce_run(spark: SparkSession, finished: str, run: int, path: str) -> None:
-    """Tell the streams over ``finished`` that all rows of fetch run ``run`` are in the folder ``path``."""
-    line = spark.range(1, numPartitions=1).select(F.lit(run).cast("long").alias("fetch_run_id"), F.lit(path).alias("path"))
-    line.write.mode("append").parquet(finished)
+def announce_runs(spark: SparkSession, finished: str, folders: dict[int, str]) -> None:
+    """Tell the streams over ``finished`` that all rows of these fetch runs are in their folders.
+
+    One task writes one small file per run, in the order of the runs, in which streams take the files.
+    """
+    lines = spark.createDataFrame(sorted(folders.items()), FINISHED_RUN).coalesce(1)
+    lines.sortWithinPartitions("fetch_run_id").write.mode("append").option("maxRecordsPerFile", 1).parquet(finished)
 
 
 def process_runs(spark: SparkSession, finished: str, checkpoint: str, on_run: Callable[[int, DataFrame, int], None]) -> None:

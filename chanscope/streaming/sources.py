@@ -31,10 +31,11 @@ def label_event_stream(spark: SparkSession, path: str, files_per_batch: int | No
     return file_stream(spark, path, LABEL_EVENT, files_per_batch)
 
 
-def read_parquet_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet data under ``path``, or None when nothing has been written there yet."""
+def read_parquet_if_present(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet data under ``path``, or None when nothing has been written there yet. With a ``schema`` no file is
+    opened to find out its columns."""
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or no file in it
             return None
