@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from chanscope.functions.text import clean_text, split_tokens
 from chanscope.operators import textfeatures as tx
+from chanscope.session import scratch_dir
 
 SPLIT_SALT = ":42"
 VALIDATION_BELOW = "33"   # first two hex digits of the md5 below this: about 20 % validation
@@ -71,6 +72,9 @@ def train(features: DataFrame, label_col: str = "label", max_iter: int = MAX_ITE
     Every optimiser step is one Spark job over the training rows, so the rows
     are cached for the duration of the fit and then read in partitions of about
     ``ROWS_PER_PARTITION`` rows (many tiny partitions make every step slow).
+
+    A fitted model keeps its training summary and with it the session, which
+    cannot always be sent to tasks. The model is saved and loaded again without it.
     """
     rows = features.select(F.col(label_col).cast("double").alias("label"), "features").cache()
     n = rows.count()
@@ -78,7 +82,10 @@ def train(features: DataFrame, label_col: str = "label", max_iter: int = MAX_ITE
         lr = LogisticRegression(maxIter=max_iter, tol=tol, regParam=1.0 / max(n, 1), elasticNetParam=0.0,
                                 standardization=False, fitIntercept=True, featuresCol="features",
                                 labelCol="label")
-        return lr.fit(rows.coalesce(max(1, math.ceil(n / ROWS_PER_PARTITION))))
+        fitted = lr.fit(rows.coalesce(max(1, math.ceil(n / ROWS_PER_PARTITION))))
+        path = scratch_dir(rows.sparkSession, "regression")
+        fitted.save(path)
+        return LogisticRegressionModel.load(path)
     finally:
         rows.unpersist()
 

@@ -2,9 +2,11 @@
 method on the same features), and the split's repeatability."""
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from chanscope.operators.model import RelevanceModel
+from chanscope.operators.model import RelevanceModel, predict, train
 from chanscope.plans import model as model_jobs
 from chanscope.sources.tables import STORED_TABLE, read_table
 
@@ -79,6 +81,15 @@ def test_model_run_and_baseline_write_whole_tables(spark, odd, tmp_path):
     assert filled.count() == stored.count() and filled.filter("label IS NULL").count() == 0
 
 
+def test_trained_model_predicts_in_a_session_that_observed(spark):
+    seen = Observation()
+    rows = spark.range(40).select((F.col("id") % 2).alias("label"), array_to_vector(F.array(
+        (F.col("id") % 2).cast("double"), (F.col("id") % 3).cast("double"))).alias("features"))
+    assert rows.observe(seen, F.count(F.lit(1)).alias("n")).collect() and seen.get == {"n": 40}
+    predicted = predict(train(rows), rows).collect()
+    assert all(r.label_predicted == r.label for r in predicted)
+
+
 def test_split_is_repeatable(spark, sf001):
     a = {r.archive_row: r.part for r in model_jobs.train_val_split(spark, sf001).collect()}
     b = {r.archive_row: r.part for r in model_jobs.train_val_split(spark, sf001).repartition(5).collect()}
