@@ -1,19 +1,20 @@
 """Saved search requests: validation as DataFrame expressions, and answering
 all valid requests at once.
 
-Requests that differ in their page only are one search. Stored rows are kept in
-lists, one per day and one per day and channel, in the order of every sort in
-use. A search reads the top of the lists of its days and goes further down only
-where its other filters have left too few rows, so what it reads follows the
-length of its answer and not that of the table.
+Requests that differ in their page only are one search. Stored rows are ranked
+once for every sort in use. A search reads the top of its ranking and goes
+further down only while its filters have left too few rows. What it keeps are
+the places of the rows it finds, no more than its pages need, so that disk and
+shuffles follow the length of the answers and not searches times rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from functools import reduce
-from operator import and_
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,9 +26,11 @@ from chanscope.session import ensure_checkpoint_dir
 DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
 INTEGER_TEXT = r"^[+-]?\d+$"
 LARGEST_PAGE = 2**31 - 1  # of the page column; no table has more pages
-FIRST_BAND = 1024  # rows of a list that every search of it reads
-GROWTH = 8
-LIST = ("sort", "list_day", "list_channel")
+FIRST_BAND = 1024  # rows of a ranking that every search of it reads
+GROWTH = 64
+PIECE = 1 << 18  # most rows of a ranking that one task looks through at a time
+NO_DAY = -(1 << 31)  # stands for the day of rows without a date
+LAST_DAY = (1 << 31) - 1
 
 
 def _given(c: Column) -> Column:
@@ -103,66 +106,91 @@ def _order(sort: Column) -> list[Column]:
 
 
 def _ranked_lists(rows: DataFrame, sorts: list[str]) -> DataFrame:
-    """Every row in the lists of its day and of its day and channel, once per sort in use, with its ``band``.
+    """Every row in the ranking of each sort in use, with its ``place``, ``band`` and ``piece``.
 
-    Band 0 holds the first ``FIRST_BAND`` rows of a list, and each further band reaches ``GROWTH`` times as far.
-    Places come from one sort of all lists, so a day that holds most rows is spread over many tasks.
+    Band 0 holds the first ``FIRST_BAND`` rows of a ranking, and each further band reaches ``GROWTH`` times as far.
+    Places come from one sort of all rankings, so they never repeat.
     """
-    lists = rows.select(
-        "archive_row", "message_id", "username", "score_value", "views", "date", "channel",
-        F.lower("media_type").alias("media_type"), F.to_date("date").alias("list_day"),
-        F.explode(F.array(F.lit(None).cast("string"), F.col("channel"))).alias("list_channel")
-    ).select("*", F.explode(F.array(*map(F.lit, sorts)).cast("array<string>")).alias("sort"))
-    of_list = [F.col(c) for c in LIST]
-    ranked = with_global_rank(lists, [*(c.asc_nulls_first() for c in of_list), *_order(F.col("sort"))], "place")
-    starts = ranked.groupBy(*LIST).agg(F.min("place").alias("start"))
-    reach = F.greatest((F.col("place") - F.col("start") + 1) / FIRST_BAND, F.lit(1.0))
-    joined = ranked.join(starts.select(*(F.col(c).alias(f"_{c}") for c in LIST), "start"),
-                         reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in LIST)))
-    band = F.ceil(F.log(float(GROWTH), reach) - F.lit(1e-9)).cast("int")
-    return joined.withColumn("band", band).drop("place", "start", *(f"_{c}" for c in LIST)).checkpoint()
+    listed = rows.select("*", F.explode(F.array(*map(F.lit, sorts)).cast("array<string>")).alias("sort"))
+    number, text, *ties = _order(F.col("sort"))
+    slim = listed.select(
+        "sort", "archive_row", "message_id", "username", "score_value", "views", "date", "channel",
+        F.lower("media_type").alias("media_type"))
+    ranked = with_global_rank(slim, [F.col("sort"), number, text, *ties], "place").select(
+        "sort", "place", "archive_row", "message_id", "score_value", "channel", "media_type",
+        F.coalesce(F.unix_date(F.to_date("date")), F.lit(NO_DAY)).alias("day"))
+    starts = ranked.groupBy("sort").agg(F.min("place").alias("start"))  # one row per sort
+    before = F.col("place") - F.col("start")
+    reach = F.greatest((before + 1) / FIRST_BAND, F.lit(1.0))
+    return ranked.join(F.broadcast(starts), "sort").withColumns({
+        "band": F.ceil(F.log(float(GROWTH), reach) - F.lit(1e-9)).cast("int"),
+        "piece": F.floor(before / PIECE).cast("int")}).drop("start")
 
 
 def _wanted_lists(searches: DataFrame, rows: DataFrame) -> DataFrame:
-    """The lists that each search has to look through: its days, by channel where it names channels."""
-    stored_days = rows.agg(F.collect_set(F.to_date("date"))).scalar()  # at most one value per calendar day
+    """One row per search with the ranking it reads and its filters; none for media that no row has."""
     once = searches.groupBy("search").agg(
         F.max("last").alias("last"),
         *(F.first(c).alias(c) for c in ("start_day", "end_day", "score_min", "score_max", "channels", "media", "sort")))
-    days = F.filter("_stored_days", lambda day: (day >= F.coalesce("start_day", day)) & (day <= F.coalesce("end_day", day)))
+    stored = rows.select(F.lower("media_type").alias("_media")).distinct()
+    known = once.join(stored, F.col("media") == F.col("_media"), "left").filter("media IS NULL OR _media IS NOT NULL")
     unbounded = F.col("start_day").isNull() & F.col("end_day").isNull()  # then rows without a date count as well
-    days = F.when(unbounded, F.concat(F.array(F.lit(None).cast("date")), days)).otherwise(days)
-    return once.withColumn("_stored_days", stored_days).select(
-        "search", "last", "score_min", "score_max", "media", "sort", "channels", F.explode(days).alias("list_day")
-    ).select("*", F.explode_outer("channels").alias("list_channel")).drop("channels")
+    since = F.when(unbounded, F.lit(NO_DAY)).otherwise(F.coalesce(F.unix_date("start_day"), F.lit(NO_DAY + 1)))
+    return known.select("search", "last", "sort", "channels", "media", "score_min", "score_max", since.alias("since"),
+                        F.coalesce(F.unix_date("end_day"), F.lit(LAST_DAY)).alias("until"))
+
+
+def _look_through(searches: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+    """Places of the rows that searches find in one piece of a ranking, the first ``most`` of each search."""
+    rows = rows.sort_values("place", ignore_index=True)
+    place, score, day = (rows[c].to_numpy() for c in ("place", "score_value", "day"))
+    media, kinds = pd.factorize(rows["media_type"])
+    code = {kind: i for i, kind in enumerate(kinds)}
+    everything, nothing = np.arange(len(rows)), np.empty(0, dtype=np.int64)
+    of_media = {kind: np.flatnonzero(media == i) for kind, i in code.items()}
+    of_channel = rows.groupby("channel").indices
+    found = [nothing]
+    for s in searches.itertuples(index=False):
+        if s.channels is not None:
+            at = np.sort(np.concatenate([nothing, *(of_channel.get(c, nothing) for c in s.channels)]))
+            if s.media is not None:
+                at = at[media[at] == code.get(s.media, -2)]
+        else:
+            at = everything if s.media is None else of_media.get(s.media, nothing)
+        if s.since > NO_DAY or s.until < LAST_DAY:
+            days = day[at]
+            at = at[(days >= s.since) & (days <= s.until)]
+        if s.score_min == s.score_min:  # not NaN
+            at = at[score[at] >= s.score_min]
+        if s.score_max == s.score_max:
+            at = at[score[at] <= s.score_max]
+        found.append(place[at[:s.most]])
+    lengths = np.array([len(f) for f in found[1:]], dtype=np.int64)
+    return pd.DataFrame({"search": np.repeat(searches["search"].to_numpy(), lengths),
+                         "place": np.concatenate(found)})
 
 
 def _matches(wanted: DataFrame, lists: DataFrame) -> DataFrame:
-    """Rows that searches find, band by band. A search leaves a list as soon as it has found enough rows there."""
+    """(search, place) of the rows that searches find, band by band. A search leaves its ranking as soon as it has
+    found enough rows."""
     found = []
-    last_band = lists.agg(F.max("band")).first()[0] or 0
+    pieces = lists.select("sort", "band", "piece").distinct().checkpoint()
+    last_band = pieces.agg(F.max("band")).first()[0] or 0
     pending = wanted.withColumn("found", F.lit(0).cast("long"))
     for band in range(last_band + 1):
-        right = lists.filter(F.col("band") == band).select(
-            *(F.col(c).alias(f"_{c}") for c in LIST), "archive_row", "message_id", "username", "score_value", "views",
-            "date", "channel", "media_type")
-        pairs = pending.join(right, reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in LIST)))
-        keep = (
-            (F.col("score_min").isNull() | (F.col("score_value") >= F.col("score_min")))
-            & (F.col("score_max").isNull() | (F.col("score_value") <= F.col("score_max")))
-            & (F.col("media").isNull() | (F.col("media_type") == F.col("media")))
-        )
-        hits = pairs.filter(keep).select("search", *LIST, "archive_row", "message_id", "username", "score_value",
-                                         "views", "date", "channel")
+        # No search takes more than it lacks, or than a first band holds.
+        most = F.greatest(F.col("last") - F.col("found"), F.lit(FIRST_BAND))
+        left = pending.withColumn("most", most).join(pieces.filter(F.col("band") == band), "sort")
+        right = lists.filter(F.col("band") == band).select("sort", "piece", "place", "score_value", "day", "channel",
+                                                           "media_type")
+        hits = left.groupBy("sort", "piece").cogroup(right.groupBy("sort", "piece")).applyInPandas(
+            _look_through, "search long, place long").checkpoint()
+        found.append(hits)
         if band < last_band:
-            hits = hits.checkpoint()
-            more = hits.groupBy(F.col("search").alias("_search"), *(F.col(c).alias(f"_{c}") for c in LIST)).agg(
-                F.count(F.lit(1)).alias("_more"))
-            same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in LIST), F.col("search") == F.col("_search"))
-            pending = pending.join(more, same, "left").withColumn(
+            more = hits.groupBy("search").agg(F.count(F.lit(1)).alias("_more"))
+            pending = pending.join(more, "search", "left").withColumn(
                 "found", F.col("found") + F.coalesce("_more", F.lit(0))).select(pending.columns).filter(
                 F.col("found") < F.col("last")).checkpoint()
-        found.append(hits)
     return reduce(DataFrame.unionAll, found)
 
 
@@ -173,12 +201,10 @@ def answer_requests(validated: DataFrame, rows: DataFrame) -> DataFrame:
     searches = _searches(validated).checkpoint()
     sorts = [r["sort"] for r in searches.select("sort").distinct().collect()]  # at most one per sort key
     lists = _ranked_lists(rows, sorts)
-    found = _matches(_wanted_lists(searches, rows), lists)
-    ranked = with_global_rank(found, [F.col("search"), *_order(F.col("sort"))], "place")
-    starts = ranked.groupBy("search").agg(F.min("place").alias("start"))
-    answers = ranked.join(starts, "search").select(
-        "search", (F.col("place") - F.col("start") + 1).alias("rank"), "archive_row", "message_id",
-        F.col("score_value").alias("score"))
-    places = F.explode(F.sequence(F.col("last") - F.col("per_page") + 1, F.col("last")))  # at most a page of places
-    return searches.select("request_id", "search", places.alias("rank")).join(answers, ["search", "rank"]).select(
-        "request_id", "rank", "archive_row", "message_id", "score")
+    ranked = with_global_rank(_matches(_wanted_lists(searches, rows), lists), [F.col("search"), F.col("place")], "nth")
+    starts = ranked.groupBy("search").agg(F.min("nth").alias("start"))
+    answers = ranked.join(starts, "search").select("search", "place", (F.col("nth") - F.col("start") + 1).alias("rank"))
+    ranks = F.explode(F.sequence(F.col("last") - F.col("per_page") + 1, F.col("last")))  # at most a page of ranks
+    asked = searches.select("request_id", "search", ranks.alias("rank")).join(answers, ["search", "rank"])
+    return asked.join(lists, "place").select(
+        "request_id", "rank", "archive_row", "message_id", F.col("score_value").alias("score"))

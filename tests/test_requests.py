@@ -64,3 +64,21 @@ def test_searches_leave_lists_early(spark, sf001, monkeypatch):
 
     more = rows.withColumn("archive_row", F.explode(F.sequence(F.col("archive_row") * 10, F.col("archive_row") * 10 + 9)))
     assert candidates(more) == candidates(rows) == 32
+
+
+def test_searches_of_many_days_keep_few_rows(spark, monkeypatch):
+    """A first page takes one band of the ranking, and not one of every day."""
+    monkeypatch.setattr(operators, "FIRST_BAND", 32)
+    rows = spark.range(3000).select(
+        F.col("id").alias("archive_row"), F.col("id").alias("message_id"), F.lit("a").alias("username"),
+        (F.col("id") % 7).cast("double").alias("score_value"), F.lit(1).cast("long").alias("views"), F.lit("A").alias("channel"),
+        F.lit("photo").alias("media_type"), F.date_add(F.lit("2025-01-01").cast("date"), (F.col("id") % 30).cast("int"))
+        .cast("timestamp_ntz").alias("date"))
+    validated = spark.sql("""SELECT 1L AS request_id, true AS valid, DATE'2025-01-01' AS start_day, DATE'2025-01-30' AS end_day,
+        CAST(NULL AS double) AS score_min, CAST(NULL AS double) AS score_max, CAST(NULL AS array<string>) AS channels,
+        CAST(NULL AS string) AS media, 'score' AS sort, 1 AS page, 24 AS per_page""")
+    searches = operators._searches(validated)
+    lists = operators._ranked_lists(rows, ["score"])
+    assert operators._matches(operators._wanted_lists(searches, rows), lists).count() == 32
+    best = [r.archive_row for r in operators.answer_requests(validated, rows).orderBy("rank").collect()]
+    assert best == list(range(6, 6 + 24 * 7, 7))
