@@ -13,6 +13,7 @@ from chanscope.plans.messages import VIEW_GROWTH_SQL, scored_messages, view_grow
 from chanscope.sources.tables import read_table
 
 DAYS_BEFORE = 7
+ROWS_PER_PARTITION = 100_000
 TERMS_PER_DAY = 20
 
 
@@ -35,14 +36,18 @@ def settled_scores(spark: SparkSession, root: str) -> DataFrame:
 def rising_terms(spark: SparkSession, root: str, days: int = DAYS_BEFORE, most: int = TERMS_PER_DAY) -> DataFrame:
     """Per day, the terms that stand in a larger share of its messages than in the ``days`` before, strongest first.
 
-    The strength is the log-likelihood ratio of the two shares, so that a rare term needs a clearer rise. Texts are cut
-    into terms where they are read; only counts per day, term and channel are shuffled.
+    The strength is the log-likelihood ratio of the two shares, so that a rare term needs a clearer rise. Nearly every
+    term of a message is a count of its own at first, so terms are spread over partitions by the number of fetched
+    rows before they are counted, and no task counts more of them in a larger table.
     """
+    rows = read_table(spark, root, "fetched_messages").count()
+    partitions = max(spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_PARTITION))
     messages = scored_messages(spark, root).select("channel_id", "day", "message_text")
     terms = F.array_distinct(F.filter(split_tokens(clean_text("message_text")), lambda t: F.length(t) >= MIN_TERM_LENGTH))
     stops = read_table(spark, root, "stop_terms").select(F.lower("term").alias("_stop")).distinct()
     counts = (
         messages.select("channel_id", "day", F.explode_outer(terms).alias("term")).filter(F.col("term").isNotNull())
+        .repartition(partitions, "day", "term", "channel_id")
         .groupBy("day", "term", "channel_id").agg(F.count(F.lit(1)).alias("messages"))
         .groupBy("day", "term").agg(F.sum("messages").alias("messages"), F.count(F.lit(1)).alias("channels"))
         .join(stops, F.lower("term") == F.col("_stop"), "left_anti")

@@ -1,5 +1,7 @@
 """Age-corrected scores and rising terms against their SQL statement, and laws that hold for any data."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,3 +27,13 @@ def test_repeated_rows_and_words_change_nothing(spark, odd, tmp_path):
     for job in (trends.settled_scores, trends.rising_terms):
         twice, once = (job(spark, root) for root in (str(tmp_path), odd))
         assert rows_of(twice.collect(), twice.columns, 9) == rows_of(once.collect(), once.columns, 9)
+
+
+def test_terms_are_counted_in_more_tasks_as_tables_grow(spark, odd, monkeypatch, capsys):
+    usual = trends.rising_terms(spark, odd)
+    monkeypatch.setattr(trends, "ROWS_PER_PARTITION", 10)
+    spread = trends.rising_terms(spark, odd)
+    spread.explain()
+    tasks = -(-read_table(spark, odd, "fetched_messages").count() // 10)
+    assert re.search(rf"hashpartitioning\(day#\d+, term#\d+, channel_id#\d+L, {tasks}\)", capsys.readouterr().out)
+    assert rows_of(spread.collect(), spread.columns, 9) == rows_of(usual.collect(), usual.columns, 9)
