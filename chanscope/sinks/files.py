@@ -22,6 +22,7 @@ from chanscope.sources.tables import STORED_TABLE, table_path
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # Opaque objects of a raw message that never go to a text export.
 OPAQUE_COLUMNS = ("photo", "media", "entities")
+EXPORT_COMPRESSION = "gzip"  # of text exports of whole tables, a quarter of their size; Spark's readers take both
 SUPPORTED_FORMATS = ("csv", "json", "parquet")
 LOOKED_UP = ("message_id",)  # columns of the stored table by which single messages are found
 
@@ -55,17 +56,17 @@ def write_version(df: DataFrame, table_root: str) -> str:
     return version
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", compression: str = "none") -> str:
     text = {f.name: F.col(f"`{f.name}`") for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
     df = df.withColumns({name: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c)
                          for name, c in text.items()})
-    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    df.write.mode(mode).options(**CSV_OPTIONS).csv(path, compression=compression)
     return path
 
 
-def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
+def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists", compression: str = "none") -> str:
     """JSON records, one per line; opaque media objects are dropped first."""
-    df.drop(*OPAQUE_COLUMNS).write.mode(mode).options(**JSON_OPTIONS).json(path)
+    df.drop(*OPAQUE_COLUMNS).write.mode(mode).options(**JSON_OPTIONS).json(path, compression=compression)
     return path
 
 

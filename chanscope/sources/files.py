@@ -82,14 +82,14 @@ def with_stored_columns(rows: DataFrame) -> DataFrame:
 def read_location(spark: SparkSession, location: str) -> DataFrame:
     """Messages of a location in its own format, with the columns of ``typed_messages``.
 
-    That is CSV with a header if all files are named ``.csv``, else records as JSON lines, else message documents. CSV
+    That is CSV with a header if all files are named ``.csv`` or ``.csv.gz``, else records as JSON lines, else message documents. CSV
     and JSON lines have the stored table's column names in any order; only ``message_id`` must be there. A location
     without files or without messages is a ``ValueError``.
     """
     names = spark.read.text(location).inputFiles()
     if not names:
         raise ValueError(f"no files in {location}")
-    if all(name.lower().endswith(".csv") for name in names):
+    if all(name.lower().endswith((".csv", ".csv.gz")) for name in names):
         header = spark.read.options(**CSV_OPTIONS).csv(location).columns
         if "message_id" not in header:
             raise ValueError(f"{location} has other columns: {header}")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chanscope.plans import ingest, search
 from chanscope.schema import DOCUMENT_COLUMNS, FETCHED_TEXT, STORED_CSV
-from chanscope.sinks.files import write, write_csv, write_messages_documents
+from chanscope.sinks.files import EXPORT_COMPRESSION, write, write_csv, write_json_lines, write_messages_documents
 from chanscope.sinks.targets import write_all
 from chanscope.sources.files import load_message_store, read_csv, read_messages_json, read_messages_or_empty
 from chanscope.sources.listing import pick_messages_file
@@ -150,3 +150,14 @@ def test_keyset_pages_cover_every_row_once(spark, tmp_path):
         last = page[-1]
         after = (last.score, last.message_id, last.username, last.archive_row)
     assert seen == ranked
+
+
+def test_compressed_exports_are_loaded_by_their_format(spark, tmp_path):
+    rows = spark.createDataFrame([(7, "line\none", 3)], "message_id long, message_text string, views long")
+    for write, name in ((write_csv, "channel_messages.csv"), (write_json_lines, "channel_messages.json")):
+        folder = tmp_path / name.rsplit(".", 1)[1]
+        write(rows, str(folder / name), compression=EXPORT_COMPRESSION)
+        assert {f.suffix for f in (folder / name).glob("part-*")} == {".gz"}
+        loaded, path = load_message_store(spark, [str(folder)])
+        assert path.endswith(name)
+        assert [(r.message_id, r.message_text, r.views) for r in loaded.collect()] == [(7, "line\none", 3)]
