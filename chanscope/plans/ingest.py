@@ -15,7 +15,7 @@ from chanscope.operators.archive import first_row_per_key
 from chanscope.operators.scoring import daily_average, score_columns
 from chanscope.plans import expected_sql as _sql
 from chanscope.session import scratch_dir
-from chanscope.sinks.files import write_csv, write_json_lines, write_version
+from chanscope.sinks.files import EXPORT_COMPRESSION, write_csv, write_json_lines, write_version
 from chanscope.sources.listing import EXPORT_PREFIX
 from chanscope.sources.tables import STORED_TABLE, read_table
 
@@ -90,8 +90,8 @@ def run_ingest(spark: SparkSession, root: str, out_root: str, run: int | None =
     batch = mg.run_rows(fetched, run)
     version = write_version(ing.merge_run(archive, batch, directory), f"{out_root}/messages")
     merged = read_table(spark, version, STORED_TABLE)
-    csv_path = write_csv(merged, f"{version}-export/csv")
-    json_path = write_json_lines(merged, f"{version}-export/json")
+    csv_path = write_csv(merged, f"{version}-export/csv", compression=EXPORT_COMPRESSION)
+    json_path = write_json_lines(merged, f"{version}-export/json", compression=EXPORT_COMPRESSION)
     counts = mg.ingest_counts(batch.filter(F.col("date_sent").isNotNull()).dropDuplicates(), archive)
     write_csv(counts, f"{version}-export/counts")
     return IngestResult(version, csv_path, json_path, counts)
@@ -106,10 +106,11 @@ def ingest_run(spark: SparkSession, root: str, run: int | None = None) -> DataFr
 
 
 def publish_version(spark: SparkSession, version: str, location: str, name: str = EXPORT_PREFIX) -> list[str]:
-    """Write the stored table of ``version`` to ``location`` as the JSON and CSV exports that the application loads."""
+    """Write the stored table of ``version`` to ``location`` as the JSON and CSV exports that the application loads,
+    in gzip files."""
     merged = read_table(spark, version, STORED_TABLE)
-    return [write_json_lines(merged, f"{location.rstrip('/')}/{name}.json"),
-            write_csv(merged, f"{location.rstrip('/')}/{name}.csv")]
+    return [write_json_lines(merged, f"{location.rstrip('/')}/{name}.json", compression=EXPORT_COMPRESSION),
+            write_csv(merged, f"{location.rstrip('/')}/{name}.csv", compression=EXPORT_COMPRESSION)]
 
 
 def rescore_archive(spark: SparkSession, root: str) -> DataFrame:

@@ -1,13 +1,15 @@
 """Writers and readers on small hand-made tables in fresh folders."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from chanscope.plans import ingest, search
 from chanscope.schema import DOCUMENT_COLUMNS, FETCHED_TEXT, STORED_CSV
-from chanscope.sinks.files import EXPORT_COMPRESSION, write, write_csv, write_json_lines, write_messages_documents
+from chanscope.sinks.files import (EXPORT_COMPRESSION, write, write_csv, write_json_lines, write_messages_documents,
+                                   write_version)
 from chanscope.sinks.targets import write_all
 from chanscope.sources.files import load_message_store, read_csv, read_messages_json, read_messages_or_empty
 from chanscope.sources.listing import pick_messages_file
@@ -161,3 +163,9 @@ def test_compressed_exports_are_loaded_by_their_format(spark, tmp_path):
         loaded, path = load_message_store(spark, [str(folder)])
         assert path.endswith(name)
         assert [(r.message_id, r.message_text, r.views) for r in loaded.collect()] == [(7, "line\none", 3)]
+
+
+def test_published_version_is_compressed(spark, tmp_path):
+    version = write_version(spark.createDataFrame([(7, "one")], "message_id long, message_text string"), str(tmp_path / "t"))
+    for path in ingest.publish_version(spark, version, str(tmp_path / "store")):
+        assert {f.suffix for f in Path(path).glob("part-*")} == {".gz"}
