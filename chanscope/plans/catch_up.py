@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chanscope.operators.ingest import complete_rows, normalise_types, stored_part, with_run_average
@@ -53,24 +53,36 @@ def first_parts(spark: SparkSession, stored: str, out_root: str) -> TableParts:
     return parts
 
 
-def append_run(spark: SparkSession, parts: TableParts, candidates: DataFrame, directory: DataFrame, run: int,
-               folder: str) -> TableParts:
+def _key_hash(username: Column, message_id: Column) -> Column:
+    return F.xxhash64(username, message_id.cast("long"))
+
+
+def known_keys(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The stored keys with the hash of a key of ``rows``: all that both have, and rarely one more.
+
+    Hashes of a run take so little room that Spark sends them to the stored keys, however many of these there are, instead
+    of dealing out and sorting the whole table for every run.
+    """
+    hashes = rows.select(_key_hash(F.col("channel_username"), F.col("message_id")).alias("_hash"))
+    keys = stored.select("username", "message_id")
+    return keys.join(hashes, _key_hash(keys["username"], keys["message_id"]) == F.col("_hash"), "left_semi")
+
+
+def append_run(spark: SparkSession, parts: TableParts, rows: DataFrame, candidates: DataFrame, directory: DataFrame,
+               run: int, folder: str) -> TableParts:
     """Write the messages of a run that no part holds to ``folder`` and return the parts with it.
 
+    ``rows`` are read for their keys alone: the run as it was fetched, or its ``candidates`` if these lie in files.
     A folder that an interrupted attempt left is written anew.
     """
-    keys = candidates.select(F.col("channel_username").alias("_b_user"), F.col("message_id").alias("_b_id"))
-    stored = parts.read(spark).select("username", "message_id")
-    # The run's keys are few, so they go to the stored ones and not the other way round.
-    known = stored.join(keys, (stored["message_id"] == F.col("_b_id")) & stored["username"].eqNullSafe(F.col("_b_user")),
-                        "left_semi")
+    known = known_keys(parts.read(spark), rows)
     number = F.lit(parts.notes["last_row"] + 1) + F.monotonically_increasing_id()
-    rows = normalise_types(complete_rows(new_rows(candidates, known), directory, number)).withColumn(
+    fresh = normalise_types(complete_rows(new_rows(candidates, known), directory, number)).withColumn(
         "entry_run", F.lit(run).cast("long"))
     last = Observation()
-    write_parquet(rows.observe(last, F.max("archive_row").alias("last_row")), folder, mode="overwrite",
+    write_parquet(fresh.observe(last, F.max("archive_row").alias("last_row")), folder, mode="overwrite",
                   look_up_by=LOOKED_UP)
-    return parts.with_folder(folder, rows.schema, last_run=run, last_row=last.get["last_row"] or parts.notes["last_row"])
+    return parts.with_folder(folder, fresh.schema, last_run=run, last_row=last.get["last_row"] or parts.notes["last_row"])
 
 
 def catch_up(spark: SparkSession, root: str, out_root: str, stored: str | None = None) -> CatchUp:
@@ -90,7 +102,7 @@ def catch_up(spark: SparkSession, root: str, out_root: str, stored: str | None =
     for run in sorted(row[0] for row in staged.select("fetch_run_id").distinct().collect()):
         candidates = spark.read.schema(staged.drop("fetch_run_id").schema).parquet(f"{prepared}/fetch_run_id={run}")
         versions.append(new_version_path(f"{out_root}/messages"))
-        parts = append_run(spark, parts, candidates, directory, run, f"{versions[-1]}/run={run}")
+        parts = append_run(spark, parts, candidates, candidates, directory, run, f"{versions[-1]}/run={run}")
         write_parts(spark, versions[-1], STORED_TABLE, parts)
     merged = parts.read(spark).drop("label_event", "labelled_at")
     labelled = write_version(apply_labels(merged, read_table(spark, root, "label_events")), f"{out_root}/labelled")

@@ -35,7 +35,8 @@ def run_ingest_stream(spark: SparkSession, finished: str, stored: str, directory
 
     def on_run(run: int, rows: DataFrame, batch_id: int) -> None:
         version = version_of(versions, batch_id)
-        known[batch_id] = append_run(spark, known[batch_id - 1], run_candidates(rows), directory, run, f"{version}/rows")
+        known[batch_id] = append_run(spark, known[batch_id - 1], rows, run_candidates(rows), directory, run,
+                                     f"{version}/rows")
         write_parts(spark, version, STORED_TABLE, known[batch_id], mode="overwrite")
 
     process_runs(spark, finished, checkpoint, on_run)

@@ -3,9 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from chanscope.plans import catch_up as plan
 from chanscope.plans import labels, model, search
 from chanscope.plans.catch_up import CATCH_UP_RUNS_SQL, catch_up
 from chanscope.sources.tables import STORED_TABLE, read_parts, read_table
+from chanscope.streaming.ingest import run_ingest_stream
+from chanscope.streaming.runs import announce_runs
 from tests.comparison import compare
 
 RESULT = ["username", "message_id", "channel_id", "views", "average_views", "score", "label", "entry_run"]
@@ -49,3 +52,24 @@ def test_every_version_is_read_like_the_stored_table(spark, runs, tmp_path):
         assert search.filtered_total(spark, version).first()[0] == rows.count() == last.count()
         assert labels.label_distribution(spark, version).count() > 0
         assert model.train_val_split(spark, version).count() > 0
+
+
+def test_a_run_of_the_stream_does_not_deal_out_the_stored_keys(spark, runs, tmp_path, monkeypatch):
+    lookups, new_rows = [], plan.new_rows
+
+    def noted(candidates, known):
+        lookups.append(known._jdf.queryExecution().sparkPlan().toString())
+        return new_rows(candidates, known)
+
+    monkeypatch.setattr(plan, "new_rows", noted)
+    fetched = read_table(spark, runs[4], "fetched_messages").where("fetch_run_id = 4").drop("fetch_run_id")
+    fetched.write.parquet(str(tmp_path / "run4"))
+    announce_runs(spark, str(tmp_path / "finished"), {4: str(tmp_path / "run4")})
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")  # as small beside this run as the usual one beside a large run
+    try:
+        run_ingest_stream(spark, str(tmp_path / "finished"), runs[4], read_table(spark, runs[4], "channel_directory"),
+                          str(tmp_path / "versions"), str(tmp_path / "checkpoint"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(lookups) == 1 and "BroadcastHashJoin" in lookups[0] and "SortMergeJoin" not in lookups[0]
