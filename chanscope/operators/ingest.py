@@ -45,9 +45,9 @@ def stored_part(archive: DataFrame) -> DataFrame:
         "average_difference": difference, "score": score, "label": label_value("label"), "source": F.lit("stored")})
 
 
-def complete_rows(fresh: DataFrame, directory: DataFrame, number: Column) -> DataFrame:
+def complete_rows(fresh: DataFrame, directory: DataFrame, number: Column, *kept: str) -> DataFrame:
     """Fetched rows with an average as complete stored rows, with channel details, links, score and media; ``number``
-    becomes their archive_row."""
+    becomes their archive_row. Columns named in ``kept`` stay as well."""
     details = directory.select("channel_id", *[F.col(c).alias(f"_d_{c}") for c in CHANNEL_DETAILS])
     u, c, m = F.col("channel_username"), F.col("channel_id"), F.col("message_id")
     score, difference = score_columns(F.col("views"), F.col("average_views"))
@@ -59,7 +59,7 @@ def complete_rows(fresh: DataFrame, directory: DataFrame, number: Column) -> Dat
         "average_views", difference.alias("average_difference"), score.alias("score"),
         media_type("media").alias("media_type"), F.col("media.size").alias("media_size"),
         F.col("media.caption").alias("media_caption"), *MESSAGE_DETAILS, F.lit(None).cast("int").alias("label"),
-        F.lit("new").alias("source"),
+        F.lit("new").alias("source"), *kept,
     )
 
 

@@ -6,7 +6,7 @@ messages. So a run writes what it brings, whatever the size of the table, and ev
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from chanscope.operators.ingest import complete_rows, normalise_types, stored_part, with_run_average
 from chanscope.operators.labels import apply_labels
 from chanscope.operators.merge import FETCH_KEY, new_rows
+from chanscope.operators.scoring import daily_average
 from chanscope.operators.snapshot import pick_one_per_key
 from chanscope.plans import expected_sql as _sql
 from chanscope.session import scratch_dir
@@ -30,6 +31,11 @@ class CatchUp:
     counts: DataFrame
 
 
+def _best_first() -> list[Column]:
+    """Preference among a run's rows of one message."""
+    return [F.col("fetched_at").desc(), F.col("views").desc_nulls_last(), F.col("channel_id")]
+
+
 def run_candidates(fetched: DataFrame) -> DataFrame:
     """Per run and message, the row that would enter the stored table, with its channel-day average in that run.
 
@@ -37,8 +43,34 @@ def run_candidates(fetched: DataFrame) -> DataFrame:
     """
     rows = fetched.where(F.col("date_sent").isNotNull()).dropDuplicates()
     scored = with_run_average(rows, per_run=True)
-    return pick_one_per_key(scored, ("fetch_run_id", *FETCH_KEY), [
-        F.col("fetched_at").desc(), F.col("views").desc_nulls_last(), F.col("channel_id")])
+    return pick_one_per_key(scored, ("fetch_run_id", *FETCH_KEY), _best_first())
+
+
+def _usable(fetched: DataFrame) -> DataFrame:
+    """Rows that belong to a channel-day."""
+    return fetched.where(F.col("date_sent").isNotNull() & F.col("channel_id").isNotNull())
+
+
+def _key_text(username: Column, message_id: Column) -> Column:
+    """A message key as one text, in which NULL usernames are equal and differ from all others."""
+    return F.concat(message_id.cast("string"), F.coalesce(F.concat(F.lit("@"), username), F.lit("")))
+
+
+def unseen_candidates(fetched: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``run_candidates`` of all runs whose keys ``stored`` doesn't hold.
+
+    The fetched rows are dealt out once, by key: repeated rows, the choice per run and the stored keys all meet there. Only
+    the rows that are left go on to their averages, which are taken over all rows.
+    """
+    rows = _usable(fetched).withColumns({
+        "day": F.to_date("date_sent"), "_key": _key_text(F.col("channel_username"), F.col("message_id"))})
+    # The join below asks for days on one side only; asked for here, both sides share one shuffle.
+    rows = rows.where(F.col("day").isNotNull()).repartition("_key").dropDuplicates()
+    group = ["fetch_run_id", "channel_id", "day"]
+    averages = daily_average(rows, group).select(*group, "average_views")
+    known = stored.select(_key_text(F.col("username"), F.col("message_id")).alias("_known"))
+    picked = pick_one_per_key(rows, ("_key", "fetch_run_id", *FETCH_KEY), _best_first())
+    return picked.join(known, F.col("_key") == F.col("_known"), "left_anti").drop("_key").join(averages, group)
 
 
 def first_parts(spark: SparkSession, stored: str, out_root: str) -> TableParts:
@@ -75,10 +107,14 @@ def append_run(spark: SparkSession, parts: TableParts, rows: DataFrame, candidat
     ``rows`` are read for their keys alone: the run as it was fetched, or its ``candidates`` if these lie in files.
     A folder that an interrupted attempt left is written anew.
     """
-    known = known_keys(parts.read(spark), rows)
-    number = F.lit(parts.notes["last_row"] + 1) + F.monotonically_increasing_id()
-    fresh = normalise_types(complete_rows(new_rows(candidates, known), directory, number)).withColumn(
-        "entry_run", F.lit(run).cast("long"))
+    fresh = new_rows(candidates, known_keys(parts.read(spark), rows))
+    return _append(parts, normalise_types(complete_rows(fresh, directory, F.lit(None))), run, folder)
+
+
+def _append(parts: TableParts, fresh: DataFrame, run: int, folder: str) -> TableParts:
+    """Number complete rows after the stored ones, write them to ``folder`` and return the parts with it."""
+    fresh = fresh.withColumns({"archive_row": F.lit(parts.notes["last_row"] + 1) + F.monotonically_increasing_id(),
+                               "entry_run": F.lit(run).cast("long")})
     last = Observation()
     write_parquet(fresh.observe(last, F.max("archive_row").alias("last_row")), folder, mode="overwrite",
                   look_up_by=LOOKED_UP)
@@ -89,37 +125,52 @@ def catch_up(spark: SparkSession, root: str, out_root: str, stored: str | None =
     """Merge every fetch run of ``root`` that the stored table doesn't have yet, in order, then apply all label events.
 
     ``stored`` is the labelled version that an earlier call left, or the last one of a call that was cut short; without
-    it, the table in ``root`` is the first one. The runs are prepared together, in one pass over the fetched rows.
-    Afterwards each takes a look at the stored keys. The labelled version is a single folder again.
+    it, the table in ``root`` is the first one. The runs are prepared together, in one pass over the fetched rows that also
+    leaves out what the first table holds. Afterwards each run looks for its keys in what the version before it has more
+    than the first table. The labelled version is a single folder again.
     """
     directory = read_table(spark, root, "channel_directory")
     parts = first_parts(spark, stored or root, out_root)
     fetched = read_table(spark, root, "fetched_messages").where(F.col("fetch_run_id") > parts.notes.get("last_run", -1 << 63))
-    prepared = write_parquet(run_candidates(fetched), scratch_dir(spark, "runs"), partition_by=["fetch_run_id"],
-                             cluster_by=["channel_username", "message_id"])
-    staged = spark.read.parquet(prepared)
-    versions = [stored or root]
-    for run in sorted(row[0] for row in staged.select("fetch_run_id").distinct().collect()):
-        candidates = spark.read.schema(staged.drop("fetch_run_id").schema).parquet(f"{prepared}/fetch_run_id={run}")
+    unseen = unseen_candidates(fetched, parts.read(spark))
+    complete = normalise_types(complete_rows(unseen, directory, F.lit(None), "fetch_run_id"))
+    prepared = write_parquet(complete, scratch_dir(spark, "runs"), partition_by=["fetch_run_id"],
+                             cluster_by=["username", "message_id"])
+    staged = spark.read.schema(complete.schema).parquet(prepared)
+    filled = {row[0] for row in staged.select("fetch_run_id").distinct().collect()}
+    dated = _usable(fetched)
+    versions, first = [stored or root], len(parts.folders)
+    for run in sorted(row[0] for row in dated.select("fetch_run_id").distinct().collect()):
+        rows = staged.drop("fetch_run_id").where(F.lit(False))
+        if run in filled:
+            rows = spark.read.schema(rows.schema).parquet(f"{prepared}/fetch_run_id={run}")
+        if len(parts.folders) > first:
+            rows = rows.withColumnRenamed("username", "channel_username")
+            added = replace(parts, folders=parts.folders[first:]).read(spark)
+            rows = new_rows(rows, known_keys(added, rows)).withColumnRenamed("channel_username", "username")
         versions.append(new_version_path(f"{out_root}/messages"))
-        parts = append_run(spark, parts, candidates, candidates, directory, run, f"{versions[-1]}/run={run}")
+        parts = _append(parts, rows, run, f"{versions[-1]}/run={run}")
         write_parts(spark, versions[-1], STORED_TABLE, parts)
     merged = parts.read(spark).drop("label_event", "labelled_at")
     labelled = write_version(apply_labels(merged, read_table(spark, root, "label_events")), f"{out_root}/labelled")
     whole = table_path(labelled, STORED_TABLE)
     write_parts(spark, labelled, STORED_TABLE, TableParts((whole,), spark.read.parquet(whole).schema, parts.notes))
-    counts = run_counts(staged, merged)
+    counts = run_counts(dated, merged)
     write_csv(counts, f"{labelled}-counts")
     return CatchUp(versions, labelled, counts)
 
 
-def run_counts(candidates: DataFrame, merged: DataFrame) -> DataFrame:
+def run_counts(dated: DataFrame, merged: DataFrame) -> DataFrame:
     """Per run and channel, how many of its messages were stored before and how many it brought."""
-    entries = merged.select(F.col("username").alias("_s_user"), F.col("message_id").alias("_s_id"), "entry_run")
-    rows = candidates.join(entries, (candidates["message_id"] == F.col("_s_id"))
-                           & candidates["channel_username"].eqNullSafe(F.col("_s_user")))
-    new = F.col("entry_run").eqNullSafe(F.col("fetch_run_id"))
-    return rows.groupBy("fetch_run_id", "channel_id").agg(F.count_if(~new).alias("existing"), F.count_if(new).alias("new"))
+    rows = dated.select("fetch_run_id", *FETCH_KEY, "fetched_at", "views", "channel_id")
+    messages = pick_one_per_key(rows, ("fetch_run_id", *FETCH_KEY), _best_first()).groupBy("fetch_run_id", "channel_id").agg(
+        F.count(F.lit(1)).alias("messages"))
+    entered = merged.where(F.col("entry_run").isNotNull()).select(
+        F.col("entry_run").alias("fetch_run_id"), "channel_id", "username", "message_id").distinct()
+    brought = entered.groupBy("fetch_run_id", "channel_id").agg(F.count(F.lit(1)).alias("brought"))
+    new = F.coalesce("brought", F.lit(0))
+    return messages.join(brought, ["fetch_run_id", "channel_id"], "left").select(
+        "fetch_run_id", "channel_id", (F.col("messages") - new).alias("existing"), new.alias("new"))
 
 
 def catch_up_runs(spark: SparkSession, root: str) -> DataFrame:

@@ -54,6 +54,18 @@ def test_every_version_is_read_like_the_stored_table(spark, runs, tmp_path):
         assert model.train_val_split(spark, version).count() > 0
 
 
+def test_runs_look_for_their_keys_only_in_what_earlier_runs_added(spark, runs, tmp_path, monkeypatch):
+    looked_in, known_keys = [], plan.known_keys
+
+    def noted(stored, rows):
+        looked_in.append({file.rsplit("/", 1)[0].rsplit("/", 1)[1] for file in stored.inputFiles()})
+        return known_keys(stored, rows)
+
+    monkeypatch.setattr(plan, "known_keys", noted)
+    result = catch_up(spark, runs[4], str(tmp_path / "out"))
+    assert looked_in == [{f"run={run}" for run in range(1, last)} for last in range(2, len(result.versions))]
+
+
 def test_a_run_of_the_stream_does_not_deal_out_the_stored_keys(spark, runs, tmp_path, monkeypatch):
     lookups, new_rows = [], plan.new_rows
 
